@@ -1,0 +1,18 @@
+"""DuckDB reference SQL, one file per query, over tables registered under their names.
+
+The files state what each query returns in plain SQL, as an independent check of
+the Spark jobs (see ``tests/``).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL text, for every ``.sql`` file in this package."""
+    out = {}
+    for entry in sorted(resources.files(__package__).iterdir(), key=lambda e: e.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return out
