@@ -9,7 +9,6 @@ folder of the session's checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -367,7 +366,7 @@ def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
     events_path = f"{work}/marketing_events"
     read_raw(spark, root, "marketing_events").write.parquet(events_path)
     state = read_table(spark, root, "api_watermarks")
-    batch_id = f"batch-{uuid.uuid5(uuid.NAMESPACE_URL, run_id).hex[:16]}"
+    batch_id = f"batch-{run_id}"
     appended, new_state = ingest.ingest_event_pages(
         pages, state, run_id, "marketing_events", landed, batch_id, events_path
     )

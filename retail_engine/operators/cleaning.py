@@ -189,7 +189,10 @@ def event_category(raw_type: Column) -> Column:
 
 
 # Latest delivery wins; the trailing keys only make full ties deterministic.
-EVENT_DELIVERY_KEYS = ("_fetched_at", "_batch_id", "_source_cursor", "occurred_at", "event_type", "properties")
+EVENT_DELIVERY_KEYS = (
+    "_fetched_at", "_batch_id", "_source_cursor", "occurred_at", "event_type", "properties", "customer_id",
+    "anonymous_id", "session_id", "page_url", "product_id", "campaign_id", "email_subject", "revenue_cents",
+)
 
 
 def event_delivery_order() -> list[Column]:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from retail_engine.functions.money import pct, round_div, unscaled
 from retail_engine.operators.ranking import global_row_number, ntile_bucket
 
-_ZERO = F.lit(0).cast("decimal(28,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def _as_of(as_of: dt.date | str | None):
@@ -146,7 +149,7 @@ def customer_lifetime(
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
         F.coalesce("returned_orders", F.lit(0)).cast("bigint").alias("returned_orders"),
-        F.coalesce("lifetime_value", _ZERO).cast("decimal(28,2)").alias("lifetime_value"),
+        F.coalesce("lifetime_value", _zero()).cast("decimal(28,2)").alias("lifetime_value"),
         F.coalesce("avg_order_value", F.lit(0)).cast("decimal(24,6)").alias("avg_order_value"),
         F.coalesce("highest_order_value", F.lit(0)).cast("decimal(18,2)").alias("highest_order_value"),
         "first_order_date", "most_recent_order_date",
@@ -188,7 +191,7 @@ def customer_value_tiers(history: DataFrame, customers: DataFrame, as_of: dt.dat
     )
     quartiles = ltv_quartiles(history).select("customer_id", "ltv_quartile")
     joined = customers.select("customer_id").join(summary, "customer_id", "left").join(quartiles, "customer_id", "left")
-    value = F.coalesce("lifetime_value", _ZERO).cast("decimal(28,2)")
+    value = F.coalesce("lifetime_value", _zero()).cast("decimal(28,2)")
     days = F.datediff(_as_of(as_of), F.col("last_order_date"))
     return joined.select(
         "customer_id",

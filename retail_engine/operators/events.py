@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_engine.operators.cleaning import EVENT_DELIVERY_KEYS
+
 # Relative standard deviation for the HyperLogLog++ sketches: about 1%, well inside
 # a 5% error bound; Spark's sketch is exact-by-construction for small cardinalities.
 DISTINCT_RSD = 0.01
@@ -32,9 +34,8 @@ def dedupe_event_batches(raw_events: DataFrame) -> DataFrame:
     The kept batch follows the cleaner's rule (latest fetch, then largest batch id)
     and is taken from a max over a struct in the same aggregation.
     """
-    keep = F.struct(
-        *[F.col(c) for c in ("_fetched_at", "_batch_id", "_source_cursor", "occurred_at", "event_type", "properties")]
-    )
+    # Struct ordering puts NULL first, matching the cleaner's "NULL last" for a maximum.
+    keep = F.struct(*[F.col(c) for c in EVENT_DELIVERY_KEYS])
     agg = raw_events.groupBy("event_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"),
         F.count_distinct("_batch_id").cast("bigint").alias("batches"),

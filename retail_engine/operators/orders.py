@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from retail_engine.operators.ranking import running_sequence
 
-_ZERO = F.lit(0).cast("decimal(18,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(18,2)")
 
 # Status order that decides an order's primary payment attempt.
 PRIMARY_STATUS_RANK = {"success": 1, "refunded": 2, "pending": 3, "failed": 4}
@@ -43,8 +46,8 @@ def item_totals(items: DataFrame) -> DataFrame:
 
 def _with_payment_outcome(orders: DataFrame, payments: DataFrame) -> DataFrame:
     joined = orders.join(payment_outcomes(payments), "order_id", "left")
-    collected = F.coalesce(F.col("_collected"), _ZERO).cast("decimal(18,2)")
-    refunded = F.coalesce(F.col("_refunded"), _ZERO).cast("decimal(18,2)")
+    collected = F.coalesce(F.col("_collected"), _zero()).cast("decimal(18,2)")
+    refunded = F.coalesce(F.col("_refunded"), _zero()).cast("decimal(18,2)")
     has_success = F.coalesce(F.col("has_successfull_payment"), F.lit(0)).cast("int")
     has_refund = F.coalesce(F.col("has_refund"), F.lit(0)).cast("int")
     return (
@@ -91,8 +94,8 @@ def enrich_orders(orders: DataFrame, payments: DataFrame, items: DataFrame) -> D
         "subtotal", "discount_amount", "tax_amount", "order_total", "is_voided", "is_returned",
         F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count"),
         F.coalesce("total_units", F.lit(0)).cast("bigint").alias("total_units"),
-        F.coalesce("_items_subtotal", _ZERO).cast("decimal(28,2)").alias("items_subtotal"),
-        F.coalesce("_items_discount", _ZERO).cast("decimal(28,2)").alias("items_discount_total"),
+        F.coalesce("_items_subtotal", _zero()).cast("decimal(28,2)").alias("items_subtotal"),
+        F.coalesce("_items_discount", _zero()).cast("decimal(28,2)").alias("items_discount_total"),
         "payment_attempt_count", "has_successfull_payment", "has_refund", "successfull_payment_method",
         "total_collected", "total_refunded", "net_revenue",
         fulfilment.alias("fulfilment_status"),
@@ -151,8 +154,8 @@ def payment_attempts(payments: DataFrame) -> DataFrame:
         F.col("_primary.ok").alias("payment_is_successful"),
         F.col("_primary.refunded").alias("payment_is_refunded"),
         F.col("total_payment_attempts").cast("bigint").alias("total_payment_attempts"),
-        F.coalesce("_collected", _ZERO).cast("decimal(28,2)").alias("total_amount_collected"),
-        F.coalesce("_refunded", _ZERO).cast("decimal(28,2)").alias("total_amount_refunded"),
+        F.coalesce("_collected", _zero()).cast("decimal(28,2)").alias("total_amount_collected"),
+        F.coalesce("_refunded", _zero()).cast("decimal(28,2)").alias("total_amount_refunded"),
         F.col("failed_attempt_count").cast("bigint").alias("failed_attempt_count"),
         "first_attempt_at",
         "last_attempt_at",

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from retail_engine.functions.money import pct, round_div, unscaled
 
-_ZERO = F.lit(0).cast("decimal(28,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def _price_tier(price):
@@ -48,7 +51,7 @@ def line_sales(items: DataFrame) -> DataFrame:
 def product_sales_summary(products: DataFrame, items: DataFrame) -> DataFrame:
     sales = line_sales(items)
     joined = products.join(sales, "product_id", "left")
-    revenue = F.coalesce("total_revenue", _ZERO).cast("decimal(28,2)")
+    revenue = F.coalesce("total_revenue", _zero()).cast("decimal(28,2)")
     units = F.coalesce("total_units_sold", F.lit(0)).cast("bigint")
     return joined.select(
         "product_id",
@@ -92,7 +95,7 @@ def dim_products(products: DataFrame, items: DataFrame, reviews: DataFrame) -> D
         .join(line_sales(items), "product_id", "left")
         .join(review_scores(reviews), "product_id", "left")
     )
-    revenue = F.coalesce("total_revenue", _ZERO).cast("decimal(28,2)")
+    revenue = F.coalesce("total_revenue", _zero()).cast("decimal(28,2)")
     units = F.coalesce("total_units_sold", F.lit(0)).cast("bigint")
     reviews_n = F.coalesce("review_count", F.lit(0)).cast("bigint")
     five = F.coalesce("five_star_count", F.lit(0)).cast("bigint")
@@ -107,7 +110,7 @@ def dim_products(products: DataFrame, items: DataFrame, reviews: DataFrame) -> D
         F.coalesce(
             round_div(unscaled("_price_sum", 2), F.col("_priced_lines") * F.lit(100), 6, "decimal(24,6)"), F.lit(0)
         ).cast("decimal(24,6)").alias("avg_selling_price"),
-        F.coalesce("total_discounts_given", _ZERO).cast("decimal(28,2)").alias("total_discounts_given"),
+        F.coalesce("total_discounts_given", _zero()).cast("decimal(28,2)").alias("total_discounts_given"),
         F.coalesce(pct("_discounted_lines", "_lines", 2, "decimal(5,2)"), F.lit(0)).cast("decimal(5,2)")
         .alias("pct_orders_discounted"),
         F.round(revenue - F.col("cost_price") * units, 2).cast("decimal(28,2)").alias("total_gross_profit"),

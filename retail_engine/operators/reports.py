@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from retail_engine.functions.money import pct, round_div, unscaled
 
-_ZERO = F.lit(0).cast("decimal(28,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def _cnt(cond) -> F.Column:
@@ -98,7 +101,7 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
         F.col("_net").cast(money).alias("net_revenue"),
         F.col("_discounts").cast(money).alias("total_discounts"),
         F.col("_tax").cast(money).alias("total_tax"),
-        F.coalesce(F.col("_refunds"), _ZERO).cast(money).alias("total_refunds"),
+        F.coalesce(F.col("_refunds"), _zero()).cast(money).alias("total_refunds"),
         _mean("_gross", "_totals", 2, "decimal(18,2)").alias("avg_order_value"),
         round_div("_units", "_unit_rows", 2, "decimal(18,2)").alias("avg_items_per_order"),
         F.col("_new_rev").cast(money).alias("new_customer_revenue"),
@@ -197,7 +200,7 @@ def campaign_funnel(events: DataFrame, with_rates: bool = True) -> DataFrame:
             _cnt(kind == "add_to_cart").alias("add_to_carts"),
             _cnt(kind == "checkout_started").alias("checkouts_started"),
             _cnt(kind == "purchase").alias("purchases"),
-            F.coalesce(F.sum("revenue"), _ZERO).cast("decimal(28,2)").alias("api_revenue"),
+            F.coalesce(F.sum("revenue"), _zero()).cast("decimal(28,2)").alias("api_revenue"),
         )
     )
     if not with_rates:
@@ -231,7 +234,7 @@ def channel_conversion(sessions: DataFrame, sequence: DataFrame) -> DataFrame:
     agg = rows.groupBy("channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_sessions"),
         _cnt(F.col("did_convert")).alias("converted_sessions"),
-        F.coalesce(F.sum("o_net_revenue"), _ZERO).cast("decimal(28,2)").alias("total_revenue"),
+        F.coalesce(F.sum("o_net_revenue"), _zero()).cast("decimal(28,2)").alias("total_revenue"),
         _cnt(F.col("device_type") == "mobile").alias("mobile_sessions"),
         F.sum("session_duration_seconds").alias("_secs"),
         F.count("session_duration_seconds").alias("_timed"),
@@ -271,7 +274,7 @@ def channel_funnel(sessions: DataFrame, fact: DataFrame, funnel: DataFrame) -> D
         _cnt(converted).alias("converted_sessions"),
         F.sum("session_duration_seconds").alias("_secs"),
         F.count("session_duration_seconds").alias("_timed"),
-        F.coalesce(F.sum("o_net_revenue"), _ZERO).alias("_revenue"),
+        F.coalesce(F.sum("o_net_revenue"), _zero()).alias("_revenue"),
         F.sum(F.when(converted, F.col("o_order_total"))).alias("_conv_total"),
         F.count(F.when(converted, F.col("o_order_total"))).alias("_conv_rows"),
         F.count_distinct("o_customer_id").cast("bigint").alias("unique_customers"),
@@ -305,7 +308,7 @@ def channel_funnel(sessions: DataFrame, fact: DataFrame, funnel: DataFrame) -> D
         F.coalesce("add_to_carts", zero).cast("bigint").alias("total_add_to_carts"),
         F.coalesce("checkouts_started", zero).cast("bigint").alias("total_checkouts_started"),
         F.coalesce("purchases", zero).cast("bigint").alias("total_purchases_from_events"),
-        F.coalesce("api_revenue", _ZERO).cast("decimal(28,2)").alias("api_tracked_revenue"),
+        F.coalesce("api_revenue", _zero()).cast("decimal(28,2)").alias("api_tracked_revenue"),
         F.coalesce("add_to_cart_rate", zero).cast("decimal(10,1)").alias("add_to_cart_rate"),
         F.coalesce("checkout_conversion_rate", zero).cast("decimal(10,1)").alias("checkout_conversion_rate"),
     )

@@ -76,7 +76,7 @@ class DedupedEvents:
         return F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(self.path).select(*self.schema.fieldNames())
 
