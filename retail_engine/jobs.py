@@ -161,6 +161,7 @@ def customer_value_tiers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return customers.customer_value_tiers(m.sequence, m.customers, as_of)
 
 
+
 def product_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return products.product_sales_summary(m.products, m.order_items)

@@ -127,15 +127,20 @@ def review_habits(reviews: DataFrame) -> DataFrame:
 
 
 def customer_lifetime(
-    history: DataFrame, customers: DataFrame, reviews: DataFrame, as_of: dt.date | str | None = None
+    history: DataFrame,
+    customers: DataFrame,
+    reviews: DataFrame,
+    as_of: dt.date | str | None = None,
+    quartiles: DataFrame | None = None,
 ) -> DataFrame:
     """One row per cleaned customer row: lifetime figures, quartile segment, payment and review habits.
 
     ``history`` is the customer order history (non-voided, sequenced orders).
-    Quartiles rank every customer id that has orders, before joining customers.
+    Quartiles rank every customer id that has orders, before joining customers;
+    pass ``quartiles`` (from :func:`ltv_quartiles`) to reuse an already ranked table.
     """
     summary = order_summary(history)
-    quartiles = ltv_quartiles(history).select("customer_id", "ltv_quartile")
+    quartiles = (quartiles if quartiles is not None else ltv_quartiles(history)).select("customer_id", "ltv_quartile")
     joined = (
         customers.join(summary, "customer_id", "left")
         .join(preferred_payment(history), "customer_id", "left")
@@ -182,14 +187,16 @@ def dim_customers(lifetime: DataFrame, as_of: dt.date | str | None = None) -> Da
     )
 
 
-def customer_value_tiers(history: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def customer_value_tiers(
+    history: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None, quartiles: DataFrame | None = None
+) -> DataFrame:
     """Per cleaned customer row: value, exact quartile, segment, tier and churn status as of a date."""
     summary = history.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("net_revenue").alias("lifetime_value"),
         F.max("order_date").alias("last_order_date"),
     )
-    quartiles = ltv_quartiles(history).select("customer_id", "ltv_quartile")
+    quartiles = (quartiles if quartiles is not None else ltv_quartiles(history)).select("customer_id", "ltv_quartile")
     joined = customers.select("customer_id").join(summary, "customer_id", "left").join(quartiles, "customer_id", "left")
     value = F.coalesce("lifetime_value", _zero()).cast("decimal(28,2)")
     days = F.datediff(_as_of(as_of), F.col("last_order_date"))

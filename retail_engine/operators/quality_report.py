@@ -56,6 +56,17 @@ def _count(name: str, table: str, column: str | None, failing: DataFrame, weight
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     m = ShopModel(spark, root)
+    # Every table below is read by many checks: keep them for the duration of the report.
+    m.keep("customers", "orders", "order_items", "products", "payments", "sessions", "reviews", "marketing_events",
+           "sequence", "dim_customers", "dim_products", "fact", "daily_revenue", "cohort_retention",
+           "channel_funnel", "ltv_distribution")
+    try:
+        return _report(spark, root, m).checkpoint(eager=True)
+    finally:
+        m.release()
+
+
+def _report(spark: SparkSession, root: str, m: ShopModel) -> DataFrame:
     tables = {
         "customers": m.customers, "orders": m.orders, "order_items": m.order_items, "products": m.products,
         "payments": m.payments, "sessions": m.sessions, "reviews": m.reviews, "marketing_events": m.marketing_events,

@@ -6,8 +6,8 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retail_engine.operators import cleaning, customers, facts, orders, products, reports
 from retail_engine.sources.raw import read_raw
@@ -30,6 +30,17 @@ class ShopModel:
     as_of: dt.date | str = DEFAULT_AS_OF
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT
     raw_overrides: dict = field(default_factory=dict)
+    persisted: list = field(default_factory=list)
+
+    def keep(self, *names: str) -> None:
+        """Persist the named relations (memory, spilling to disk) for a job that reuses them."""
+        for name in names:
+            self.persisted.append(getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK))
+
+    def release(self) -> None:
+        for df in self.persisted:
+            df.unpersist()
+        self.persisted.clear()
 
     def raw(self, name: str) -> DataFrame:
         if name in self.raw_overrides:
@@ -88,9 +99,13 @@ class ShopModel:
     def sequence(self) -> DataFrame:
         return orders.order_sequence_rows(self.orders, self.payments)
 
+    @cached_property
+    def quartiles(self) -> DataFrame:
+        return customers.ltv_quartiles(self.history)
+
     @cached_property
     def lifetime(self) -> DataFrame:
-        return customers.customer_lifetime(self.history, self.customers, self.reviews, self.as_of)
+        return customers.customer_lifetime(self.history, self.customers, self.reviews, self.as_of, self.quartiles)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -99,7 +114,7 @@ class ShopModel:
     @cached_property
     def current_dim_customers(self) -> DataFrame:
         current = orders.current_customers(self.customers).drop("_loaded_at")
-        lifetime = customers.customer_lifetime(self.history, current, self.reviews, self.as_of)
+        lifetime = customers.customer_lifetime(self.history, current, self.reviews, self.as_of, self.quartiles)
         return customers.dim_customers(lifetime, self.as_of)
 
     @cached_property
@@ -198,13 +213,19 @@ def build_marts(
                      "shop_sessions", "shop_reviews", "marketing_events")
     }
     model = ShopModel(spark, raw_root, as_of, loaded_at, raw_overrides=snapshot)
-    relations = _relations(model)
-    for name in CLEANED:
-        relations[name].createOrReplaceTempView(name)
-    paths = publish_marts({n: relations[n] for n in MARTS}, out_root)
-    counts = []
-    for name in CLEANED + INTERMEDIATE:
-        counts.append((name, relations[name].count()))
-    for name in MARTS:
-        counts.append((name, spark.read.parquet(paths[name]).count()))
+    # Cleaned tables and shared intermediates feed several marts each.
+    model.keep("customers", "orders", "order_items", "payments", "reviews", "sessions", "marketing_events",
+               "enriched", "attempts", "dim_customers", "current_dim_customers", "fact")
+    try:
+        relations = _relations(model)
+        for name in CLEANED:
+            relations[name].createOrReplaceTempView(name)
+        paths = publish_marts({n: relations[n] for n in MARTS}, out_root)
+        counts = []
+        for name in CLEANED + INTERMEDIATE:
+            counts.append((name, relations[name].count()))
+        for name in MARTS:
+            counts.append((name, spark.read.parquet(paths[name]).count()))
+    finally:
+        model.release()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
