@@ -165,6 +165,11 @@ def check_customer_lifespan(sequence: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
+def check_mart_lifespan(dim_customers: DataFrame) -> DataFrame:
+    """Rows of a stored customer mart whose lifespan is negative (catches corrupted marts)."""
+    return dim_customers.where(F.col("customer_lifespan_days") < 0).select("customer_id", "customer_lifespan_days")
+
+
 def check_delivered_paid(sequence: DataFrame, primary: DataFrame) -> DataFrame:
     """Delivered orders whose primary payment is not a success, or that have no payment."""
     delivered = sequence.where(F.col("order_status") == "delivered")

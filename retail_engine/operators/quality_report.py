@@ -99,7 +99,7 @@ def _report(spark: SparkSession, root: str, m: ShopModel) -> DataFrame:
     seq = m.sequence
     primary = orders.primary_payment(m.payments)
     hand_written = {
-        "customer_lifespan_positive": ("dim_customers", quality.check_customer_lifespan(seq, m.customers)),
+        "customer_lifespan_positive": ("dim_customers", quality.check_mart_lifespan(m.dim_customers)),
         "delivered_orders_have_payment": ("fact_orders", quality.check_delivered_paid(seq, primary)),
         "one_first_order_per_customer": ("fact_orders", quality.check_one_first_order(seq)),
         "order_total_not_negative": ("fact_orders", quality.check_order_total(seq)),
