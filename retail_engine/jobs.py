@@ -109,8 +109,9 @@ def read_raw_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_seed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Check and publish the country and tax lookups; returns countries with their tax rate."""
     countries, taxes = seeds.read_seeds(spark, root)
-    return seeds.load_seed_tables(countries, taxes)
+    return seeds.publish_seed_tables(countries, taxes, scratch_dir(spark, "seeds"))
 
 
 # Order, customer and product marts ----------------------------------------------

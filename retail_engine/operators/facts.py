@@ -34,12 +34,11 @@ def fact_orders(
     joined = (
         history.join(pay, "order_id", "left")
         .join(dims, "customer_id", "left")
-        .withColumn("net_amount_collected", F.col("total_amount_collected") - F.col("total_amount_refunded"))
-        .withColumn(
-            "is_fully_paid",
-            F.coalesce(F.col("total_amount_collected") >= F.col("order_total"), F.lit(False)),
-        )
-        .withColumn("had_payment_retry", F.coalesce(F.col("had_payment_retry"), F.lit(False)))
+        .withColumns({
+            "net_amount_collected": F.col("total_amount_collected") - F.col("total_amount_refunded"),
+            "is_fully_paid": F.coalesce(F.col("total_amount_collected") >= F.col("order_total"), F.lit(False)),
+            "had_payment_retry": F.coalesce(F.col("had_payment_retry"), F.lit(False)),
+        })
     )
     return joined.select(
         "order_id", "customer_id", "order_date",

@@ -50,19 +50,17 @@ def _with_payment_outcome(orders: DataFrame, payments: DataFrame) -> DataFrame:
     refunded = F.coalesce(F.col("_refunded"), _zero()).cast("decimal(18,2)")
     has_success = F.coalesce(F.col("has_successfull_payment"), F.lit(0)).cast("int")
     has_refund = F.coalesce(F.col("has_refund"), F.lit(0)).cast("int")
-    return (
-        joined.withColumn("payment_attempt_count", F.coalesce(F.col("payment_attempt_count"), F.lit(0)).cast("bigint"))
-        .withColumn("total_collected", collected)
-        .withColumn("total_refunded", refunded)
-        .withColumn("net_revenue", (collected - refunded).cast("decimal(18,2)"))
-        .withColumn("has_successfull_payment", has_success)
-        .withColumn("has_refund", has_refund)
-        .withColumn(
-            "is_completed_order",
-            F.coalesce(F.col("order_status") == "delivered", F.lit(False)) & (has_success == 1) & (has_refund == 0),
-        )
-        .drop("_collected", "_refunded")
-    )
+    return joined.withColumns({
+        "payment_attempt_count": F.coalesce(F.col("payment_attempt_count"), F.lit(0)).cast("bigint"),
+        "total_collected": collected,
+        "total_refunded": refunded,
+        "net_revenue": (collected - refunded).cast("decimal(18,2)"),
+        "has_successfull_payment": has_success,
+        "has_refund": has_refund,
+        "is_completed_order": (
+            F.coalesce(F.col("order_status") == "delivered", F.lit(False)) & (has_success == 1) & (has_refund == 0)
+        ),
+    }).drop("_collected", "_refunded")
 
 
 ORDER_PAYMENT_SUMMARY_COLUMNS = [
@@ -224,12 +222,12 @@ def sequence_customer_orders(orders: DataFrame) -> DataFrame:
             "running_completed_order_count": F.col("is_completed_order").cast("bigint"),
         },
     )
-    return (
-        seq.withColumn("is_first_order", F.col("customer_order_number") == 1)
-        .withColumn("days_since_previous_order", F.datediff("order_date", "previous_order_date"))
-        .withColumn("running_lifetime_value", F.col("running_lifetime_value").cast("decimal(28,2)"))
-        .withColumn("running_completed_order_count", F.col("running_completed_order_count").cast("bigint"))
-    )
+    return seq.withColumns({
+        "is_first_order": F.col("customer_order_number") == 1,
+        "days_since_previous_order": F.datediff("order_date", "previous_order_date"),
+        "running_lifetime_value": F.col("running_lifetime_value").cast("decimal(28,2)"),
+        "running_completed_order_count": F.col("running_completed_order_count").cast("bigint"),
+    })
 
 
 ORDER_SEQUENCE_COLUMNS = [

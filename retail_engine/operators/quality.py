@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_engine.functions.frames import union_all
+
 # Declared checks on the cleaned tables, by table name.
 UNIQUE_COLUMNS = {
     "customers": ["customer_id", "email"],
@@ -69,7 +70,7 @@ FRESHNESS_HOURS = {"default": (24, 48), "marketing_events": (6, 24)}
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return union_all(frames)
 
 
 def check_unique(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] = UNIQUE_COLUMNS) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_engine.functions.frames import union_all
 from retail_engine.operators import orders, quality
 from retail_engine.plans.build import ShopModel
 from retail_engine.sources.raw import read_table
@@ -46,7 +45,40 @@ MART_ACCEPTED = {
 MART_RELATIONSHIPS = [("fact_orders", "customer_id", "dim_customers", "customer_id")]
 
 
-def _count(name: str, table: str, column: str | None, failing: DataFrame, weight: str | None = None) -> DataFrame:
+def _rows(spark: SparkSession, rows: list[tuple[str, str, str | None]]) -> DataFrame:
+    return spark.createDataFrame(rows, "test_name string, table_name string, column_name string")
+
+
+def _table_counts(table: str, df: DataFrame, checks: list[tuple[str, str | None, F.Column]]) -> DataFrame:
+    """Failure counts of several row-level checks on one table, in a single aggregation."""
+    counts = df.agg(*[F.count_if(cond).cast("bigint").alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("test_name"), F.lit(col).cast("string").alias("column_name"),
+                 F.col(f"c{i}").alias("failures"))
+        for i, (name, col, _) in enumerate(checks)
+    ]))
+    return counts.select(stacked.alias("t")).select(
+        "t.test_name", F.lit(table).alias("table_name"), "t.column_name", "t.failures"
+    )
+
+
+def _unique_counts(spark: SparkSession, table: str, df: DataFrame, cols: list[str]) -> DataFrame:
+    """Number of repeated non-NULL values per declared unique column, one grouping pass per table."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+    ])).alias("p")).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+    repeated = (
+        pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+    )
+    names = _rows(spark, [(f"unique_{table}_{c}", table, c) for c in cols])
+    return names.join(repeated, "column_name", "left").select(
+        "test_name", "table_name", "column_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")
+    )
+
+
+def _single(spark: SparkSession, name: str, table: str, column: str | None, failing: DataFrame,
+            weight: str | None = None) -> DataFrame:
     total = F.sum(weight) if weight else F.count(F.lit(1))
     return failing.agg(F.coalesce(total, F.lit(0)).cast("bigint").alias("failures")).select(
         F.lit(name).alias("test_name"), F.lit(table).alias("table_name"),
@@ -75,39 +107,46 @@ def _report(spark: SparkSession, root: str, m: ShopModel) -> DataFrame:
         "ltv_distribution": m.ltv_distribution,
         "country_codes": read_table(spark, root, "country_codes"), "tax_rates": read_table(spark, root, "tax_rates"),
     }
-    parts = []
-    unique = {**quality.UNIQUE_COLUMNS, **MART_UNIQUE}
-    for table, cols in unique.items():
-        for col in cols:
-            dupes = quality.check_unique(tables, {table: [col]})
-            parts.append(_count(f"unique_{table}_{col}", table, col, dupes))
-    required = {t: list(dict.fromkeys(quality.REQUIRED_COLUMNS.get(t, []) + MART_REQUIRED.get(t, [])))
-                for t in {**quality.REQUIRED_COLUMNS, **MART_REQUIRED}}
+    seq = m.sequence
+    row_checks: dict[str, list] = {t: [] for t in tables}
+    row_checks["sequence"] = []
+    required = {**quality.REQUIRED_COLUMNS}
+    for t, cols in MART_REQUIRED.items():
+        required[t] = list(dict.fromkeys(required.get(t, []) + cols))
     for table, cols in required.items():
-        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols])
-        long = counts.unpivot([], cols, "column_name", "failures")
-        parts.append(long.select(
-            F.concat(F.lit(f"not_null_{table}_"), F.col("column_name")).alias("test_name"),
-            F.lit(table).alias("table_name"), "column_name", "failures",
-        ))
+        row_checks[table] += [(f"not_null_{table}_{c}", c, F.col(c).isNull()) for c in cols]
     for (table, col), values in {**quality.ACCEPTED_VALUES, **MART_ACCEPTED}.items():
-        bad = quality.check_accepted_values(tables, {(table, col): values})
-        parts.append(_count(f"accepted_values_{table}_{col}", table, col, bad, weight="occurrences"))
+        c = F.col(col)
+        row_checks[table].append((f"accepted_values_{table}_{col}", col, c.isNotNull() & ~c.isin(list(values))))
+    row_checks["dim_customers"].append(("customer_lifespan_positive", None, F.col("customer_lifespan_days") < 0))
+    rating = F.col("rating")
+    row_checks["reviews"].append(("valid_ratings", None, rating.isNull() | (rating < 1) | (rating > 5)))
+    row_checks["sequence"] += [
+        ("order_total_not_negative", None, F.col("order_total") < 0),
+        ("positive_net_revenue", None, F.col("is_completed_order") & (F.col("net_revenue") < 0)),
+    ]
+    parts = []
+    for table, checks in row_checks.items():
+        if checks:
+            df = seq if table == "sequence" else tables[table]
+            label = "fact_orders" if table == "sequence" else table
+            parts.append(_table_counts(label, df, checks))
+    unique = {}
+    for t, cols in {**quality.UNIQUE_COLUMNS}.items():
+        unique[t] = list(cols)
+    for t, cols in MART_UNIQUE.items():
+        unique[t] = list(dict.fromkeys(unique.get(t, []) + cols))
+    for table, cols in unique.items():
+        parts.append(_unique_counts(spark, table, tables[table], cols))
     for rel in quality.RELATIONSHIPS + MART_RELATIONSHIPS:
         orphans = quality.check_relationship(tables, [rel])
-        parts.append(_count(f"relationship_{rel[0]}_{rel[1]}_to_{rel[2]}", rel[0], rel[1], orphans, "child_rows"))
-    seq = m.sequence
+        parts.append(_single(spark, f"relationship_{rel[0]}_{rel[1]}_to_{rel[2]}", rel[0], rel[1], orphans,
+                             "child_rows"))
     primary = orders.primary_payment(m.payments)
-    hand_written = {
-        "customer_lifespan_positive": ("dim_customers", quality.check_mart_lifespan(m.dim_customers)),
-        "delivered_orders_have_payment": ("fact_orders", quality.check_delivered_paid(seq, primary)),
-        "one_first_order_per_customer": ("fact_orders", quality.check_one_first_order(seq)),
-        "order_total_not_negative": ("fact_orders", quality.check_order_total(seq)),
-        "payment_not_exceed_order": ("fact_orders", quality.check_overpayment(seq, m.attempts)),
-        "positive_net_revenue": ("fact_orders", quality.check_net_revenue(seq)),
-        "valid_ratings": ("reviews", quality.check_ratings(m.reviews)),
-    }
-    for name, (table, failing) in hand_written.items():
-        parts.append(_count(name, table, None, failing))
-    report = reduce(lambda a, b: a.unionByName(b), parts)
+    parts += [
+        _single(spark, "delivered_orders_have_payment", "fact_orders", None, quality.check_delivered_paid(seq, primary)),
+        _single(spark, "one_first_order_per_customer", "fact_orders", None, quality.check_one_first_order(seq)),
+        _single(spark, "payment_not_exceed_order", "fact_orders", None, quality.check_overpayment(seq, m.attempts)),
+    ]
+    report = union_all(parts)
     return report.withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass"))

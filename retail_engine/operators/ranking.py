@@ -97,19 +97,17 @@ def running_sequence(
     previous = previous or {}
     running_sums = running_sums or {}
     full_order = [F.col(key).asc_nulls_first(), *order]
-    staged = df
-    for name, expr in running_sums.items():
-        staged = staged.withColumn(f"_x_{name}", expr)
+    staged = df.withColumns({f"_x_{name}": expr for name, expr in running_sums.items()}) if running_sums else df
     pinned = _pinned_ranges(staged, full_order, partitions)
     k = F.col(key)
 
     local_w = Window.partitionBy(_PART, key).orderBy(_POS)
     running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = pinned.withColumn("_local_pos", F.row_number().over(local_w))
-    for name, src in previous.items():
-        local = local.withColumn(f"_lag_{name}", F.lag(src).over(local_w))
-    for name in running_sums:
-        local = local.withColumn(f"_run_{name}", F.sum(f"_x_{name}").over(running_w))
+    local = pinned.withColumns({
+        "_local_pos": F.row_number().over(local_w),
+        **{f"_lag_{name}": F.lag(src).over(local_w) for name, src in previous.items()},
+        **{f"_run_{name}": F.sum(f"_x_{name}").over(running_w) for name in running_sums},
+    })
 
     # Keys that cross a partition boundary are the first or last key of a partition;
     # there are at most two per partition, so this summary is bounded by 2 x partitions.
@@ -141,12 +139,11 @@ def running_sequence(
         "left",
     ).drop(offsets[_PART])
 
-    out = joined.withColumn(position, (F.col("_local_pos") + F.coalesce("_off_rows", F.lit(0))).cast("int"))
-    for name in previous:
-        out = out.withColumn(
-            name, F.when(F.col("_local_pos") == 1, F.col(f"_off_last_{name}")).otherwise(F.col(f"_lag_{name}"))
-        )
-    for name in running_sums:
-        out = out.withColumn(name, F.col(f"_run_{name}") + F.coalesce(f"_off_{name}", F.lit(0)))
+    out = joined.withColumns({
+        position: (F.col("_local_pos") + F.coalesce("_off_rows", F.lit(0))).cast("int"),
+        **{name: F.when(F.col("_local_pos") == 1, F.col(f"_off_last_{name}")).otherwise(F.col(f"_lag_{name}"))
+           for name in previous},
+        **{name: F.col(f"_run_{name}") + F.coalesce(f"_off_{name}", F.lit(0)) for name in running_sums},
+    })
     helper = [c for c in out.columns if c.startswith(("_x_", "_lag_", "_run_", "_off_", "_seg_"))]
     return out.drop(_PART, _POS, "_local_pos", "_okey", *helper)

@@ -52,6 +52,20 @@ def load_seed_tables(countries: DataFrame, taxes: DataFrame) -> DataFrame:
     ).select("country_code", "country_name", "region", "currency_code", "tax_rate_pct", "tax_name")
 
 
+def publish_seed_tables(countries: DataFrame, taxes: DataFrame, out_root: str) -> DataFrame:
+    """Validate both lookups, write them as typed tables under ``out_root`` and return the joined view.
+
+    Nothing is written when a check fails.
+    """
+    from retail_engine.schemas import schema_of
+
+    joined = load_seed_tables(countries, taxes)
+    for name, df in (("country_codes", countries), ("tax_rates", taxes)):
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])
+        typed.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
+    return joined
+
+
 def read_seeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "country_codes"), read_table(spark, root, "tax_rates")
 

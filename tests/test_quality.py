@@ -118,3 +118,29 @@ def test_raw_read_fails_on_missing_or_mistyped_column(spark):
     spark.createDataFrame([("1",)], "id string").write.parquet(os.path.join(root, "shop_reviews.parquet"))
     with pytest.raises(SchemaMismatch):
         read_raw(spark, root, "shop_reviews")
+
+
+def test_small_daily_visitor_counts_are_exact(spark):
+    from retail_engine.operators.events import approx_daily_unique_visitors
+
+    # Made-up events: day one has 99 known visitors and one anonymous; day two 3000 known.
+    rows = [(i, None, "2024-01-01 10:00:00") for i in range(99)] + [(None, "z", "2024-01-01 11:00:00")]
+    rows += [(i, None, "2024-01-02 10:00:00") for i in range(3000)]
+    df = spark.createDataFrame(rows, "customer_id bigint, anonymous_id string, t string").selectExpr(
+        "customer_id", "anonymous_id", "cast(t as timestamp) AS occurred_at")
+    out = {r.event_date.day: r for r in approx_daily_unique_visitors(df).collect()}
+    assert (out[1].visitors, out[1].known_customers, out[1].events) == (100, 99, 100)
+    assert abs(out[2].visitors - 3000) <= 150 and out[2].events == 3000
+
+
+def test_seed_publish_writes_typed_tables(spark):
+    out_root = tempfile.mkdtemp(prefix="seeds-")
+    countries = spark.createDataFrame(
+        [("IN", "India", "Asia", "Southern Asia", "INR", "Rupee")], schema_of("country_codes"))
+    taxes = spark.createDataFrame([("IN", Decimal("18.00"), "GST", True)], schema_of("tax_rates"))
+    seeds.publish_seed_tables(countries, taxes, out_root)
+    assert spark.read.parquet(f"{out_root}/tax_rates").schema == schema_of("tax_rates")
+    failed_root = tempfile.mkdtemp(prefix="seeds-")
+    with pytest.raises(seeds.SeedError):
+        seeds.publish_seed_tables(countries.unionByName(countries), taxes, failed_root)
+    assert os.listdir(failed_root) == []
