@@ -12,7 +12,9 @@ from retail_engine.functions.columns import (
 )
 from retail_engine.functions.money import (
     cents_to_amount,
-    round_div,
+    convert_cents,
     pct,
+    round_div,
     unscaled,
 )
+from retail_engine.functions.keys import add_surrogate_key

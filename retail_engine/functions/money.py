@@ -24,6 +24,16 @@ def cents_to_amount(col: Column | str, precision: int = 2, out_type: str | None
     return F.round(amount, precision).cast(out_type)
 
 
+def convert_cents(df, columns: dict[str, str] | list[str], precision: int = 2):
+    """Replace or add amount columns converted from integer cents.
+
+    ``columns`` maps cent columns to output names (a list keeps the names).
+    """
+    mapping = columns if isinstance(columns, dict) else {c: c for c in columns}
+    out = f"decimal(18,{precision})"
+    return df.withColumns({name: cents_to_amount(src, precision, out) for src, name in mapping.items()})
+
+
 def unscaled(col: Column | str, scale: int) -> Column:
     """A decimal of the given scale as an exact integer count of its smallest unit."""
     return (_c(col) * F.lit(10**scale)).cast(_INT)

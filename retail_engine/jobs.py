@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_engine.functions.money import cents_to_amount
+from retail_engine.functions import money
+from retail_engine.functions.keys import add_surrogate_key
 from retail_engine.operators import customers, events, orders, products, quality, reports
 from retail_engine.plans import build, history, incremental, ingest
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
@@ -77,26 +78,16 @@ def clean_marketing_events(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).marketing_events
 
 
-def convert_cents(spark: SparkSession, root: str, precision: int = 2) -> DataFrame:
-    raw = read_raw(spark, root, "shop_orders")
-    out = f"decimal(18,{precision})"
-    return raw.select(
-        "id",
-        *[cents_to_amount(c, precision, out).alias(name) for c, name in (
-            ("subtotal_cents", "subtotal"), ("discount_cents", "discount_amount"), ("tax_cents", "tax_amount"),
-            ("total_cents", "order_total"),
-        )],
-    )
+ORDER_CENT_COLUMNS = {
+    "subtotal_cents": "subtotal", "discount_cents": "discount_amount", "tax_cents": "tax_amount",
+    "total_cents": "order_total",
+}
 
 
-def add_surrogate_key(df: DataFrame, fields: list[str], name: str) -> DataFrame:
-    """Add the MD5 of the fields as text joined by '-' (NULL when any field is NULL)."""
-    parts = []
-    for i, f in enumerate(fields):
-        if i:
-            parts.append(F.lit("-"))
-        parts.append(F.col(f).cast("string"))
-    return df.withColumn(name, F.md5(F.concat(*parts)))
+def convert_cents(spark: SparkSession, root: str, precision: int = 2) -> DataFrame:
+    """The order cent columns as decimal amounts rounded to ``precision`` places."""
+    converted = money.convert_cents(read_raw(spark, root, "shop_orders"), ORDER_CENT_COLUMNS, precision)
+    return converted.select("id", *ORDER_CENT_COLUMNS.values())
 
 
 def order_item_keys(spark: SparkSession, root: str) -> DataFrame:

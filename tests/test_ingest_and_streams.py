@@ -135,3 +135,17 @@ def test_deduped_event_stream_lets_a_late_redelivery_win(spark):
     stream_deduped_events(spark, f"{src}/*", table, ckpt, buckets=4)
     out = {r.event_id: r.campaign_id for r in DedupedEvents(spark, table, 4).read_clean().collect()}
     assert out == {"e1": "new", "e2": None}
+
+
+def test_json_pages_read_with_declared_schema(spark):
+    folder = tempfile.mkdtemp(prefix="json-pages-") + "/run-a"
+    os.makedirs(folder)
+    page = {"data": [{"event_id": "e1", "event_type": "search", "customer_id": 5, "anonymous_id": "a",
+                      "session_id": "s", "occurred_at": "2024-04-01T00:00:00Z", "properties": PROPS}],
+            "meta": {"total": 1, "page": 0, "limit": 100, "next_cursor": None, "has_more": False}}
+    with open(f"{folder}/page-0.json", "w") as fh:
+        fh.write(json.dumps(page) + "\n")
+    pages = feed.read_event_pages(spark, f"{folder}/*.json", fmt="json")
+    rows = feed.explode_event_pages(pages).collect()
+    assert [(r.run_id, r.event_id, r.customer_id, r._source_cursor) for r in rows] == [("run-a", "e1", 5, "0")]
+    assert rows[0].landed_at is not None

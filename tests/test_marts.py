@@ -181,3 +181,26 @@ def test_sessions_without_orders_are_kept_in_conversion(spark):
     assert r.total_sessions == 3 and r.converted_sessions == 2
     assert r.total_revenue == Decimal("14.00") and r.mobile_sessions == 1
     assert r.conversion_rate_pct == Decimal("66.7")
+
+
+def test_placed_is_unknown_fulfilment_and_refund_only_value_is_negative(spark):
+    o = _orders(spark, [{"id": 1, "customer_id": 1, "status": "placed", "order_date": "2024-01-01"},
+                        {"id": 2, "customer_id": 2, "status": "delivered", "order_date": "2024-01-01"}])
+    p = _payments(spark, [{"id": 1, "order_id": 2, "status": "refunded", "amount_cents": 500}])
+    items = cleaning.clean_order_items(raw(spark, "shop_order_items", []))
+    enriched = {r.order_id: r for r in orders.enrich_orders(o, p, items).collect()}
+    assert enriched[1].fulfilment_status == "unknown" and enriched[2].fulfilment_status == "fulfilled"
+    assert enriched[1].item_count == 0 and enriched[1].items_subtotal == Decimal("0.00")
+    tiers = {r.customer_id: r for r in customers.customer_value_tiers(
+        orders.order_sequence_rows(o, p), spark.createDataFrame([(1,), (2,)], "customer_id bigint"),
+        dt.date(2024, 2, 1)).collect()}
+    assert tiers[2].lifetime_value == Decimal("-5.00") and tiers[2].customer_tier == "no_purchase"
+
+
+def test_product_sales_count_lines_of_voided_and_unknown_orders(spark):
+    prods = cleaning.clean_products(raw(spark, "shop_products", [{"id": 1, "price_cents": 1000, "cost_cents": 500}]))
+    items = cleaning.clean_order_items(raw(spark, "shop_order_items", [
+        {"id": 1, "order_id": 404, "product_id": 1, "quantity": 1, "unit_price_cents": 1000, "discount_cents": 0},
+        {"id": 2, "order_id": None, "product_id": 1, "quantity": 2, "unit_price_cents": 1000, "discount_cents": 0}]))
+    r = products.product_sales_summary(prods, items).collect()[0]
+    assert (r.times_ordered, r.total_units_sold, r.total_revenue) == (1, 3, Decimal("30.00"))
