@@ -30,8 +30,8 @@ def ltv_quartiles(history: DataFrame) -> DataFrame:
     ranked, total = global_row_number(
         ltv, [F.col("lifetime_value").asc_nulls_first(), F.col("customer_id").asc_nulls_first()], name="_rank"
     )
-    return ranked.crossJoin(F.broadcast(total)).select(
-        "customer_id", "lifetime_value", ntile_bucket(F.col("_rank"), F.col("n"), 4).alias("ltv_quartile")
+    return ranked.select(
+        "customer_id", "lifetime_value", ntile_bucket(F.col("_rank"), total.scalar(), 4).alias("ltv_quartile")
     )
 
 

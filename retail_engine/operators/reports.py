@@ -167,8 +167,7 @@ def ltv_distribution(dim_customers: DataFrame) -> DataFrame:
         F.count("days_since_last_order").alias("_day_rows"),
     )
     n = "customer_count"
-    # The grand total is a single row, so broadcasting it is bounded by construction.
-    out = grouped.crossJoin(F.broadcast(positive_total))
+    out = grouped.withColumn("_grand_total", positive_total.scalar())
     return out.select(
         "customer_segment", "customer_tier", "country_code", "customer_count", "ordering_customers",
         "churning_customers", "active_customers",

@@ -27,15 +27,11 @@ def watermark_since(state: DataFrame, source: str) -> DataFrame:
 def events_since_watermark(events: DataFrame, state: DataFrame, source: str, until: dt.datetime | str) -> DataFrame:
     """Rows whose ISO ``occurred_at`` lies in [stored mark, ``until``).
 
-    The mark is a one-row aggregate, joined by broadcast; unreadable times drop out.
+    The mark is a scalar subquery over the state table; unreadable times drop out.
     """
     occurred = parse_iso_timestamp("occurred_at")
-    since = F.broadcast(watermark_since(state, source))
-    return (
-        events.crossJoin(since)
-        .where((occurred >= F.col("_since")) & (occurred < _ts(until)))
-        .drop("_since")
-    )
+    since = watermark_since(state, source).scalar()
+    return events.where((occurred >= since) & (occurred < _ts(until)))
 
 
 def advance_watermark(
@@ -47,15 +43,15 @@ def advance_watermark(
     updated_at: dt.datetime | str,
 ) -> DataFrame:
     """The state table with the source's row replaced (or added): new mark, cursor and count."""
-    batch_rows = batch.agg(F.count(F.lit(1)).alias("_n"))
+    batch_rows = batch.agg(F.count(F.lit(1)).alias("_n")).scalar()
     previous = state.where(F.col("source_name") == source).agg(
         F.coalesce(F.sum("records_fetched"), F.lit(0)).alias("_prev")
     )
-    new_row = previous.crossJoin(batch_rows).select(
+    new_row = previous.select(
         F.lit(source).alias("source_name"),
         _ts(run_start).alias("last_fetched_at"),
         F.lit(cursor).cast("string").alias("last_cursor"),
-        (F.col("_prev") + F.col("_n")).cast("bigint").alias("records_fetched"),
+        (F.col("_prev") + batch_rows).cast("bigint").alias("records_fetched"),
         _ts(updated_at).alias("updated_at"),
     )
     others = state.where(~F.col("source_name").eqNullSafe(F.lit(source)))
