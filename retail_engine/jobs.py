@@ -18,7 +18,7 @@ from retail_engine.functions.keys import add_surrogate_key
 from retail_engine.operators import customers, events, orders, products, quality, reports
 from retail_engine.plans import build, history, incremental, ingest
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
-from retail_engine.session import scratch_dir
+from retail_engine.session import job, scratch_dir
 from retail_engine.sources import feed, seeds
 from retail_engine.sources.raw import read_raw, read_table, table_path
 
@@ -46,34 +46,42 @@ def _clean_tables(m: ShopModel) -> dict[str, DataFrame]:
 
 # Cleaning -----------------------------------------------------------------------
 
+@job
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).customers
 
 
+@job
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).orders
 
 
+@job
 def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).order_items
 
 
+@job
 def clean_payments(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).payments
 
 
+@job
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).products
 
 
+@job
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).reviews
 
 
+@job
 def clean_sessions(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).sessions
 
 
+@job
 def clean_marketing_events(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).marketing_events
 
@@ -84,21 +92,25 @@ ORDER_CENT_COLUMNS = {
 }
 
 
+@job
 def convert_cents(spark: SparkSession, root: str, precision: int = 2) -> DataFrame:
     """The order cent columns as decimal amounts rounded to ``precision`` places."""
     converted = money.convert_cents(read_raw(spark, root, "shop_orders"), ORDER_CENT_COLUMNS, precision)
     return converted.select("id", *ORDER_CENT_COLUMNS.values())
 
 
+@job
 def order_item_keys(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw(spark, root, "shop_order_items").select("id", "order_id", "product_id")
     return add_surrogate_key(raw, ["order_id", "product_id"], "item_key")
 
 
+@job
 def read_raw_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "shop_orders")
 
 
+@job
 def load_seed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Check and publish the country and tax lookups; returns countries with their tax rate."""
     countries, taxes = seeds.read_seeds(spark, root)
@@ -107,101 +119,124 @@ def load_seed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Order, customer and product marts ----------------------------------------------
 
+@job
 def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).enriched
 
 
+@job
 def payment_rollups(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).rollups
 
 
+@job
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).history
 
 
+@job
 def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).lifetime
 
 
+@job
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).dim_customers
 
 
+@job
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).dim_products
 
 
+@job
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).fact
 
 
+@job
 def order_payment_summary(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return orders.order_payment_summary(m.orders, m.payments)
 
 
+@job
 def primary_payment(spark: SparkSession, root: str) -> DataFrame:
     return orders.primary_payment(_model(spark, root).payments)
 
 
+@job
 def order_sequence(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).sequence.select(*orders.ORDER_SEQUENCE_COLUMNS)
 
 
+@job
 def customer_value_tiers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     m = _model(spark, root)
     return customers.customer_value_tiers(m.sequence, m.customers, as_of)
 
 
 
+@job
 def product_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return products.product_sales_summary(m.products, m.order_items)
 
 
+@job
 def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return products.top_products(product_sales_summary(spark, root), k)
 
 
+@job
 def ltv_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return customers.ltv_quartiles(_model(spark, root).sequence)
 
 
 # Reports --------------------------------------------------------------------------
 
+@job
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).daily_revenue
 
 
+@job
 def daily_revenue_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_revenue_kpis(_model(spark, root).sequence)
 
 
+@job
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_retention(_model(spark, root).sequence)
 
 
+@job
 def ltv_distribution(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).ltv_distribution
 
 
+@job
 def channel_funnel(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).channel_funnel
 
 
+@job
 def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).campaign_funnel
 
 
+@job
 def channel_conversion(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return reports.channel_conversion(m.sessions, m.sequence)
 
 
+@job
 def utm_campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
     return reports.utm_campaign_conversion(_model(spark, root).sessions)
 
 
+@job
 def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return reports.revenue_by_region_month(m.sequence, m.customers, read_table(spark, root, "country_codes"))
@@ -209,57 +244,70 @@ def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
 
 # Quality checks -------------------------------------------------------------------
 
+@job
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique(_clean_tables(_model(spark, root)))
 
 
+@job
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_not_null(_clean_tables(_model(spark, root)))
 
 
+@job
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_accepted_values(_clean_tables(_model(spark, root)))
 
 
+@job
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_relationship(_clean_tables(_model(spark, root)))
 
 
+@job
 def check_customer_lifespan(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return quality.check_customer_lifespan(m.sequence, m.customers)
 
 
+@job
 def check_delivered_paid(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return quality.check_delivered_paid(m.sequence, orders.primary_payment(m.payments))
 
 
+@job
 def check_one_first_order(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_one_first_order(_model(spark, root).sequence)
 
 
+@job
 def check_order_total(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_order_total(_model(spark, root).sequence)
 
 
+@job
 def check_overpayment(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return quality.check_overpayment(m.sequence, m.attempts)
 
 
+@job
 def check_net_revenue(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_net_revenue(_model(spark, root).sequence)
 
 
+@job
 def check_ratings(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_ratings(_model(spark, root).reviews)
 
 
+@job
 def check_source_freshness(spark: SparkSession, root: str, now=DEFAULT_CHECK_TIME) -> DataFrame:
     return quality.check_source_freshness({n: read_raw(spark, root, n) for n in RAW_SHOP_TABLES}, now)
 
 
+@job
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     from retail_engine.operators.quality_report import quality_report
 
@@ -268,18 +316,22 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 # Approximate reports ----------------------------------------------------------------
 
+@job
 def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     return events.approx_daily_unique_visitors(_model(spark, root).marketing_events)
 
 
+@job
 def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
     return events.approx_campaign_reach(_model(spark, root).marketing_events)
 
 
+@job
 def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return events.approx_order_total_quantiles(_model(spark, root).sequence)
 
 
+@job
 def approx_ltv_quartile_cutoffs(spark: SparkSession, root: str) -> DataFrame:
     return customers.ltv_quartile_cutoffs(_model(spark, root).sequence)
 
@@ -290,6 +342,7 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_pages")
 
 
+@job
 def explode_event_pages(spark: SparkSession, root: str) -> DataFrame:
     return feed.explode_event_pages(_pages(spark, root))
 
@@ -306,15 +359,18 @@ def _latest_run(pages: DataFrame) -> tuple[str, dt.datetime]:
     return row["run_id"], row["t"]
 
 
+@job
 def flatten_events(spark: SparkSession, root: str, batch_id: str = "batch-flatten",
                    fetched_at=DEFAULT_RUN_START) -> DataFrame:
     return feed.flatten_events(explode_event_pages(spark, root), batch_id, fetched_at)
 
 
+@job
 def parse_event_properties(spark: SparkSession, root: str) -> DataFrame:
     return feed.parse_event_properties(read_raw(spark, root, "marketing_events"))
 
 
+@job
 def append_events(spark: SparkSession, root: str) -> DataFrame:
     """Copy the raw event table to a fresh stored table, then append the earliest run's pages."""
     pages = _pages(spark, root)
@@ -328,6 +384,7 @@ def append_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(read_raw(spark, root, "marketing_events").schema).parquet(stored)
 
 
+@job
 def events_since_watermark(spark: SparkSession, root: str, source: str = "marketing_events",
                            until=DEFAULT_RUN_START) -> DataFrame:
     return ingest.events_since_watermark(
@@ -335,6 +392,7 @@ def events_since_watermark(spark: SparkSession, root: str, source: str = "market
     )
 
 
+@job
 def advance_watermark(spark: SparkSession, root: str, source: str = "marketing_events",
                       run_start=DEFAULT_RUN_START) -> DataFrame:
     """Advance the source's state by the batch of events inside its watermark window."""
@@ -343,14 +401,17 @@ def advance_watermark(spark: SparkSession, root: str, source: str = "marketing_e
     return ingest.advance_watermark(state, batch, source, run_start, None, run_start)
 
 
+@job
 def page_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return events.page_duplicates(_pages(spark, root))
 
 
+@job
 def dedupe_event_batches(spark: SparkSession, root: str) -> DataFrame:
     return events.dedupe_event_batches(read_raw(spark, root, "marketing_events"))
 
 
+@job
 def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
     """Land the latest poll run into a fresh copy of the raw event table and return the appended rows."""
     pages = _pages(spark, root)
@@ -369,10 +430,12 @@ def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
 
 # Loads and history ---------------------------------------------------------------------
 
+@job
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return build.build_marts(spark, root, scratch_dir(spark, "marts"))
 
 
+@job
 def load_fact_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
     """First load of the stored fact, then a rerun on the same input (which changes nothing)."""
     table = f"{scratch_dir(spark, 'fact')}/fact_orders"
@@ -383,6 +446,7 @@ def load_fact_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*incremental.FACT_LOAD_COLUMNS)
 
 
+@job
 def replay_incremental_fact_loads(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return incremental.replay_incremental_fact_loads(m.orders, m.payments)
@@ -393,6 +457,7 @@ def _end_of_last_load_day(df: DataFrame) -> dt.datetime:
     return dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())
 
 
+@job
 def snapshot_customer_status(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot at the end of the last load day, then a rerun a day later (which adds nothing)."""
     m = _model(spark, root)
@@ -402,5 +467,6 @@ def snapshot_customer_status(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot_customer_status(spark, table, m.customers, run_at + dt.timedelta(days=1))
 
 
+@job
 def replay_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return history.replay_customer_history(_model(spark, root).customers)

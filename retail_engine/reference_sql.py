@@ -77,7 +77,7 @@ SELECT id AS customer_id, first_name, last_name, first_name || ' ' || last_name
        lower(trim(email)) AS email, trim(phone) AS phone, upper(trim(country_code)) AS country_code,
        {_title('trim(city)')} AS city, {_ymd('signup_date')} AS signup_date,
        lower(trim(account_status)) AS account_status, nullif(trim(referral_code), '') AS referral_code,
-       coalesce(lower(trim(account_status)) = 'active', false) AS is_active, _loaded_at
+       coalesce(lower(trim(account_status)) = 'active', false) AS is_active, timezone('UTC', _loaded_at) AS _loaded_at
 FROM shop_customers
 """
 
@@ -89,14 +89,14 @@ SELECT id AS order_id, customer_id, {_order_date('order_date')} AS order_date,
        {_money('subtotal_cents')} AS subtotal, {_money('discount_cents')} AS discount_amount,
        {_money('tax_cents')} AS tax_amount, {_money('total_cents')} AS order_total,
        coalesce(lower(trim(status)) IN ('cancelled', 'returned'), false) AS is_voided,
-       coalesce(lower(trim(status)) = 'returned', false) AS is_returned, _loaded_at
+       coalesce(lower(trim(status)) = 'returned', false) AS is_returned, timezone('UTC', _loaded_at) AS _loaded_at
 FROM shop_orders
 """
 
 CLEAN_ORDER_ITEMS = f"""
 SELECT id AS order_item_id, order_id, product_id, quantity,
        {_money('unit_price_cents')} AS unit_price, {_money('discount_cents')} AS item_discount,
-       {_money('unit_price_cents * quantity - discount_cents')} AS line_total, _loaded_at
+       {_money('unit_price_cents * quantity - discount_cents')} AS line_total, timezone('UTC', _loaded_at) AS _loaded_at
 FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC NULLS FIRST, product_id DESC NULLS FIRST,
          quantity DESC NULLS FIRST, unit_price_cents DESC NULLS FIRST, discount_cents DESC NULLS FIRST,
@@ -111,7 +111,7 @@ SELECT id AS payment_id, order_id, lower(trim(payment_method)) AS payment_method
        {_money('amount_cents')} AS payment_amount, {_iso('processed_at')} AS processed_at,
        nullif(trim(gateway_ref), '') AS gateway_ref,
        coalesce(lower(trim(status)) = 'success', false) AS is_successful,
-       coalesce(lower(trim(status)) = 'refunded', false) AS is_refunded, _loaded_at
+       coalesce(lower(trim(status)) = 'refunded', false) AS is_refunded, timezone('UTC', _loaded_at) AS _loaded_at
 FROM shop_payments
 """
 
@@ -120,14 +120,14 @@ SELECT id AS product_id, trim(name) AS product_name, {_title('trim(category)')}
        {_title('trim(subcategory)')} AS subcategory, upper(trim(sku)) AS sku,
        {_money('cost_cents')} AS cost_price, {_money('price_cents')} AS retail_price,
        {_rdiv('(price_cents - cost_cents) * 100', 'price_cents', 2, 'DECIMAL(18,2)')} AS gross_margin_pct,
-       {_flag('is_active')} AS is_active, {_ymd('created_at')} AS created_at, _loaded_at
+       {_flag('is_active')} AS is_active, {_ymd('created_at')} AS created_at, timezone('UTC', _loaded_at) AS _loaded_at
 FROM shop_products
 """
 
 CLEAN_REVIEWS = f"""
 SELECT id AS review_id, product_id, customer_id, order_id, rating, nullif(trim(review_text), '') AS review_text,
        CASE WHEN rating >= 4 THEN 'positive' WHEN rating = 3 THEN 'neutral' ELSE 'negative' END AS sentiment,
-       {_ymd('submitted_at')} AS submitted_at, {_flag('is_verified')} AS is_verified, _loaded_at
+       {_ymd('submitted_at')} AS submitted_at, {_flag('is_verified')} AS is_verified, timezone('UTC', _loaded_at) AS _loaded_at
 FROM shop_reviews
 """
 
@@ -139,7 +139,7 @@ SELECT id AS session_id, anonymous_id, customer_id,
        lower(trim(channel)) AS channel, lower(trim(device_type)) AS device_type,
        nullif(trim(utm_source), '') AS utm_source, nullif(trim(utm_medium), '') AS utm_medium,
        nullif(trim(utm_campaign), '') AS utm_campaign, nullif(trim(landing_page), '') AS landing_page,
-       upper(trim(country_code)) AS country_code, {_flag('converted')} AS did_convert, order_id, _loaded_at
+       upper(trim(country_code)) AS country_code, {_flag('converted')} AS did_convert, order_id, timezone('UTC', _loaded_at) AS _loaded_at
 FROM shop_sessions
 """
 
@@ -163,7 +163,7 @@ SELECT event_id, lower(trim(event_type)) AS event_type, customer_id, anonymous_i
             WHEN 'checkout_started' THEN 'intent' WHEN 'purchase' THEN 'conversion'
             WHEN 'email_open' THEN 'retention' WHEN 'email_click' THEN 'retention' ELSE 'other' END
          AS event_category,
-       _fetched_at, _batch_id
+       timezone('UTC', _fetched_at) AS _fetched_at, _batch_id
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {EVENT_ORDER}) AS rn FROM marketing_events)
 WHERE rn = 1
 """
@@ -522,7 +522,7 @@ def _freshness(table: str) -> str:
     warn, error = (6, 24) if table == "marketing_events" else (24, 48)
     age = f"(epoch_us({CHECK_TIME}) - epoch_us(timezone('UTC', max({stamp}))))"
     return (
-        f"SELECT '{table}' AS table_name, max({stamp}) AS max_loaded_at, CAST(floor({age} / 3600000000) AS BIGINT) "
+        f"SELECT '{table}' AS table_name, timezone('UTC', max({stamp})) AS max_loaded_at, CAST(floor({age} / 3600000000) AS BIGINT) "
         f"AS age_hours, CASE WHEN {age} IS NULL THEN 'error' WHEN {age} > {error} * 3600000000 THEN 'error' "
         f"WHEN {age} > {warn} * 3600000000 THEN 'warn' ELSE 'pass' END AS status FROM {table}"
     )
@@ -533,7 +533,7 @@ CHECK_SOURCE_FRESHNESS = " UNION ALL ".join(_freshness(t) for t in _RAW_SHOP)
 EXPLODE_EVENT_PAGES = """
 SELECT run_id, landed_at, e.event_id, e.event_type, e.customer_id, e.anonymous_id, e.session_id, e.occurred_at,
        e.properties, coalesce(CAST(page AS VARCHAR), '0') AS _source_cursor
-FROM (SELECT run_id, landed_at, meta.page AS page, unnest(data) AS e FROM feed_pages)
+FROM (SELECT run_id, timezone('UTC', landed_at) AS landed_at, meta.page AS page, unnest(data) AS e FROM feed_pages)
 """
 
 
@@ -569,7 +569,7 @@ STREAM_EVENT_PAGES = f"SELECT {RAW_EVENT_COLUMNS} FROM ({_flatten(EXPLODE_EVENT_
 _FIRST_RUN = "(SELECT run_id FROM feed_pages GROUP BY run_id ORDER BY min(landed_at), run_id LIMIT 1)"
 
 APPEND_EVENTS = f"""
-SELECT {RAW_EVENT_COLUMNS} FROM marketing_events
+SELECT {RAW_EVENT_COLUMNS} FROM (SELECT * REPLACE (timezone('UTC', _fetched_at) AS _fetched_at) FROM marketing_events)
 UNION ALL
 SELECT {RAW_EVENT_COLUMNS} FROM ({_flatten(EXPLODE_EVENT_PAGES, 'run_id', 'landed_at')})
 WHERE run_id = {_FIRST_RUN}
@@ -581,7 +581,7 @@ _SINCE = (
 )
 
 EVENTS_SINCE_WATERMARK = f"""
-SELECT * FROM marketing_events
+SELECT * REPLACE (timezone('UTC', _fetched_at) AS _fetched_at) FROM marketing_events
 WHERE {_iso('occurred_at')} >= {_SINCE} AND {_iso('occurred_at')} < {RUN_START}
 """
 
@@ -615,7 +615,7 @@ FROM feed_pages
 
 DEDUPE_EVENT_BATCHES = f"""
 SELECT event_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT _batch_id) AS BIGINT) AS batches,
-       min(_fetched_at) AS first_fetched_at, max(_fetched_at) AS last_fetched_at,
+       timezone('UTC', min(_fetched_at)) AS first_fetched_at, timezone('UTC', max(_fetched_at)) AS last_fetched_at,
        max(CASE WHEN rn = 1 THEN _batch_id END) AS kept_batch_id
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {EVENT_ORDER}) AS rn FROM marketing_events)
 GROUP BY event_id HAVING count(*) > 1
@@ -646,8 +646,8 @@ def _scd(run_at: str) -> str:
 
 REPLAY_CUSTOMER_HISTORY = f"""{BASE},
 daily AS (SELECT * FROM (
-            SELECT *, CAST(timezone('UTC', _loaded_at) AS DATE) AS d,
-                   row_number() OVER (PARTITION BY customer_id, CAST(timezone('UTC', _loaded_at) AS DATE)
+            SELECT *, CAST(_loaded_at AS DATE) AS d,
+                   row_number() OVER (PARTITION BY customer_id, CAST(_loaded_at AS DATE)
                                       ORDER BY {_CUSTOMER_ORDER}) AS rn
             FROM clean_customers) WHERE rn = 1),
 marked AS (SELECT *, CAST(d + 1 AS TIMESTAMP) AS run_at,
@@ -662,7 +662,7 @@ FROM marked WHERE opens
 """
 
 SNAPSHOT_CUSTOMER_STATUS = f"""{BASE},
-r AS (SELECT CAST(CAST(timezone('UTC', max(_loaded_at)) AS DATE) + 1 AS TIMESTAMP) AS run_at FROM clean_customers),
+r AS (SELECT CAST(CAST(max(_loaded_at) AS DATE) + 1 AS TIMESTAMP) AS run_at FROM clean_customers),
 cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_CUSTOMER_ORDER}) AS rn
                        FROM clean_customers) WHERE rn = 1)
 SELECT {_scd('r.run_at')} AS scd_id, {_HISTORY_VALUES}, _loaded_at AS source_loaded_at, r.run_at AS updated_at,
@@ -675,7 +675,7 @@ LOAD_FACT_ORDERS_INCREMENTAL = _select_seq(
 )
 
 REPLAY_INCREMENTAL_FACT_LOADS = f"""{BASE},
-rows AS (SELECT *, CAST(timezone('UTC', _loaded_at) AS DATE) AS d FROM clean_orders WHERE NOT is_voided),
+rows AS (SELECT *, CAST(_loaded_at AS DATE) AS d FROM clean_orders WHERE NOT is_voided),
 days AS (SELECT d, max(order_date) AS day_max FROM rows GROUP BY d),
 marks AS (SELECT d, max(day_max) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
                  row_number() OVER (ORDER BY d) = 1 AS first_day FROM days),
@@ -685,7 +685,7 @@ money AS (SELECT k.order_id,
                  sum(CASE WHEN p.payment_status = 'success' THEN p.payment_amount END) AS inflow,
                  sum(CASE WHEN p.payment_status = 'refunded' THEN p.payment_amount END) AS outflow
           FROM (SELECT DISTINCT order_id, d FROM kept) k
-          JOIN clean_payments p ON p.order_id = k.order_id AND CAST(timezone('UTC', p._loaded_at) AS DATE) <= k.d
+          JOIN clean_payments p ON p.order_id = k.order_id AND CAST(p._loaded_at AS DATE) <= k.d
           GROUP BY k.order_id)
 SELECT k.order_id, k.customer_id, k.order_date, k.order_status,
        CAST(coalesce(m.inflow, 0) - coalesce(m.outflow, 0) AS DECIMAL(18,2)) AS net_revenue,
@@ -709,7 +709,7 @@ SELECT id, order_id, product_id, md5(CAST(order_id AS VARCHAR) || '-' || CAST(pr
 FROM shop_order_items
 """
 
-READ_RAW_TABLE = "SELECT * FROM shop_orders"
+READ_RAW_TABLE = "SELECT * REPLACE (timezone('UTC', _loaded_at) AS _loaded_at) FROM shop_orders"
 
 
 def reference_sql() -> dict[str, str]:

@@ -33,6 +33,24 @@ def build_session(master: str = "local[*]", app: str = "retail_engine", **conf:
     return spark
 
 
+def use_utc_clock(spark: SparkSession) -> None:
+    """Compute in UTC: the shop's stamps are UTC, and day and month boundaries follow the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def job(fn):
+    """Mark a function of (spark, root, ...) as a runnable job that computes on the UTC clock."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs):
+        use_utc_clock(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retail_engine.operators.reports import campaign_funnel
 from retail_engine.schemas import schema_of
-from retail_engine.session import scratch_dir
+from retail_engine.session import job, scratch_dir
 from retail_engine.streaming.pipelines import GroupedAggregate, stream_deduped_events, stream_event_pages as _pages
 
 CLEAN_STREAM_COLUMNS = [
@@ -21,6 +21,7 @@ CLEAN_STREAM_COLUMNS = [
 ]
 
 
+@job
 def stream_event_pages(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "stream-pages")
     out, ckpt = f"{work}/marketing_events", f"{work}/checkpoint"
@@ -29,6 +30,7 @@ def stream_event_pages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema_of("marketing_events")).parquet(out)
 
 
+@job
 def stream_clean_marketing_events(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "stream-clean")
     table = None
@@ -65,6 +67,7 @@ def _stream_aggregate(spark: SparkSession, root: str, name: str, agg: GroupedAgg
     return agg.read()
 
 
+@job
 def stream_campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'stream-funnel-table')}/campaign_funnel"
     agg = GroupedAggregate(
@@ -74,6 +77,7 @@ def stream_campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
     return _stream_aggregate(spark, root, "stream-funnel", agg)
 
 
+@job
 def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'stream-hourly-table')}/hourly_event_counts"
     agg = GroupedAggregate(spark, path, ["hour", "event_category"], _hourly_counts, prepare=_with_hour)
