@@ -242,6 +242,17 @@ def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_region_month(m.sequence, m.customers, read_table(spark, root, "country_codes"))
 
 
+@job
+def payment_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_retry_outcomes(_model(spark, root).attempts)
+
+
+@job
+def review_sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return reports.review_sentiment_by_category(m.reviews, m.products)
+
+
 # Quality checks -------------------------------------------------------------------
 
 @job

@@ -335,3 +335,56 @@ def revenue_by_region_month(sequence: DataFrame, customers: DataFrame, countries
         F.sum("net_revenue").cast("decimal(28,2)").alias("net_revenue"),
         F.count_distinct("customer_id").cast("bigint").alias("customers"),
     )
+
+
+def payment_retry_outcomes(attempts: DataFrame) -> DataFrame:
+    """Per month of an order's first payment attempt and its primary method: how often payment
+    needed retries, how many attempts failed, and how many orders ended with a successful primary.
+
+    ``attempts`` is one row per order id (see ``orders.payment_attempts``); orders whose
+    attempts carry no processing time fall in a NULL month.
+    """
+    agg = attempts.groupBy(
+        F.trunc(F.to_date("first_attempt_at"), "month").alias("attempt_month"),
+        F.col("primary_payment_method").alias("payment_method"),
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        _cnt(F.col("had_payment_retry")).alias("retried_orders"),
+        F.sum("failed_attempt_count").cast("bigint").alias("failed_attempts"),
+        _cnt(F.col("primary_payment_status") == "success").alias("paid_orders"),
+        F.sum("minutes_to_payment_success").alias("_minutes"),
+        F.count("minutes_to_payment_success").alias("_timed"),
+    )
+    return agg.select(
+        "attempt_month", "payment_method", "orders", "retried_orders", "failed_attempts", "paid_orders",
+        pct("retried_orders", "orders", 1, "decimal(5,1)").alias("retry_rate_pct"),
+        pct("paid_orders", "orders", 1, "decimal(5,1)").alias("paid_rate_pct"),
+        round_div("_minutes", "_timed", 1, "decimal(18,1)").alias("avg_minutes_to_success"),
+    )
+
+
+def review_sentiment_by_category(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category (``'Unknown'`` without a catalogue row) and review month: review
+    counts, exact average rating of rated reviews, sentiment shares and the verified share."""
+    cats = products.groupBy("product_id").agg(F.min("category").alias("category"))
+    rows = reviews.join(cats, "product_id", "left").withColumn(
+        "category", F.coalesce(F.col("category"), F.lit("Unknown"))
+    )
+    s = F.col("sentiment")
+    agg = rows.groupBy("category", F.trunc("submitted_at", "month").alias("review_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.sum("rating").alias("_rating_sum"),
+        F.count("rating").alias("_rated"),
+        _cnt(s == "positive").alias("positive"),
+        _cnt(s == "neutral").alias("neutral"),
+        _cnt(s == "negative").alias("negative"),
+        _cnt(F.col("is_verified")).alias("verified"),
+    )
+    return agg.select(
+        "category", "review_month", "reviews",
+        round_div("_rating_sum", "_rated", 2, "decimal(5,2)").alias("avg_rating"),
+        pct("positive", "reviews", 1, "decimal(5,1)").alias("positive_pct"),
+        pct("neutral", "reviews", 1, "decimal(5,1)").alias("neutral_pct"),
+        pct("negative", "reviews", 1, "decimal(5,1)").alias("negative_pct"),
+        pct("verified", "reviews", 1, "decimal(5,1)").alias("verified_pct"),
+    )

@@ -693,6 +693,43 @@ SELECT k.order_id, k.customer_id, k.order_date, k.order_status,
 FROM kept k LEFT JOIN money m ON k.order_id = m.order_id
 """
 
+PAYMENT_RETRY_OUTCOMES = f"""{BASE},
+att AS (SELECT s.*, p.payment_method AS primary_payment_method, p.payment_status AS primary_payment_status,
+               CAST((epoch(date_trunc('minute', s.last_success_at)) - epoch(date_trunc('minute', s.first_attempt_at)))
+                    / 60 AS BIGINT) AS minutes
+        FROM pay_stats s JOIN primary_pay p ON s.order_id = p.order_id),
+g AS (SELECT CAST(date_trunc('month', first_attempt_at) AS DATE) AS attempt_month,
+             primary_payment_method AS payment_method, count(*) AS orders,
+             count(*) FILTER (WHERE total_payment_attempts > 1) AS retried, sum(failed_attempt_count) AS failed,
+             count(*) FILTER (WHERE primary_payment_status = 'success') AS paid,
+             sum(minutes) AS minutes, count(minutes) AS timed
+      FROM att GROUP BY 1, 2)
+SELECT attempt_month, payment_method, CAST(orders AS BIGINT) AS orders, CAST(retried AS BIGINT) AS retried_orders,
+       CAST(failed AS BIGINT) AS failed_attempts, CAST(paid AS BIGINT) AS paid_orders,
+       {_rdiv('retried * 100', 'orders', 1, 'DECIMAL(5,1)')} AS retry_rate_pct,
+       {_rdiv('paid * 100', 'orders', 1, 'DECIMAL(5,1)')} AS paid_rate_pct,
+       {_rdiv('minutes', 'timed', 1, 'DECIMAL(18,1)')} AS avg_minutes_to_success
+FROM g
+"""
+
+REVIEW_SENTIMENT_BY_CATEGORY = f"""{BASE},
+cats AS (SELECT product_id, min(category) AS category FROM clean_products GROUP BY product_id),
+g AS (SELECT coalesce(c.category, 'Unknown') AS category, CAST(date_trunc('month', r.submitted_at) AS DATE)
+             AS review_month, count(*) AS n, sum(r.rating) AS rating_sum, count(r.rating) AS rated,
+             count(*) FILTER (WHERE r.sentiment = 'positive') AS pos,
+             count(*) FILTER (WHERE r.sentiment = 'neutral') AS neu,
+             count(*) FILTER (WHERE r.sentiment = 'negative') AS neg,
+             count(*) FILTER (WHERE r.is_verified) AS ver
+      FROM clean_reviews r LEFT JOIN cats c ON r.product_id = c.product_id GROUP BY 1, 2)
+SELECT category, review_month, CAST(n AS BIGINT) AS reviews,
+       {_rdiv('rating_sum', 'rated', 2, 'DECIMAL(5,2)')} AS avg_rating,
+       {_rdiv('pos * 100', 'n', 1, 'DECIMAL(5,1)')} AS positive_pct,
+       {_rdiv('neu * 100', 'n', 1, 'DECIMAL(5,1)')} AS neutral_pct,
+       {_rdiv('neg * 100', 'n', 1, 'DECIMAL(5,1)')} AS negative_pct,
+       {_rdiv('ver * 100', 'n', 1, 'DECIMAL(5,1)')} AS verified_pct
+FROM g
+"""
+
 LOAD_SEED_TABLES = """
 SELECT c.country_code, c.country_name, c.region, c.currency_code, t.tax_rate_pct, t.tax_name
 FROM country_codes c LEFT JOIN tax_rates t ON c.country_code = t.country_code
@@ -740,6 +777,8 @@ def reference_sql() -> dict[str, str]:
         "channel_conversion": CHANNEL_CONVERSION,
         "utm_campaign_conversion": UTM_CAMPAIGN_CONVERSION,
         "revenue_by_region_month": REVENUE_BY_REGION_MONTH,
+        "payment_retry_outcomes": PAYMENT_RETRY_OUTCOMES,
+        "review_sentiment_by_category": REVIEW_SENTIMENT_BY_CATEGORY,
         "check_unique": CHECK_UNIQUE,
         "check_not_null": CHECK_NOT_NULL,
         "check_accepted_values": CHECK_ACCEPTED_VALUES,

@@ -35,6 +35,8 @@ JOBS = {
     "channel_conversion": jobs.channel_conversion,
     "utm_campaign_conversion": jobs.utm_campaign_conversion,
     "revenue_by_region_month": jobs.revenue_by_region_month,
+    "payment_retry_outcomes": jobs.payment_retry_outcomes,
+    "review_sentiment_by_category": jobs.review_sentiment_by_category,
     "check_unique": jobs.check_unique,
     "check_not_null": jobs.check_not_null,
     "check_accepted_values": jobs.check_accepted_values,
