@@ -20,7 +20,7 @@ from retail_engine.plans import build, history, incremental, ingest
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
 from retail_engine.session import job, scratch_dir
 from retail_engine.sources import feed, seeds
-from retail_engine.sources.raw import read_raw, read_table, table_path
+from retail_engine.sources.raw import read_raw, read_table
 
 # Clock used by the freshness report when no check time is given.
 DEFAULT_CHECK_TIME = dt.datetime(2025, 5, 1, 0, 0, 0)

@@ -1,4 +1,7 @@
-"""Hand-computed cases for the cleaners."""
+"""Hand-computed cases for the cleaners.
+
+All names, emails and addresses below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Feed landing, watermark state, and stream restarts without loss or repeats."""
+"""Feed landing, watermark state, and stream restarts without loss or repeats.
+
+All feed pages and events below are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from retail_engine.operators import events as event_ops
 from retail_engine.plans import ingest

@@ -1,4 +1,7 @@
-"""Incremental loads, schema alignment, customer history and their day-by-day replays."""
+"""Incremental loads, schema alignment, customer history and their day-by-day replays.
+
+All customers and orders below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,11 +1,13 @@
-"""Hand-computed cases for the order, customer, product and report marts."""
+"""Hand-computed cases for the order, customer, product and report marts.
+
+All orders, payments and customers below are made up for the tests.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from retail_engine.operators import cleaning, customers, orders, products, reports
 from tests.rows import raw

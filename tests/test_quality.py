@@ -1,4 +1,7 @@
-"""Each check passes on clean rows and fires on planted faults; lookups and raw reads fail loudly."""
+"""Each check passes on clean rows and fires on planted faults; lookups and raw reads fail loudly.
+
+All rows below are made up for the tests, some deliberately faulty.
+"""
 
 from __future__ import annotations
 
