@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_engine.operators.ranking import running_sequence
+from retail_engine.operators.ranking import HOT_KEY_ROWS, running_sequence
 
 
 
@@ -196,7 +196,7 @@ def payment_rollups(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def sequence_customer_orders(orders: DataFrame) -> DataFrame:
+def sequence_customer_orders(orders: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Number each customer's non-voided order rows and carry gaps and running totals.
 
     Rows are ordered by order date (NULL last), order id, load stamp and status;
@@ -221,6 +221,7 @@ def sequence_customer_orders(orders: DataFrame) -> DataFrame:
             "running_lifetime_value": F.col("net_revenue").cast("decimal(28,2)"),
             "running_completed_order_count": F.col("is_completed_order").cast("bigint"),
         },
+        hot_key_rows=hot_key_rows,
     )
     return seq.withColumns({
         "is_first_order": F.col("customer_order_number") == 1,
@@ -236,10 +237,10 @@ ORDER_SEQUENCE_COLUMNS = [
 ]
 
 
-def order_sequence_rows(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def order_sequence_rows(orders: DataFrame, payments: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Full sequenced rows of the order payment summary (non-voided orders only)."""
     summary = order_payment_summary(orders, payments, keep=("is_voided", "is_returned", "coupon_code", "_loaded_at"))
-    return sequence_customer_orders(summary)
+    return sequence_customer_orders(summary, hot_key_rows)
 
 
 def order_sequence(orders: DataFrame, payments: DataFrame) -> DataFrame:

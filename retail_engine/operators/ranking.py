@@ -2,8 +2,9 @@
 
 A plain ``Window.orderBy(...)`` without a partition runs in a single task, and a
 ``Window.partitionBy(key)`` puts a hot key (one shared account can hold a third of
-all orders) into one task.  Both building blocks here range-partition on the full
-sort order instead, so any key is split across as many tasks as its rows need:
+all orders) into one task.  The global rank always, and the per-key sequence when
+a key is hot, range-partition on the full sort order instead, so any key is split
+across as many tasks as its rows need:
 
 1. ``repartitionByRange`` on the sort order, sort within partitions, and tag each row
    with its partition and position.  The tagged rows are checkpointed to the shared
@@ -75,6 +76,17 @@ def ntile_bucket(rank: Column, n: Column, buckets: int) -> Column:
     return F.when(rank <= big, in_big).otherwise(in_small).cast("int")
 
 
+# Largest number of rows one key may have before its sequence is split across tasks:
+# a single task sorts and scans this many rows in seconds.
+HOT_KEY_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the most frequent key (NULL counts as a key); combined map-side."""
+    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
 def running_sequence(
     df: DataFrame,
     key: str,
@@ -84,18 +96,30 @@ def running_sequence(
     previous: dict[str, str] | None = None,
     running_sums: dict[str, Column] | None = None,
     partitions: int | None = None,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Per-key row position, previous-row values and running sums, in ``order``.
 
-    Equivalent to ``row_number``, ``lag`` and ``sum ... rows between unbounded
-    preceding and current row`` over ``Window.partitionBy(key).orderBy(*order)``, but a
-    key's rows are split across range partitions and stitched back with offsets.
+    The result equals ``row_number``, ``lag`` and ``sum ... rows between unbounded
+    preceding and current row`` over ``Window.partitionBy(key).orderBy(*order)``.
+    When some key holds more than ``hot_key_rows`` rows (checked with one map-side
+    combined count), that window would put the whole key into one task, so the rows
+    are instead split across range partitions and stitched back with offsets.
+    ``hot_key_rows=None`` always splits.
 
     ``previous`` maps output names to the column whose previous value they carry;
     ``running_sums`` maps output names to the (non-NULL) expression to accumulate.
     """
     previous = previous or {}
     running_sums = running_sums or {}
+    if hot_key_rows is not None and largest_group(df, key) <= hot_key_rows:
+        w = Window.partitionBy(key).orderBy(*order)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({
+            position: F.row_number().over(w).cast("int"),
+            **{name: F.lag(src).over(w) for name, src in previous.items()},
+            **{name: F.sum(expr).over(upto) for name, expr in running_sums.items()},
+        })
     full_order = [F.col(key).asc_nulls_first(), *order]
     staged = df.withColumns({f"_x_{name}": expr for name, expr in running_sums.items()}) if running_sums else df
     pinned = _pinned_ranges(staged, full_order, partitions)
