@@ -48,6 +48,11 @@ def empty_history(spark: SparkSession) -> DataFrame:
 def snapshot_customers(history: DataFrame, customers: DataFrame, run_at: dt.datetime | str) -> DataFrame:
     """One snapshot run: open versions for new ids and for ids whose tracked values changed
     (NULL equal to NULL), closing the replaced versions at ``run_at``."""
+    return _snapshot(history, customers, run_at)[0]
+
+
+def _snapshot(history: DataFrame, customers: DataFrame, run_at: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
+    """(history after the run, versions the run opens)."""
     r = F.lit(run_at).cast("timestamp")
     current = latest_per_key(customers, "customer_id", _latest_order())
     open_rows = history.where(F.col("valid_to").isNull())
@@ -65,7 +70,8 @@ def snapshot_customers(history: DataFrame, customers: DataFrame, run_at: dt.date
           for c in HISTORY_COLUMNS]
     )
     closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    return closed.unionByName(still).unionByName(new_versions.select(*HISTORY_COLUMNS))
+    opened = new_versions.select(*HISTORY_COLUMNS)
+    return closed.unionByName(still).unionByName(opened), opened
 
 
 def snapshot_customer_status(
@@ -73,14 +79,14 @@ def snapshot_customer_status(
 ) -> DataFrame:
     """Run the snapshot against the stored history and store the result as a new version.
 
-    Nothing is written when the run changes nothing, so reruns on unchanged input
-    leave the stored history as it is.
+    A run changes the history exactly when it opens a version (closing one always
+    comes with opening its successor), so nothing is written otherwise and reruns on
+    unchanged input leave the stored history as it is.
     """
     stored = read_latest(spark, table_root)
     history = empty_history(spark) if stored is None else stored.select(*HISTORY_COLUMNS)
-    result = snapshot_customers(history, customers, run_at)
-    changed = stored is None or not result.exceptAll(history).isEmpty()
-    if changed:
+    result, opened = _snapshot(history, customers, run_at)
+    if stored is None or not opened.isEmpty():
         write_version(result, table_root)
     return read_latest(spark, table_root).select(*HISTORY_COLUMNS)
 

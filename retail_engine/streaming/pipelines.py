@@ -75,10 +75,14 @@ class DedupedEvents:
     def bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int")
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
+        """Stored rows with their bucket partition column."""
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.path).select(*self.schema.fieldNames())
+            return self.spark.createDataFrame([], self.schema).withColumn(_BUCKET, F.lit(0))
+        return self.spark.read.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self._stored().select(*self.schema.fieldNames())
 
     def read_clean(self) -> DataFrame:
         return type_marketing_events(self.read())
@@ -90,10 +94,12 @@ class DedupedEvents:
         so the write never reads the files it replaces.
         """
         incoming = batch.select(*self.schema.fieldNames()).withColumn(_BUCKET, self.bucket())
-        current = self.read().withColumn(_BUCKET, self.bucket())
-        touched = incoming.select(_BUCKET).distinct()
+        # At most ``buckets`` values: filtering the partition column on them prunes
+        # every untouched bucket folder from the scan.
+        touched = [r[0] for r in incoming.select(_BUCKET).distinct().collect()]
         ids = incoming.select("event_id").distinct()
-        in_touched = current.join(F.broadcast(touched), _BUCKET, "left_semi")
+        stored = self._stored()
+        in_touched = stored.where(F.col(_BUCKET).isin(touched)).select(*self.schema.fieldNames(), _BUCKET)
         before = in_touched.join(ids, "event_id", "left_semi").drop(_BUCKET).checkpoint(eager=True)
         merged = latest_per_key(in_touched.unionByName(incoming), "event_id", event_delivery_order())
         merged = merged.checkpoint(eager=True)
