@@ -184,7 +184,8 @@ def publish_marts(marts: dict[str, DataFrame], out_root: str) -> dict[str, str]:
     paths = {}
     for name, df in marts.items():
         path = f"{out_root.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        # Static overwrite: every partition of the old table goes, not only those rewritten.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if name == "fact_orders":
             writer = writer.partitionBy("order_month")
         writer.parquet(path)

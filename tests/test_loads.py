@@ -144,3 +144,14 @@ def test_replay_incremental_fact_loads_matches_daily_runs(spark):
     want = sorted(tuple(r) for r in stored.select(*incremental.FACT_LOAD_COLUMNS).collect())
     got = sorted(tuple(r) for r in incremental.replay_incremental_fact_loads(o, p).collect())
     assert got == want
+
+
+def test_publish_replaces_every_partition(spark):
+    from retail_engine.plans.build import publish_marts
+
+    out = tempfile.mkdtemp(prefix="marts-")
+    old = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 2, 1))], "order_id bigint, order_month date")
+    publish_marts({"fact_orders": old}, out)
+    new = spark.createDataFrame([(3, dt.date(2024, 2, 1))], "order_id bigint, order_month date")
+    publish_marts({"fact_orders": new}, out)
+    assert [r.order_id for r in spark.read.parquet(f"{out}/fact_orders").collect()] == [3]
