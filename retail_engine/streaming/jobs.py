@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_engine.operators.reports import campaign_funnel
 from retail_engine.schemas import schema_of
 from retail_engine.session import job, scratch_dir
-from retail_engine.streaming.pipelines import GroupedAggregate, stream_deduped_events, stream_event_pages as _pages
+from retail_engine.streaming.pipelines import DeltaAggregate, stream_deduped_events, stream_event_pages as _pages
 
 CLEAN_STREAM_COLUMNS = [
     "event_id", "event_type", "customer_id", "occurred_at", "event_month", "campaign_id", "revenue",
@@ -41,23 +40,40 @@ def stream_clean_marketing_events(spark: SparkSession, root: str) -> DataFrame:
     return table.read_clean().select(*CLEAN_STREAM_COLUMNS)
 
 
-def _funnel_counts(events: DataFrame) -> DataFrame:
-    return campaign_funnel(events, with_rates=False)
+FUNNEL_COLUMNS = [
+    "campaign_id", "event_month", "total_events", "unique_customers", "page_views", "add_to_carts",
+    "checkouts_started", "purchases", "api_revenue",
+]
 
 
-def _hourly_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy("hour", "event_category").agg(
-        F.count(F.lit(1)).cast("bigint").alias("events"),
-        F.count(F.when(F.col("customer_type") == "known", 1)).cast("bigint").alias("known_customer_events"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-    )
+def _is(kind: str):
+    return F.when(F.col("event_type") == kind, 1).otherwise(0)
+
+
+def _funnel_measures():
+    return {
+        "total_events": F.lit(1),
+        "page_views": _is("page_view"),
+        "add_to_carts": _is("add_to_cart"),
+        "checkouts_started": _is("checkout_started"),
+        "purchases": _is("purchase"),
+        "api_revenue": F.col("revenue"),
+    }
+
+
+def _hourly_measures():
+    return {
+        "events": F.lit(1),
+        "known_customer_events": F.when(F.col("customer_type") == "known", 1).otherwise(0),
+        "revenue": F.col("revenue"),
+    }
 
 
 def _with_hour(events: DataFrame) -> DataFrame:
     return events.where(F.col("occurred_at").isNotNull()).withColumn("hour", F.date_trunc("hour", "occurred_at"))
 
 
-def _stream_aggregate(spark: SparkSession, root: str, name: str, agg: GroupedAggregate) -> DataFrame:
+def _stream_aggregate(spark: SparkSession, root: str, name: str, agg: DeltaAggregate) -> DataFrame:
     work = scratch_dir(spark, name)
     for _ in range(2):
         stream_deduped_events(
@@ -70,15 +86,21 @@ def _stream_aggregate(spark: SparkSession, root: str, name: str, agg: GroupedAgg
 @job
 def stream_campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'stream-funnel-table')}/campaign_funnel"
-    agg = GroupedAggregate(
-        spark, path, ["campaign_id", "event_month"], _funnel_counts,
+    counts = {c: "bigint" for c in FUNNEL_COLUMNS[2:-1]}
+    agg = DeltaAggregate(
+        spark, path, ["campaign_id", "event_month"], _funnel_measures(),
         prepare=lambda df: df.where(F.col("campaign_id").isNotNull()),
+        types={**counts, "api_revenue": "decimal(28,2)"},
+        distinct=("unique_customers", "customer_id", "event_month"),
     )
-    return _stream_aggregate(spark, root, "stream-funnel", agg)
+    return _stream_aggregate(spark, root, "stream-funnel", agg).select(*FUNNEL_COLUMNS)
 
 
 @job
 def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'stream-hourly-table')}/hourly_event_counts"
-    agg = GroupedAggregate(spark, path, ["hour", "event_category"], _hourly_counts, prepare=_with_hour)
+    agg = DeltaAggregate(
+        spark, path, ["hour", "event_category"], _hourly_measures(), prepare=_with_hour,
+        types={"events": "bigint", "known_customer_events": "bigint", "revenue": "decimal(28,2)"},
+    )
     return _stream_aggregate(spark, root, "stream-hourly", agg)

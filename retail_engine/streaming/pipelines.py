@@ -5,9 +5,10 @@
   table is partitioned by a hash bucket of the event id, so a micro-batch rewrites
   only the buckets its events fall in, and the latest delivery wins even when it
   arrives much later.  Replaying a micro-batch after a failure gives the same table.
-* Aggregates over the deduplicated events are recomputed for the groups a
-  micro-batch touched (old and new versions of its events), then stored as a new
-  version of a small aggregate table.
+* Aggregates over the deduplicated events are maintained from exact deltas: the
+  merge reports the replaced and the winning version of every event it touched,
+  counts and sums change by (winners - replaced), and a distinct count is kept
+  through a per-member multiplicity table.  No micro-batch rescans the event table.
 """
 
 from __future__ import annotations
@@ -142,39 +143,112 @@ def stream_deduped_events(
     return table
 
 
-class GroupedAggregate:
-    """A small aggregate table over the deduplicated events, refreshed per touched group."""
+class DeltaAggregate:
+    """A small aggregate table over the deduplicated events, maintained from deltas.
+
+    ``measures`` maps output columns to per-row contributions (counts as 0/1, sums);
+    ``distinct`` optionally names an output column counting distinct non-NULL values
+    of a member column per group, kept exact through a multiplicity table stored
+    beside the aggregate and partitioned by ``member_partition``.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         keys: list[str],
-        aggregate: Callable[[DataFrame], DataFrame],
+        measures: dict[str, F.Column],
         prepare: Callable[[DataFrame], DataFrame],
+        types: dict[str, str],
+        distinct: tuple[str, str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = keys
-        self.aggregate = aggregate
+        self.measures = measures
         self.prepare = prepare
+        self.types = types
+        self.distinct = distinct
+        self.members_path = f"{path}_members"
 
     def read(self) -> DataFrame | None:
-        return read_latest(self.spark, self.path)
-
-    def refresh(self, table: DedupedEvents, before: DataFrame, after: DataFrame) -> None:
-        groups = (
-            self.prepare(type_marketing_events(before))
-            .select(*self.keys)
-            .unionByName(self.prepare(type_marketing_events(after)).select(*self.keys))
-            .distinct()
+        stored = read_latest(self.spark, self.path)
+        if stored is None:
+            return None
+        cols = list(self.keys) + ([self.distinct[0]] if self.distinct else []) + list(self.measures)
+        return stored.select(*cols)
+
+    def _signed(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        old = self.prepare(type_marketing_events(before)).withColumn("_sign", F.lit(-1))
+        new = self.prepare(type_marketing_events(after)).withColumn("_sign", F.lit(1))
+        return old.unionByName(new)
+
+    def _member_delta(self, signed: DataFrame) -> DataFrame | None:
+        """Change of the distinct count per group, with the multiplicity table updated."""
+        if not self.distinct:
+            return None
+        out_col, member, part = self.distinct
+        deltas = (
+            signed.where(F.col(member).isNotNull())
+            .groupBy(*self.keys, member)
+            .agg(F.sum("_sign").alias("_dn"))
+            .where(F.col("_dn") != 0)
+            .checkpoint(eager=True)
         )
-        rows = self.prepare(table.read_clean())
-        fresh = self.aggregate(rows.join(groups, [rows[k].eqNullSafe(groups[k]) for k in self.keys], "left_semi"))
+        months = [r[0] for r in deltas.select(part).distinct().collect()]
+        if path_exists(self.spark, self.members_path):
+            stored = self.spark.read.parquet(self.members_path)
+            in_parts = stored.where(F.col(part).isin([m for m in months if m is not None]) | (
+                F.col(part).isNull() if None in months else F.lit(False)))
+        else:
+            in_parts = self.spark.createDataFrame([], deltas.schema).withColumnRenamed("_dn", "_n")
+        ks = self.keys + [member]
+        joined = in_parts.alias("s").join(
+            deltas.alias("d"), [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in ks], "full_outer"
+        )
+        old_n = F.coalesce(F.col("s._n"), F.lit(0))
+        new_n = old_n + F.coalesce(F.col("d._dn"), F.lit(0))
+        updated = joined.select(
+            *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in ks],
+            new_n.cast("bigint").alias("_n"),
+            (F.when((old_n == 0) & (new_n > 0), 1).when((old_n > 0) & (new_n == 0), -1).otherwise(0)).alias("_du"),
+        ).checkpoint(eager=True)
+        # Rows whose count drops to zero stay as zero, so a touched partition never empties.
+        (
+            updated.drop("_du").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part)
+            .parquet(self.members_path)
+        )
+        return updated.groupBy(*self.keys).agg(F.sum("_du").cast("bigint").alias(out_col))
+
+    def refresh(self, table: "DedupedEvents", before: DataFrame, after: DataFrame) -> None:
+        signed = self._signed(before, after)
+        delta = signed.groupBy(*self.keys).agg(
+            *[F.sum(expr * F.col("_sign")).alias(name) for name, expr in self.measures.items()]
+        )
+        member_delta = self._member_delta(signed)
+        if member_delta is not None:
+            delta = delta.join(member_delta, [delta[k].eqNullSafe(member_delta[k]) for k in self.keys], "full_outer").select(
+                *[F.coalesce(delta[k], member_delta[k]).alias(k) for k in self.keys],
+                *[F.col(n) for n in self.measures],
+                F.col(self.distinct[0]),
+            )
+        value_cols = list(self.measures) + ([self.distinct[0]] if self.distinct else [])
         stored = self.read()
         if stored is None:
-            result = fresh
+            merged = delta.select(*self.keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in value_cols])
         else:
-            keep = stored.join(groups, [stored[k].eqNullSafe(groups[k]) for k in self.keys], "left_anti")
-            result = keep.unionByName(fresh.select(*stored.columns))
-        write_version(result.checkpoint(eager=True), self.path)
+            joined = stored.alias("s").join(
+                delta.alias("d"), [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in self.keys], "full_outer"
+            )
+            merged = joined.select(
+                *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in self.keys],
+                *[(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
+                  for c in value_cols],
+            )
+        first = next(iter(self.measures))
+        typed = merged.where(F.col(first) != 0).select(
+            *self.keys, *[F.col(c).cast(self.types[c]).alias(c) for c in value_cols]
+        )
+        write_version(typed.checkpoint(eager=True), self.path)

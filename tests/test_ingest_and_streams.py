@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_engine.operators import events as event_ops
 from retail_engine.plans import ingest
@@ -151,3 +152,63 @@ def test_json_pages_read_with_declared_schema(spark):
     rows = feed.explode_event_pages(pages).collect()
     assert [(r.run_id, r.event_id, r.customer_id, r._source_cursor) for r in rows] == [("run-a", "e1", 5, "0")]
     assert rows[0].landed_at is not None
+
+
+def _ev(eid, kind, campaign, customer, occurred, fetched, batch, cents=None):
+    return {"event_id": eid, "event_type": kind, "campaign_id": campaign, "customer_id": customer,
+            "occurred_at": occurred, "_fetched_at": fetched, "_batch_id": batch, "revenue_cents": cents,
+            "anonymous_id": "a"}
+
+
+def test_stream_aggregates_follow_redeliveries_across_batches(spark):
+    from retail_engine.operators import cleaning, reports
+    from retail_engine.streaming import jobs as sj
+    from retail_engine.streaming.pipelines import DeltaAggregate
+
+    d1, d2, d3 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
+    batches = [
+        [_ev("e1", "page_view", "c1", 1, "2024-01-05T10:00:00Z", d1, "b1"),
+         _ev("e2", "purchase", "c1", 2, "2024-01-05T11:00:00Z", d1, "b1", 500),
+         _ev("e3", "add_to_cart", "c2", 1, "2024-02-05T10:00:00Z", d1, "b1"),
+         _ev("e4", "page_view", None, 3, "2024-01-05T10:30:00Z", d1, "b1"),
+         _ev("e5", "search", "c1", None, "2024-01-06T10:00:00Z", d1, "b1")],
+        [_ev("e1", "page_view", "c2", 1, "2024-02-05T12:00:00Z", d2, "b2"),
+         _ev("e2", "purchase", "c1", 4, "2024-01-05T11:00:00Z", d2, "b2", 700),
+         _ev("e6", "checkout_started", "c1", 2, "2024-01-07T10:00:00Z", d2, "b2")],
+        [_ev("e1", "page_view", "c1", 1, "2024-01-05T10:00:00Z", d3, "b3"),
+         _ev("e3", "add_to_cart", "c2", 1, "2024-02-05T10:00:00Z", d3, "b3"),
+         _ev("e6", "checkout_started", "c1", 2, "2024-01-07T10:00:00Z", d1, "b0")],
+    ]
+    work = tempfile.mkdtemp(prefix="stream-agg-")
+    funnel = DeltaAggregate(
+        spark, f"{work}/funnel", ["campaign_id", "event_month"], sj._funnel_measures(),
+        prepare=lambda df: df.where(F.col("campaign_id").isNotNull()),
+        types={**{c: "bigint" for c in sj.FUNNEL_COLUMNS[2:-1]}, "api_revenue": "decimal(28,2)"},
+        distinct=("unique_customers", "customer_id", "event_month"),
+    )
+    hourly = DeltaAggregate(
+        spark, f"{work}/hourly", ["hour", "event_category"], sj._hourly_measures(), prepare=sj._with_hour,
+        types={"events": "bigint", "known_customer_events": "bigint", "revenue": "decimal(28,2)"},
+    )
+
+    def both(table, before, after):
+        funnel.refresh(table, before, after)
+        hourly.refresh(table, before, after)
+
+    landed = []
+    for i, rows in enumerate(batches):
+        landed += rows
+        raw(spark, "marketing_events", rows, stamp_col=None).write.parquet(f"{work}/raw/p{i}")
+        stream_deduped_events(spark, f"{work}/raw/*", f"{work}/events", f"{work}/ckpt", on_merge=both, buckets=4)
+        clean = cleaning.clean_marketing_events(raw(spark, "marketing_events", landed, stamp_col=None))
+        want_f = sorted(map(tuple, reports.campaign_funnel(clean, with_rates=False).select(*sj.FUNNEL_COLUMNS)
+                            .collect()), key=repr)
+        got_f = sorted(map(tuple, funnel.read().select(*sj.FUNNEL_COLUMNS).collect()), key=repr)
+        assert got_f == want_f, i
+        want_h = sorted(map(tuple, sj._with_hour(clean).groupBy("hour", "event_category").agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(F.col("customer_type") == "known", 1)).alias("known_customer_events"),
+            F.sum("revenue").alias("revenue")).collect()), key=repr)
+        got_h = sorted(map(tuple, hourly.read().select("hour", "event_category", "events", "known_customer_events",
+                                                       "revenue").collect()), key=repr)
+        assert got_h == want_h, i
