@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_engine.functions.frames import left_join_keyed
+
 
 def fact_orders(
     history: DataFrame,
@@ -32,8 +34,7 @@ def fact_orders(
     day_name = F.date_format("order_date", "E")
     resolution = F.col("days_to_resolution")
     joined = (
-        history.join(pay, "order_id", "left")
-        .join(dims, "customer_id", "left")
+        left_join_keyed(history.join(pay, "order_id", "left"), dims, "customer_id")
         .withColumns({
             "net_amount_collected": F.col("total_amount_collected") - F.col("total_amount_refunded"),
             "is_fully_paid": F.coalesce(F.col("total_amount_collected") >= F.col("order_total"), F.lit(False)),

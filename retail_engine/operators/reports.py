@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_engine.functions.frames import left_join_keyed
 from retail_engine.functions.money import pct, round_div, unscaled
 
 
@@ -326,7 +327,7 @@ def revenue_by_region_month(sequence: DataFrame, customers: DataFrame, countries
     country = current_customers(customers).select("customer_id", "country_code")
     regions = bounded_broadcast(countries.select("country_code", "region"))
     rows = (
-        done.join(country, "customer_id", "left")
+        left_join_keyed(done, country, "customer_id")
         .join(regions, "country_code", "left")
         .withColumn("region", F.coalesce("region", F.lit("unknown")))
     )

@@ -82,3 +82,13 @@ def test_split_and_plain_order_sequences_agree_on_landed_tables(spark, request,
     split = orders.order_sequence_rows(m.orders, m.payments, hot_key_rows=None).select(*cols)
     plain = orders.order_sequence_rows(m.orders, m.payments, hot_key_rows=10**12).select(*cols)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_keyed_left_join_equals_plain_left_join(spark):
+    from retail_engine.functions.frames import left_join_keyed
+
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d"), (9, "e")], "k bigint, v string")
+    right = spark.createDataFrame([(1, 10), (2, 20), (2, 21)], "k bigint, w int")
+    got = sorted(map(tuple, left_join_keyed(left, right, "k").select("k", "v", "w").collect()), key=repr)
+    want = sorted(map(tuple, left.join(right, "k", "left").select("k", "v", "w").collect()), key=repr)
+    assert got == want
