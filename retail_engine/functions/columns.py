@@ -29,10 +29,12 @@ def _c(col: Column | str) -> Column:
 
 
 def lower_trim(col: Column | str) -> Column:
+    """Lower-cased text with spaces trimmed at both ends."""
     return F.lower(F.trim(_c(col)))
 
 
 def upper_trim(col: Column | str) -> Column:
+    """Upper-cased text with spaces trimmed at both ends."""
     return F.upper(F.trim(_c(col)))
 
 

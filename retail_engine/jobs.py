@@ -48,41 +48,49 @@ def _clean_tables(m: ShopModel) -> dict[str, DataFrame]:
 
 @job
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers typed and normalised, one row per landed row."""
     return _model(spark, root).customers
 
 
 @job
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with dates in four layouts parsed, statuses normalised, amounts and void flags; repeats kept."""
     return _model(spark, root).orders
 
 
 @job
 def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines, latest landing per line id, with amounts and the line total."""
     return _model(spark, root).order_items
 
 
 @job
 def clean_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment attempts with normalised method, status and currency, amount and outcome flags."""
     return _model(spark, root).payments
 
 
 @job
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product catalogue with normalised names and categories, prices, margin and active flag."""
     return _model(spark, root).products
 
 
 @job
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with trimmed text, sentiment from the rating, parsed date and verified flag."""
     return _model(spark, root).reviews
 
 
 @job
 def clean_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Web sessions with parsed times, duration, normalised channel and device, and conversion flag."""
     return _model(spark, root).sessions
 
 
 @job
 def clean_marketing_events(spark: SparkSession, root: str) -> DataFrame:
+    """Marketing events, latest delivery per event id, typed with month, customer type and category."""
     return _model(spark, root).marketing_events
 
 
@@ -101,12 +109,14 @@ def convert_cents(spark: SparkSession, root: str, precision: int = 2) -> DataFra
 
 @job
 def order_item_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with an MD5 surrogate key built from order id and product id."""
     raw = read_raw(spark, root, "shop_order_items").select("id", "order_id", "product_id")
     return add_surrogate_key(raw, ["order_id", "product_id"], "item_key")
 
 
 @job
 def read_raw_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The raw orders exactly as stored, read with the declared schema (fails on a schema mismatch)."""
     return read_raw(spark, root, "shop_orders")
 
 
@@ -121,57 +131,68 @@ def load_seed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row with item totals, payment outcome, net revenue, fulfilment and completion."""
     return _model(spark, root).enriched
 
 
 @job
 def payment_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row with its primary payment attempt and a summary of all attempts."""
     return _model(spark, root).rollups
 
 
 @job
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Non-voided orders numbered per customer, with gaps, running value and customer profile."""
     return _model(spark, root).history
 
 
 @job
 def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer row: lifetime value, quartile segment, preferred payment method and review habits."""
     return _model(spark, root).lifetime
 
 
 @job
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension: lifetime figures plus tenure, value tier, churn status and reviewer flag."""
     return _model(spark, root).dim_customers
 
 
 @job
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension: sales, profit, price and performance tiers, review score and quality alert."""
     return _model(spark, root).dim_products
 
 
 @job
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The wide order fact: calendar, customer, payment and delivery-speed attributes and a load stamp."""
     return _model(spark, root).fact
 
 
 @job
 def order_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per order row: payment attempts, collected and refunded amounts, net revenue, completion."""
     m = _model(spark, root)
     return orders.order_payment_summary(m.orders, m.payments)
 
 
 @job
 def primary_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Per order id: the primary payment attempt, attempt and failure counts, minutes to success."""
     return orders.primary_payment(_model(spark, root).payments)
 
 
 @job
 def order_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Non-voided order rows numbered per customer with previous date, gap and running totals."""
     return _model(spark, root).sequence.select(*orders.ORDER_SEQUENCE_COLUMNS)
 
 
 @job
 def customer_value_tiers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per customer row: lifetime value, exact quartile, segment, tier and churn status."""
     m = _model(spark, root)
     return customers.customer_value_tiers(m.sequence, m.customers, as_of)
 
@@ -179,17 +200,20 @@ def customer_value_tiers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 @job
 def product_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: orders, units, revenue, gross profit and tiers over every order line."""
     m = _model(spark, root)
     return products.product_sales_summary(m.products, m.order_items)
 
 
 @job
 def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten products with the highest line revenue, with units sold."""
     return products.top_products(product_sales_summary(spark, root), k)
 
 
 @job
 def ltv_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact lifetime-value quartile of every customer id that has orders."""
     return customers.ltv_quartiles(_model(spark, root).sequence)
 
 
@@ -197,58 +221,69 @@ def ltv_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs of completed fact orders with payment mix, month-to-date totals and a 7-row average."""
     return _model(spark, root).daily_revenue
 
 
 @job
 def daily_revenue_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: completed orders, customers, revenue, average order value, month-to-date, 7-row average."""
     return reports.daily_revenue_kpis(_model(spark, root).sequence)
 
 
 @job
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention of customers grouped by the month of their first completed order."""
     return reports.cohort_retention(_model(spark, root).sequence)
 
 
 @job
 def ltv_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Customer value, churn and revenue share per segment, tier and country."""
     return _model(spark, root).ltv_distribution
 
 
 @job
 def channel_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Session conversion and revenue per channel, with campaign funnel counts matched by name."""
     return _model(spark, root).channel_funnel
 
 
 @job
 def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel step counts, revenue and step rates per campaign and event month."""
     return _model(spark, root).campaign_funnel
 
 
 @job
 def channel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per session channel: sessions, conversions, rate, revenue of completed orders, mobile share."""
     m = _model(spark, root)
     return reports.channel_conversion(m.sessions, m.sequence)
 
 
 @job
 def utm_campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Session conversion per UTM source, medium and campaign."""
     return reports.utm_campaign_conversion(_model(spark, root).sessions)
 
 
 @job
 def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+    """Completed net revenue, orders and customers per world region and order month."""
     m = _model(spark, root)
     return reports.revenue_by_region_month(m.sequence, m.customers, read_table(spark, root, "country_codes"))
 
 
 @job
 def payment_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-attempt month and primary method: retries, failures, paid share, minutes to success."""
     return reports.payment_retry_outcomes(_model(spark, root).attempts)
 
 
 @job
 def review_sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per product category and review month: reviews, average rating and sentiment shares."""
     m = _model(spark, root)
     return reports.review_sentiment_by_category(m.reviews, m.products)
 
@@ -257,69 +292,82 @@ def review_sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the declared unique columns of the cleaned tables."""
     return quality.check_unique(_clean_tables(_model(spark, root)))
 
 
 @job
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the declared required columns of the cleaned tables."""
     return quality.check_not_null(_clean_tables(_model(spark, root)))
 
 
 @job
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the accepted lists of coded columns, with their counts."""
     return quality.check_accepted_values(_clean_tables(_model(spark, root)))
 
 
 @job
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Child key values with no parent row, with the number of child rows."""
     return quality.check_relationship(_clean_tables(_model(spark, root)))
 
 
 @job
 def check_customer_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose latest order date comes before their earliest."""
     m = _model(spark, root)
     return quality.check_customer_lifespan(m.sequence, m.customers)
 
 
 @job
 def check_delivered_paid(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders whose primary payment is not a success or that have none."""
     m = _model(spark, root)
     return quality.check_delivered_paid(m.sequence, orders.primary_payment(m.payments))
 
 
 @job
 def check_one_first_order(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with more than one first order."""
     return quality.check_one_first_order(_model(spark, root).sequence)
 
 
 @job
 def check_order_total(spark: SparkSession, root: str) -> DataFrame:
+    """Non-voided orders with a negative total."""
     return quality.check_order_total(_model(spark, root).sequence)
 
 
 @job
 def check_overpayment(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that collected more than their total plus one unit, with the overage."""
     m = _model(spark, root)
     return quality.check_overpayment(m.sequence, m.attempts)
 
 
 @job
 def check_net_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders with negative net revenue."""
     return quality.check_net_revenue(_model(spark, root).sequence)
 
 
 @job
 def check_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews whose rating is missing or outside 1 to 5."""
     return quality.check_ratings(_model(spark, root).reviews)
 
 
 @job
 def check_source_freshness(spark: SparkSession, root: str, now=DEFAULT_CHECK_TIME) -> DataFrame:
+    """Age of each raw table's newest load stamp against its warn and error thresholds."""
     return quality.check_source_freshness({n: read_raw(spark, root, n) for n in RAW_SHOP_TABLES}, now)
 
 
 @job
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared and hand-written data test with its failure count and status."""
     from retail_engine.operators.quality_report import quality_report
 
     return quality_report(spark, root)
@@ -329,21 +377,25 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct visitors and known customers per day (exact when small)."""
     return events.approx_daily_unique_visitors(_model(spark, root).marketing_events)
 
 
 @job
 def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers and sessions reached per campaign."""
     return events.approx_campaign_reach(_model(spark, root).marketing_events)
 
 
 @job
 def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order totals per month."""
     return events.approx_order_total_quantiles(_model(spark, root).sequence)
 
 
 @job
 def approx_ltv_quartile_cutoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate lifetime-value boundaries between the four value quartiles."""
     return customers.ltv_quartile_cutoffs(_model(spark, root).sequence)
 
 
@@ -355,6 +407,7 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def explode_event_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Landed feed pages as one row per event, tagged with the page cursor."""
     return feed.explode_event_pages(_pages(spark, root))
 
 
@@ -373,11 +426,13 @@ def _latest_run(pages: DataFrame) -> tuple[str, dt.datetime]:
 @job
 def flatten_events(spark: SparkSession, root: str, batch_id: str = "batch-flatten",
                    fetched_at=DEFAULT_RUN_START) -> DataFrame:
+    """Feed events with five properties lifted into columns, stamped with a batch id and fetch time."""
     return feed.flatten_events(explode_event_pages(spark, root), batch_id, fetched_at)
 
 
 @job
 def parse_event_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Event properties as a semi-structured value, with device and country extracted."""
     return feed.parse_event_properties(read_raw(spark, root, "marketing_events"))
 
 
@@ -398,6 +453,7 @@ def append_events(spark: SparkSession, root: str) -> DataFrame:
 @job
 def events_since_watermark(spark: SparkSession, root: str, source: str = "marketing_events",
                            until=DEFAULT_RUN_START) -> DataFrame:
+    """Raw events inside the source's watermark window, up to the run start."""
     return ingest.events_since_watermark(
         read_raw(spark, root, "marketing_events"), read_table(spark, root, "api_watermarks"), source, until
     )
@@ -414,11 +470,13 @@ def advance_watermark(spark: SparkSession, root: str, source: str = "marketing_e
 
 @job
 def page_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed page: events and event ids repeated within the page."""
     return events.page_duplicates(_pages(spark, root))
 
 
 @job
 def dedupe_event_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids delivered more than once, with delivery counts and the batch that wins."""
     return events.dedupe_event_batches(read_raw(spark, root, "marketing_events"))
 
 
@@ -443,6 +501,7 @@ def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild and publish of cleaned views, marts and reports; one row count per relation."""
     return build.build_marts(spark, root, scratch_dir(spark, "marts"))
 
 
@@ -459,6 +518,7 @@ def load_fact_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def replay_incremental_fact_loads(spark: SparkSession, root: str) -> DataFrame:
+    """What the stored fact holds after one incremental load per load day of raw orders."""
     m = _model(spark, root)
     return incremental.replay_incremental_fact_loads(m.orders, m.payments)
 
@@ -480,4 +540,5 @@ def snapshot_customer_status(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def replay_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """The customer history after one status snapshot per load day of raw customers."""
     return history.replay_customer_history(_model(spark, root).customers)

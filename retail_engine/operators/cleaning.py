@@ -48,6 +48,7 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
+    """Typed, normalised customers: names, email, country, title-cased city, signup date, active flag."""
     return raw.select(
         F.col("id").alias("customer_id"),
         "first_name",
@@ -66,6 +67,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
+    """Typed orders: four-layout dates, ISO times, normalised status, amounts, void and return flags."""
     status = lower_trim("status")
     return raw.select(
         F.col("id").alias("order_id"),
@@ -108,6 +110,7 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
+    """Typed payment attempts: normalised method, status, currency, amount, time, outcome flags."""
     status = lower_trim("status")
     return raw.select(
         F.col("id").alias("payment_id"),
@@ -125,6 +128,7 @@ def clean_payments(raw: DataFrame) -> DataFrame:
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
+    """Typed catalogue: trimmed names, title-cased categories, prices, gross margin, active flag."""
     margin_cents = (F.col("price_cents") - F.col("cost_cents")) * F.lit(100)
     return raw.select(
         F.col("id").alias("product_id"),
@@ -142,6 +146,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
+    """Typed reviews: trimmed text, sentiment from the rating, date, verified flag."""
     rating = F.col("rating")
     return raw.select(
         F.col("id").alias("review_id"),
@@ -158,6 +163,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 
 
 def clean_sessions(raw: DataFrame) -> DataFrame:
+    """Typed sessions: times, duration in seconds, normalised channel and device, conversion flag."""
     start = parse_iso_timestamp("session_start")
     end = parse_iso_timestamp("session_end")
     return raw.select(
@@ -196,6 +202,7 @@ EVENT_DELIVERY_KEYS = (
 
 
 def event_delivery_order() -> list[Column]:
+    """Sort order that puts an event's winning delivery first."""
     return [F.col(c).desc_nulls_last() for c in EVENT_DELIVERY_KEYS]
 
 

@@ -114,6 +114,7 @@ def preferred_payment(history: DataFrame) -> DataFrame:
 
 
 def review_habits(reviews: DataFrame) -> DataFrame:
+    """Per customer id: number of reviews and exact average rating given."""
     agg = reviews.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.sum("rating").alias("_rating_sum"),

@@ -171,6 +171,7 @@ PRIMARY_PAYMENT_COLUMNS = [
 
 
 def primary_payment(payments: DataFrame) -> DataFrame:
+    """Per order id: primary attempt, attempt and failure counts, first attempt, minutes to success."""
     return payment_attempts(payments).select(*PRIMARY_PAYMENT_COLUMNS)
 
 
@@ -245,6 +246,7 @@ def order_sequence_rows(orders: DataFrame, payments: DataFrame, hot_key_rows: in
 
 
 def order_sequence(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The order sequence projected to its published columns."""
     return order_sequence_rows(orders, payments).select(*ORDER_SEQUENCE_COLUMNS)
 
 

@@ -49,6 +49,7 @@ def line_sales(items: DataFrame) -> DataFrame:
 
 
 def product_sales_summary(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Per product: distinct orders, units, revenue, gross profit, performance and price tier."""
     sales = line_sales(items)
     joined = products.join(sales, "product_id", "left")
     revenue = F.coalesce("total_revenue", _zero()).cast("decimal(28,2)")
@@ -77,6 +78,7 @@ def top_products(summary: DataFrame, k: int = 10) -> DataFrame:
 
 
 def review_scores(reviews: DataFrame) -> DataFrame:
+    """Per product id: review counts by star and the rating sum for averages."""
     rating = F.col("rating")
     agg = reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("review_count"),

@@ -181,6 +181,7 @@ def check_delivered_paid(sequence: DataFrame, primary: DataFrame) -> DataFrame:
 
 
 def check_one_first_order(sequence: DataFrame) -> DataFrame:
+    """Customers (NULL included) with more than one first order."""
     return (
         sequence.where(F.col("is_first_order"))
         .groupBy("customer_id")
@@ -190,6 +191,7 @@ def check_one_first_order(sequence: DataFrame) -> DataFrame:
 
 
 def check_order_total(sequence: DataFrame) -> DataFrame:
+    """Sequenced orders with a negative total; NULL totals pass."""
     return sequence.where(F.col("order_total") < 0).select("order_id", "customer_id", "order_total")
 
 
@@ -210,12 +212,14 @@ def check_overpayment(sequence: DataFrame, attempts: DataFrame, tolerance: float
 
 
 def check_net_revenue(sequence: DataFrame) -> DataFrame:
+    """Completed sequenced orders with negative net revenue."""
     return sequence.where(F.col("is_completed_order") & (F.col("net_revenue") < 0)).select(
         "order_id", "customer_id", "net_revenue"
     )
 
 
 def check_ratings(reviews: DataFrame) -> DataFrame:
+    """Reviews with a missing rating or one outside 1 to 5."""
     r = F.col("rating")
     return reviews.where(r.isNull() | (r < 1) | (r > 5)).select("review_id", "product_id", "customer_id", "rating")
 

@@ -87,6 +87,7 @@ def _single(spark: SparkSession, name: str, table: str, column: str | None, fail
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All data tests over the tables under ``root``, one row per test."""
     m = ShopModel(spark, root)
     # Every table below is read by many checks: keep them for the duration of the report.
     m.keep("customers", "orders", "order_items", "products", "payments", "sessions", "reviews", "marketing_events",

@@ -248,6 +248,7 @@ def channel_conversion(sessions: DataFrame, sequence: DataFrame) -> DataFrame:
 
 
 def utm_campaign_conversion(sessions: DataFrame) -> DataFrame:
+    """Sessions, conversions, rate and mean duration per UTM source, medium and campaign."""
     agg = sessions.groupBy("utm_source", "utm_medium", "utm_campaign").agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
         _cnt(F.col("did_convert")).alias("converted"),

@@ -42,6 +42,7 @@ def _version_rows(df: DataFrame, run_at) -> DataFrame:
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
+    """An empty customer history with the declared columns."""
     return spark.createDataFrame([], HISTORY_DDL)
 
 

@@ -25,6 +25,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest committed version, or None."""
     versions = _versions(spark, root)
     return f"{root}/{_PREFIX}{versions[-1]:06d}" if versions else None
 

@@ -13,10 +13,12 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a named table under a root folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def check_schema(name: str, stored: StructType, declared: StructType) -> None:
+    """Raise when a declared column is missing from the stored schema or has another type."""
     stored_types = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:

@@ -67,6 +67,7 @@ def publish_seed_tables(countries: DataFrame, taxes: DataFrame, out_root: str) -
 
 
 def read_seeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The country and tax lookups under ``root``, with declared types."""
     return read_table(spark, root, "country_codes"), read_table(spark, root, "tax_rates")
 
 

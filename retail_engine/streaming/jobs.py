@@ -22,6 +22,7 @@ CLEAN_STREAM_COLUMNS = [
 
 @job
 def stream_event_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream feed pages into the raw event table, resuming from the checkpoint after a stop."""
     work = scratch_dir(spark, "stream-pages")
     out, ckpt = f"{work}/marketing_events", f"{work}/checkpoint"
     for _ in range(2):
@@ -31,6 +32,7 @@ def stream_event_pages(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def stream_clean_marketing_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw events into the deduplicated event table (latest delivery wins)."""
     work = scratch_dir(spark, "stream-clean")
     table = None
     for _ in range(2):
@@ -85,6 +87,7 @@ def _stream_aggregate(spark: SparkSession, root: str, name: str, agg: DeltaAggre
 
 @job
 def stream_campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw events into campaign funnel counts per campaign and month."""
     path = f"{scratch_dir(spark, 'stream-funnel-table')}/campaign_funnel"
     counts = {c: "bigint" for c in FUNNEL_COLUMNS[2:-1]}
     agg = DeltaAggregate(
@@ -98,6 +101,7 @@ def stream_campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw events into event counts per hour of occurrence and category."""
     path = f"{scratch_dir(spark, 'stream-hourly-table')}/hourly_event_counts"
     agg = DeltaAggregate(
         spark, path, ["hour", "event_category"], _hourly_measures(), prepare=_with_hour,
