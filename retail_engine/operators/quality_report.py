@@ -91,8 +91,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     m = ShopModel(spark, root)
     # Every table below is read by many checks: keep them for the duration of the report.
     m.keep("customers", "orders", "order_items", "products", "payments", "sessions", "reviews", "marketing_events",
-           "sequence", "dim_customers", "dim_products", "fact", "daily_revenue", "cohort_retention",
-           "channel_funnel", "ltv_distribution")
+           "sequence", "dim_customers", "fact")
     try:
         return _report(spark, root, m).checkpoint(eager=True)
     finally:

@@ -147,3 +147,12 @@ def test_seed_publish_writes_typed_tables(spark):
     with pytest.raises(seeds.SeedError):
         seeds.publish_seed_tables(countries.unionByName(countries), taxes, failed_root)
     assert os.listdir(failed_root) == []
+
+
+def test_lookup_csv_read_with_declared_types(spark):
+    folder = tempfile.mkdtemp(prefix="seed-csv-")
+    with open(f"{folder}/tax_rates.csv", "w") as fh:
+        fh.write("country_code,tax_rate_pct,tax_name,applies_to_digital_goods\nIN,18.00,GST,true\nSG,9.00,GST,false\n")
+    df = seeds.read_seed_csv(spark, f"{folder}/tax_rates.csv", "tax_rates")
+    assert df.schema == schema_of("tax_rates")
+    assert {r.country_code: r.tax_rate_pct for r in df.collect()} == {"IN": Decimal("18.00"), "SG": Decimal("9.00")}
