@@ -214,7 +214,8 @@ seq AS (
                _loaded_at ASC NULLS FIRST, order_status ASC NULLS FIRST)
 ),
 primary_pay AS (
-  SELECT order_id, payment_id, payment_method, payment_status FROM (
+  SELECT order_id, payment_id, payment_method, payment_status, payment_amount, processed_at, is_successful,
+         is_refunded FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
              CASE payment_status WHEN 'success' THEN 1 WHEN 'refunded' THEN 2 WHEN 'pending' THEN 3
                                  WHEN 'failed' THEN 4 ELSE 5 END,
@@ -226,7 +227,9 @@ pay_stats AS (
          count(*) FILTER (WHERE payment_status = 'failed') AS failed_attempt_count,
          min(processed_at) AS first_attempt_at,
          max(processed_at) FILTER (WHERE payment_status = 'success') AS last_success_at,
-         coalesce(sum(payment_amount) FILTER (WHERE payment_status = 'success'), 0) AS total_amount_collected
+         coalesce(sum(payment_amount) FILTER (WHERE payment_status = 'success'), 0) AS total_amount_collected,
+         coalesce(sum(payment_amount) FILTER (WHERE payment_status = 'refunded'), 0) AS total_amount_refunded,
+         max(processed_at) AS last_attempt_at
   FROM clean_payments WHERE order_id IS NOT NULL GROUP BY order_id
 )
 """
@@ -730,6 +733,76 @@ SELECT category, review_month, CAST(n AS BIGINT) AS reviews,
 FROM g
 """
 
+ENRICH_ORDERS = f"""{BASE},
+items AS (SELECT order_id, count(*) AS n, sum(quantity) AS units, sum(line_total) AS sub, sum(item_discount) AS disc
+          FROM clean_order_items GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.order_date, o.created_at, o.updated_at, o.order_status, o.coupon_code, o.subtotal,
+       o.discount_amount, o.tax_amount, o.order_total, o.is_voided, o.is_returned,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS item_count, CAST(coalesce(i.units, 0) AS BIGINT) AS total_units,
+       CAST(coalesce(i.sub, 0) AS DECIMAL(28,2)) AS items_subtotal,
+       CAST(coalesce(i.disc, 0) AS DECIMAL(28,2)) AS items_discount_total,
+       o.payment_attempt_count, o.has_successfull_payment, o.has_refund, o.successfull_payment_method,
+       o.total_collected, o.total_refunded, o.net_revenue,
+       CASE WHEN o.order_status = 'delivered' THEN 'fulfilled' WHEN o.order_status = 'shipped' THEN 'in_transit'
+            WHEN o.order_status IN ('returned', 'cancelled', 'pending') THEN o.order_status ELSE 'unknown' END
+         AS fulfilment_status,
+       CAST(date_diff('day', o.order_date, coalesce(CAST(o.updated_at AS DATE), o.order_date)) AS INTEGER)
+         AS days_to_resolution,
+       o.is_completed_order, o._loaded_at
+FROM ops o LEFT JOIN items i ON o.order_id = i.order_id
+"""
+
+PAYMENT_ROLLUPS = f"""{BASE}
+SELECT o.order_id, o.order_total, o.order_date, p.payment_id AS primary_payment_id,
+       p.payment_method AS primary_payment_method, p.payment_status AS primary_payment_status,
+       p.payment_amount AS primary_payment_amount, p.processed_at AS primary_processed_at,
+       p.is_successful AS payment_is_successful, p.is_refunded AS payment_is_refunded,
+       CAST(s.total_payment_attempts AS BIGINT) AS total_payment_attempts,
+       CAST(s.total_amount_collected AS DECIMAL(28,2)) AS total_amount_collected,
+       CAST(s.total_amount_refunded AS DECIMAL(28,2)) AS total_amount_refunded,
+       CAST(s.failed_attempt_count AS BIGINT) AS failed_attempt_count, s.first_attempt_at, s.last_attempt_at,
+       CAST((epoch(date_trunc('minute', s.last_success_at)) - epoch(date_trunc('minute', s.first_attempt_at))) / 60
+            AS BIGINT) AS minutes_to_payment_success,
+       CAST(s.total_amount_collected - s.total_amount_refunded AS DECIMAL(29,2)) AS net_amount_collected,
+       coalesce(s.total_payment_attempts IS NOT NULL AND s.total_amount_collected >= o.order_total, false)
+         AS is_fully_paid,
+       coalesce(s.total_payment_attempts > 1, false) AS had_payment_retry, o._loaded_at
+FROM clean_orders o LEFT JOIN pay_stats s ON o.order_id = s.order_id LEFT JOIN primary_pay p ON o.order_id = p.order_id
+"""
+
+DIM_PRODUCTS = f"""{BASE},
+sales AS (SELECT product_id, count(DISTINCT order_id) AS t, sum(quantity) AS u, sum(line_total) AS r,
+                 sum(unit_price) AS ps, count(unit_price) AS pc, sum(item_discount) AS d, count(*) AS l,
+                 count(*) FILTER (WHERE item_discount > 0) AS dl
+          FROM clean_order_items GROUP BY product_id),
+rv AS (SELECT product_id, count(*) AS n, count(*) FILTER (WHERE rating = 5) AS five,
+              count(*) FILTER (WHERE rating = 1) AS one, sum(rating) AS rs, count(rating) AS rc
+       FROM clean_reviews GROUP BY product_id),
+j AS (SELECT p.*, s.*, rv.*, CAST(coalesce(s.r, 0) AS DECIMAL(28,2)) AS revenue,
+             {_rdiv('rv.rs', 'rv.rc', 2, 'DECIMAL(5,2)')} AS avg_r
+      FROM clean_products p LEFT JOIN sales s ON p.product_id = s.product_id
+      LEFT JOIN rv ON p.product_id = rv.product_id)
+SELECT j.product_id, product_name, category, subcategory, sku, cost_price, retail_price, gross_margin_pct, is_active,
+       created_at, CAST(coalesce(t, 0) AS BIGINT) AS times_ordered, CAST(coalesce(u, 0) AS BIGINT) AS total_units_sold,
+       revenue AS total_revenue,
+       CAST(coalesce({_rdiv(_cents('ps'), 'pc * 100', 6, 'DECIMAL(24,6)')}, 0) AS DECIMAL(24,6)) AS avg_selling_price,
+       CAST(coalesce(d, 0) AS DECIMAL(28,2)) AS total_discounts_given,
+       CAST(coalesce({_rdiv('dl * 100', 'l', 2, 'DECIMAL(5,2)')}, 0) AS DECIMAL(5,2)) AS pct_orders_discounted,
+       CAST(revenue - cost_price * coalesce(u, 0) AS DECIMAL(28,2)) AS total_gross_profit,
+       t IS NOT NULL AS has_been_ordered,
+       CASE WHEN retail_price >= 100 THEN 'premium' WHEN retail_price >= 50 THEN 'mid_range'
+            WHEN retail_price >= 20 THEN 'value' ELSE 'budget' END AS price_tier,
+       CASE WHEN revenue >= 1000 THEN 'hero' WHEN revenue >= 500 THEN 'strong' WHEN revenue >= 100 THEN 'average'
+            WHEN revenue > 0 THEN 'weak' ELSE 'no_sales' END AS performance_tier,
+       CAST(coalesce(n, 0) AS BIGINT) AS review_count, CAST(coalesce(five, 0) AS BIGINT) AS five_star_count,
+       CAST(coalesce(one, 0) AS BIGINT) AS one_star_count,
+       CAST(coalesce({_rdiv('(coalesce(five, 0) - coalesce(one, 0)) * 100', 'n', 2, 'DECIMAL(7,2)')}, 0)
+            AS DECIMAL(7,2)) AS review_score,
+       avg_r AS avg_rating, coalesce(avg_r >= 4.5, false) AS is_top_rated,
+       revenue >= 500 AND coalesce(avg_r, 0) < 3 AS has_quality_alert
+FROM j
+"""
+
 LOAD_SEED_TABLES = """
 SELECT c.country_code, c.country_name, c.region, c.currency_code, t.tax_rate_pct, t.tax_name
 FROM country_codes c LEFT JOIN tax_rates t ON c.country_code = t.country_code
@@ -765,6 +838,9 @@ def reference_sql() -> dict[str, str]:
         "read_raw_table": READ_RAW_TABLE,
         "load_seed_tables": LOAD_SEED_TABLES,
         "order_payment_summary": ORDER_PAYMENT_SUMMARY,
+        "enrich_orders": ENRICH_ORDERS,
+        "payment_rollups": PAYMENT_ROLLUPS,
+        "dim_products": DIM_PRODUCTS,
         "primary_payment": PRIMARY_PAYMENT,
         "order_sequence": ORDER_SEQUENCE,
         "customer_value_tiers": CUSTOMER_VALUE_TIERS,
