@@ -198,6 +198,10 @@ def payment_rollups(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+# Landings of one order that tie on date, id, stamp and status are ordered by these.
+SEQUENCE_TIES = ("order_total", "subtotal", "discount_amount", "tax_amount", "coupon_code")
+
+
 def sequence_customer_orders(orders: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Number each customer's non-voided order rows and carry gaps and running totals.
 
@@ -212,7 +216,7 @@ def sequence_customer_orders(orders: DataFrame, hot_key_rows: int | None = HOT_K
         F.col("order_id").asc(),
         F.col("_loaded_at").asc_nulls_first(),
         F.col("order_status").asc_nulls_first(),
-    ]
+    ] + [F.col(c).asc_nulls_first() for c in SEQUENCE_TIES if c in orders.columns]
     seq = running_sequence(
         kept,
         "customer_id",

@@ -211,7 +211,9 @@ seq AS (
               OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_completed_order_count
   FROM ops WHERE NOT is_voided
   WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST, order_id ASC,
-               _loaded_at ASC NULLS FIRST, order_status ASC NULLS FIRST)
+               _loaded_at ASC NULLS FIRST, order_status ASC NULLS FIRST, order_total ASC NULLS FIRST,
+               subtotal ASC NULLS FIRST, discount_amount ASC NULLS FIRST, tax_amount ASC NULLS FIRST,
+               coupon_code ASC NULLS FIRST)
 ),
 primary_pay AS (
   SELECT order_id, payment_id, payment_method, payment_status, payment_amount, processed_at, is_successful,
@@ -733,9 +735,12 @@ SELECT category, review_month, CAST(n AS BIGINT) AS reviews,
 FROM g
 """
 
-ENRICH_ORDERS = f"""{BASE},
+_ITEMS = """
 items AS (SELECT order_id, count(*) AS n, sum(quantity) AS units, sum(line_total) AS sub, sum(item_discount) AS disc
           FROM clean_order_items GROUP BY order_id)
+"""
+
+_ENRICHED_SELECT = f"""
 SELECT o.order_id, o.customer_id, o.order_date, o.created_at, o.updated_at, o.order_status, o.coupon_code, o.subtotal,
        o.discount_amount, o.tax_amount, o.order_total, o.is_voided, o.is_returned,
        CAST(coalesce(i.n, 0) AS BIGINT) AS item_count, CAST(coalesce(i.units, 0) AS BIGINT) AS total_units,
@@ -752,6 +757,8 @@ SELECT o.order_id, o.customer_id, o.order_date, o.created_at, o.updated_at, o.or
 FROM ops o LEFT JOIN items i ON o.order_id = i.order_id
 """
 
+ENRICH_ORDERS = f"{BASE}, {_ITEMS} {_ENRICHED_SELECT}"
+
 PAYMENT_ROLLUPS = f"""{BASE}
 SELECT o.order_id, o.order_total, o.order_date, p.payment_id AS primary_payment_id,
        p.payment_method AS primary_payment_method, p.payment_status AS primary_payment_status,
@@ -803,6 +810,43 @@ SELECT j.product_id, product_name, category, subcategory, sku, cost_price, retai
 FROM j
 """
 
+_CURRENT_CUSTOMERS = """
+cur_c AS (SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY _loaded_at DESC NULLS LAST,
+                   account_status DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST,
+                   full_name DESC NULLS LAST, phone DESC NULLS LAST, signup_date DESC NULLS LAST) AS rn
+            FROM clean_customers) WHERE rn = 1)
+"""
+
+CUSTOMER_ORDER_HISTORY = f"""{BASE}, {_ITEMS}, {_CURRENT_CUSTOMERS.strip()},
+enr AS ({_ENRICHED_SELECT}),
+hseq AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS customer_order_number,
+         lag(order_date) OVER w AS previous_order_date,
+         CAST(sum(net_revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2))
+           AS running_lifetime_value,
+         CAST(sum(CASE WHEN is_completed_order THEN 1 ELSE 0 END)
+              OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_completed_order_count
+  FROM enr WHERE NOT is_voided
+  WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST, order_id ASC,
+               _loaded_at ASC NULLS FIRST, order_status ASC NULLS FIRST, order_total ASC NULLS FIRST,
+               subtotal ASC NULLS FIRST, discount_amount ASC NULLS FIRST, tax_amount ASC NULLS FIRST,
+               coupon_code ASC NULLS FIRST)
+)
+SELECT h.order_id, h.customer_id, h.order_date, h.order_status, h.coupon_code, h.subtotal, h.discount_amount,
+       h.tax_amount, h.order_total, h.is_voided, h.is_returned, h.item_count, h.total_units, h.items_subtotal,
+       h.items_discount_total, h.payment_attempt_count, h.has_successfull_payment, h.has_refund,
+       h.successfull_payment_method, h.total_collected, h.total_refunded, h.net_revenue, h.fulfilment_status,
+       h.days_to_resolution, h.is_completed_order, h.customer_order_number, h.customer_order_number = 1 AS is_first_order,
+       h.previous_order_date, CAST(date_diff('day', h.previous_order_date, h.order_date) AS INTEGER)
+         AS days_since_previous_order,
+       h.running_lifetime_value, h.running_completed_order_count,
+       c.full_name AS customer_name, c.email AS customer_email, c.country_code, c.signup_date AS customer_signup_date,
+       c.account_status AS customer_account_status,
+       CAST(date_diff('day', c.signup_date, h.order_date) AS INTEGER) AS days_since_signup, h._loaded_at
+FROM hseq h LEFT JOIN cur_c c ON h.customer_id = c.customer_id
+"""
+
 LOAD_SEED_TABLES = """
 SELECT c.country_code, c.country_name, c.region, c.currency_code, t.tax_rate_pct, t.tax_name
 FROM country_codes c LEFT JOIN tax_rates t ON c.country_code = t.country_code
@@ -840,6 +884,7 @@ def reference_sql() -> dict[str, str]:
         "order_payment_summary": ORDER_PAYMENT_SUMMARY,
         "enrich_orders": ENRICH_ORDERS,
         "payment_rollups": PAYMENT_ROLLUPS,
+        "customer_order_history": CUSTOMER_ORDER_HISTORY,
         "dim_products": DIM_PRODUCTS,
         "primary_payment": PRIMARY_PAYMENT,
         "order_sequence": ORDER_SEQUENCE,
