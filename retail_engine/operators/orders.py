@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_engine.functions.frames import left_join_keyed
 from retail_engine.operators.ranking import HOT_KEY_ROWS, running_sequence
 
 
@@ -279,7 +278,9 @@ def customer_order_history(enriched: DataFrame, customers: DataFrame) -> DataFra
         F.col("signup_date").alias("customer_signup_date"),
         F.col("account_status").alias("customer_account_status"),
     )
-    joined = left_join_keyed(seq, profile, "customer_id")
+    # A NULL or hot customer id makes one large partition here; adaptive skew-join
+    # splitting divides it across tasks (the left side of a left join can be split).
+    joined = seq.join(profile, "customer_id", "left")
     return joined.select(
         "order_id", "customer_id", "order_date", "order_status", "coupon_code",
         "subtotal", "discount_amount", "tax_amount", "order_total", "is_voided", "is_returned",

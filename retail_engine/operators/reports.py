@@ -219,12 +219,8 @@ def sessions_to_orders(sessions: DataFrame, orders: DataFrame, order_cols: list[
     task, so only sessions with an order id take part in the join and the rest are
     unioned back with NULL order columns.
     """
-    with_order = sessions.where(F.col("order_id").isNotNull())
-    without = sessions.where(F.col("order_id").isNull())
     right = orders.select("order_id", *[F.col(c).alias(f"o_{c}") for c in order_cols])
-    joined = with_order.join(right, "order_id", "left")
-    filler = [F.lit(None).cast(right.schema[f"o_{c}"].dataType).alias(f"o_{c}") for c in order_cols]
-    return joined.unionByName(without.select("*", *filler))
+    return left_join_keyed(sessions, right, "order_id")
 
 
 def channel_conversion(sessions: DataFrame, sequence: DataFrame) -> DataFrame:
@@ -328,7 +324,7 @@ def revenue_by_region_month(sequence: DataFrame, customers: DataFrame, countries
     country = current_customers(customers).select("customer_id", "country_code")
     regions = bounded_broadcast(countries.select("country_code", "region"))
     rows = (
-        left_join_keyed(done, country, "customer_id")
+        done.join(country, "customer_id", "left")
         .join(regions, "country_code", "left")
         .withColumn("region", F.coalesce("region", F.lit("unknown")))
     )
