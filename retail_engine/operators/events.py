@@ -53,27 +53,12 @@ def dedupe_event_batches(raw_events: DataFrame) -> DataFrame:
 EXACT_BELOW = 1000
 
 
-def _exact_small_counts(keyed: DataFrame, key: str, value: str, small_keys: DataFrame, name: str) -> DataFrame:
-    """Exact distinct counts of ``value`` for the keys in ``small_keys`` only.
-
-    Each of those groups has fewer than ``EXACT_BELOW`` distinct values by estimate,
-    so the distinct pairs shuffled here are bounded per group.
-    """
-    return (
-        keyed.where(F.col(value).isNotNull())
-        .join(small_keys, key, "left_semi")
-        .select(key, value)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).cast("bigint").alias(name))
-    )
-
-
 def approx_daily_unique_visitors(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct visitors (known id, else 'anon:' + anonymous id) per UTC day.
 
     Days are estimated with HyperLogLog++ sketches; days whose estimate is small are
-    recounted exactly, so any count below a hundred is exact.
+    recounted exactly in one aggregation over just those days (each holds fewer than
+    ``EXACT_BELOW`` distinct values by estimate), so any count below a hundred is exact.
     """
     keyed = events.where(F.col("occurred_at").isNotNull()).select(
         F.to_date("occurred_at").alias("event_date"),
@@ -86,17 +71,21 @@ def approx_daily_unique_visitors(events: DataFrame, rsd: float = DISTINCT_RSD) -
         F.approx_count_distinct("_known", rsd).cast("bigint").alias("_known_customers"),
         F.count(F.lit(1)).cast("bigint").alias("events"),
     )
-    small_visitors = approx.where(F.col("_visitors") < EXACT_BELOW).select("event_date")
-    small_known = approx.where(F.col("_known_customers") < EXACT_BELOW).select("event_date")
-    exact_visitors = _exact_small_counts(keyed, "event_date", "_visitor", small_visitors, "_exact_visitors")
-    exact_known = _exact_small_counts(keyed, "event_date", "_known", small_known, "_exact_known")
-    joined = approx.join(exact_visitors, "event_date", "left").join(exact_known, "event_date", "left")
-    small = F.col("_visitors") < EXACT_BELOW
-    small_k = F.col("_known_customers") < EXACT_BELOW
+    small = approx.where((F.col("_visitors") < EXACT_BELOW) | (F.col("_known_customers") < EXACT_BELOW))
+    exact = (
+        keyed.join(small.select("event_date"), "event_date", "left_semi")
+        .groupBy("event_date")
+        .agg(
+            F.count_distinct("_visitor").cast("bigint").alias("_exact_visitors"),
+            F.count_distinct("_known").cast("bigint").alias("_exact_known"),
+        )
+    )
+    joined = approx.join(exact, "event_date", "left")
     return joined.select(
         "event_date",
-        F.when(small, F.coalesce("_exact_visitors", F.lit(0))).otherwise(F.col("_visitors")).alias("visitors"),
-        F.when(small_k, F.coalesce("_exact_known", F.lit(0))).otherwise(F.col("_known_customers"))
+        F.when(F.col("_visitors") < EXACT_BELOW, F.col("_exact_visitors")).otherwise(F.col("_visitors"))
+        .alias("visitors"),
+        F.when(F.col("_known_customers") < EXACT_BELOW, F.col("_exact_known")).otherwise(F.col("_known_customers"))
         .alias("known_customers"),
         "events",
     )
