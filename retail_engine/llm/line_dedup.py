@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_engine.llm.graph import cut_lineage
+
 WINDOW_LINES = 3
 
 
@@ -29,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> Da
     Texts that are null or have fewer than three lines stay as they are.  Rows that repeat both doc_id and
     text are one document and come out alike.
     """
-    windows = _windows(docs.select("doc_id", "text", F.xxhash64("text").alias("version")))
+    windows = cut_lineage(_windows(docs.select("doc_id", "text", F.xxhash64("text").alias("version"))))
     place = F.struct("doc_id", "pos", "version")
     repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     later = windows.join(repeated, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
