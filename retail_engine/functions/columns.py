@@ -5,6 +5,8 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,12 @@ def title_case(col: Column | str) -> Column:
     return F.when(_c(col).isNotNull(), F.array_join(titled, ""))
 
 
+def utc_timestamp(value: dt.datetime | str) -> Column:
+    """A constant UTC timestamp; Spark would read a plain datetime in the driver's own time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp")
+
+
 def parse_iso_timestamp(col: Column | str) -> Column:
     """ISO text with 'T' or a space and an optional 'Z', read as UTC; else NULL."""
     text = _c(col)

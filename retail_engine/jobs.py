@@ -194,7 +194,7 @@ def order_sequence(spark: SparkSession, root: str) -> DataFrame:
 def customer_value_tiers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer row: lifetime value, exact quartile, segment, tier and churn status."""
     m = _model(spark, root)
-    return customers.customer_value_tiers(m.sequence, m.customers, as_of)
+    return customers.customer_value_tiers(m.kept_orders, m.customers, as_of)
 
 
 
@@ -214,7 +214,7 @@ def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 @job
 def ltv_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact lifetime-value quartile of every customer id that has orders."""
-    return customers.ltv_quartiles(_model(spark, root).sequence)
+    return customers.ltv_quartiles(_model(spark, root).kept_orders)
 
 
 # Reports --------------------------------------------------------------------------
@@ -228,13 +228,13 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 @job
 def daily_revenue_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per day: completed orders, customers, revenue, average order value, month-to-date, 7-row average."""
-    return reports.daily_revenue_kpis(_model(spark, root).sequence)
+    return reports.daily_revenue_kpis(_model(spark, root).kept_orders)
 
 
 @job
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly retention of customers grouped by the month of their first completed order."""
-    return reports.cohort_retention(_model(spark, root).sequence)
+    return reports.cohort_retention(_model(spark, root).kept_orders)
 
 
 @job
@@ -259,7 +259,7 @@ def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
 def channel_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per session channel: sessions, conversions, rate, revenue of completed orders, mobile share."""
     m = _model(spark, root)
-    return reports.channel_conversion(m.sessions, m.sequence)
+    return reports.channel_conversion(m.sessions, m.kept_orders)
 
 
 @job
@@ -272,7 +272,7 @@ def utm_campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     """Completed net revenue, orders and customers per world region and order month."""
     m = _model(spark, root)
-    return reports.revenue_by_region_month(m.sequence, m.customers, read_table(spark, root, "country_codes"))
+    return reports.revenue_by_region_month(m.kept_orders, m.customers, read_table(spark, root, "country_codes"))
 
 
 @job
@@ -318,14 +318,14 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
 def check_customer_lifespan(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose latest order date comes before their earliest."""
     m = _model(spark, root)
-    return quality.check_customer_lifespan(m.sequence, m.customers)
+    return quality.check_customer_lifespan(m.kept_orders, m.customers)
 
 
 @job
 def check_delivered_paid(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders whose primary payment is not a success or that have none."""
     m = _model(spark, root)
-    return quality.check_delivered_paid(m.sequence, orders.primary_payment(m.payments))
+    return quality.check_delivered_paid(m.kept_orders, orders.primary_payment(m.payments))
 
 
 @job
@@ -337,20 +337,20 @@ def check_one_first_order(spark: SparkSession, root: str) -> DataFrame:
 @job
 def check_order_total(spark: SparkSession, root: str) -> DataFrame:
     """Non-voided orders with a negative total."""
-    return quality.check_order_total(_model(spark, root).sequence)
+    return quality.check_order_total(_model(spark, root).kept_orders)
 
 
 @job
 def check_overpayment(spark: SparkSession, root: str) -> DataFrame:
     """Orders that collected more than their total plus one unit, with the overage."""
     m = _model(spark, root)
-    return quality.check_overpayment(m.sequence, m.attempts)
+    return quality.check_overpayment(m.kept_orders, m.attempts)
 
 
 @job
 def check_net_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Completed orders with negative net revenue."""
-    return quality.check_net_revenue(_model(spark, root).sequence)
+    return quality.check_net_revenue(_model(spark, root).kept_orders)
 
 
 @job
@@ -390,13 +390,13 @@ def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
 @job
 def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of completed order totals per month."""
-    return events.approx_order_total_quantiles(_model(spark, root).sequence)
+    return events.approx_order_total_quantiles(_model(spark, root).kept_orders)
 
 
 @job
 def approx_ltv_quartile_cutoffs(spark: SparkSession, root: str) -> DataFrame:
     """Approximate lifetime-value boundaries between the four value quartiles."""
-    return customers.ltv_quartile_cutoffs(_model(spark, root).sequence)
+    return customers.ltv_quartile_cutoffs(_model(spark, root).kept_orders)
 
 
 # Event feed ----------------------------------------------------------------------------
@@ -411,15 +411,15 @@ def explode_event_pages(spark: SparkSession, root: str) -> DataFrame:
     return feed.explode_event_pages(_pages(spark, root))
 
 
-def _first_run(pages: DataFrame) -> tuple[str, dt.datetime]:
+def _first_run(pages: DataFrame) -> tuple[str, str]:
     """The earliest poll run of the landed pages and its first landing time."""
-    row = pages.groupBy("run_id").agg(F.min("landed_at").alias("t")).orderBy("t", "run_id").first()
+    row = pages.groupBy("run_id").agg(F.min("landed_at").cast("string").alias("t")).orderBy("t", "run_id").first()
     return row["run_id"], row["t"]
 
 
-def _latest_run(pages: DataFrame) -> tuple[str, dt.datetime]:
+def _latest_run(pages: DataFrame) -> tuple[str, str]:
     """The latest poll run and the time its last page landed."""
-    row = pages.groupBy("run_id").agg(F.max("landed_at").alias("t")).orderBy(F.desc("t"), F.desc("run_id")).first()
+    row = pages.groupBy("run_id").agg(F.max("landed_at").cast("string").alias("t")).orderBy(F.desc("t"), F.desc("run_id")).first()
     return row["run_id"], row["t"]
 
 
@@ -438,16 +438,16 @@ def parse_event_properties(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def append_events(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the raw event table to a fresh stored table, then append the earliest run's pages."""
+    """The raw event table with the earliest run's pages appended as new files beside it."""
     pages = _pages(spark, root)
     run_id, landed = _first_run(pages)
     stored = f"{scratch_dir(spark, 'raw-events')}/marketing_events"
-    read_raw(spark, root, "marketing_events").write.parquet(stored)
     batch = feed.flatten_events(
         feed.explode_event_pages(pages.where(F.col("run_id") == run_id)), F.col("run_id"), F.col("landed_at")
     )
-    feed.append_events(batch, stored)
-    return spark.read.schema(read_raw(spark, root, "marketing_events").schema).parquet(stored)
+    raw = read_raw(spark, root, "marketing_events")
+    landed = feed.append_events(batch, stored)
+    return raw.unionByName(spark.read.schema(raw.schema).parquet(stored)) if landed else raw
 
 
 @job
@@ -482,12 +482,11 @@ def dedupe_event_batches(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Land the latest poll run into a fresh copy of the raw event table and return the appended rows."""
+    """Land the latest poll run as new files of the raw event table and return the appended rows."""
     pages = _pages(spark, root)
     run_id, landed = _latest_run(pages)
     work = scratch_dir(spark, "ingest")
     events_path = f"{work}/marketing_events"
-    read_raw(spark, root, "marketing_events").write.parquet(events_path)
     state = read_table(spark, root, "api_watermarks")
     batch_id = f"batch-{run_id}"
     appended, new_state = ingest.ingest_event_pages(
@@ -524,15 +523,15 @@ def replay_incremental_fact_loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _end_of_last_load_day(df: DataFrame) -> dt.datetime:
-    last = df.agg(F.max("_loaded_at")).first()[0]
-    return dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())
+    last = df.agg(F.to_date(F.max("_loaded_at"))).first()[0]
+    return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
 
 
 @job
 def snapshot_customer_status(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot at the end of the last load day, then a rerun a day later (which adds nothing)."""
     m = _model(spark, root)
-    table = f"{scratch_dir(spark, 'history')}/snap_customer_status"
+    table = f"{scratch_dir(spark, 'history')}/customer_status"
     run_at = _end_of_last_load_day(m.customers)
     history.snapshot_customer_status(spark, table, m.customers, run_at)
     return history.snapshot_customer_status(spark, table, m.customers, run_at + dt.timedelta(days=1))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_engine.operators.cleaning import EVENT_DELIVERY_KEYS
-
 # Relative standard deviation for the HyperLogLog++ sketches: about 1%, well inside
 # a 5% error bound; Spark's sketch is exact-by-construction for small cardinalities.
 DISTINCT_RSD = 0.01
@@ -18,8 +16,8 @@ def page_duplicates(pages: DataFrame) -> DataFrame:
     Computed per row with array functions, so no explode or shuffle is needed.
     """
     ids = F.col("data.event_id")
-    events = F.coalesce(F.size("data"), F.lit(0))
-    distinct_ids = F.coalesce(F.size(F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))), F.lit(0))
+    events = F.coalesce(F.array_size("data"), F.lit(0))
+    distinct_ids = F.coalesce(F.array_size(F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))), F.lit(0))
     return pages.select(
         "run_id",
         F.col("meta.page").alias("page"),
@@ -35,7 +33,7 @@ def dedupe_event_batches(raw_events: DataFrame) -> DataFrame:
     and is taken from a max over a struct in the same aggregation.
     """
     # Struct ordering puts NULL first, matching the cleaner's "NULL last" for a maximum.
-    keep = F.struct(*[F.col(c) for c in EVENT_DELIVERY_KEYS])
+    keep = F.struct("_fetched_at", "_batch_id")
     agg = raw_events.groupBy("event_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"),
         F.count_distinct("_batch_id").cast("bigint").alias("batches"),
@@ -49,46 +47,30 @@ def dedupe_event_batches(raw_events: DataFrame) -> DataFrame:
     )
 
 
-# Groups whose sketch estimate is below this are recounted exactly, so small counts are exact.
-EXACT_BELOW = 1000
+# Visitors that a day's sketch holds before it starts to estimate, as a power of two.
+EXACT_BITS = 14
 
 
-def approx_daily_unique_visitors(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct visitors (known id, else 'anon:' + anonymous id) per UTC day.
+def approx_daily_unique_visitors(events: DataFrame, exact_bits: int = EXACT_BITS) -> DataFrame:
+    """Approximate distinct visitors (known id, else 'anon:' + anonymous id) per UTC day, in one pass.
 
-    Days are estimated with HyperLogLog++ sketches; days whose estimate is small are
-    recounted exactly in one aggregation over just those days (each holds fewer than
-    ``EXACT_BELOW`` distinct values by estimate), so any count below a hundred is exact.
+    Theta sketches count up to 2 ** ``exact_bits`` values exactly and estimate beyond, with an
+    error of about 1 percent.
     """
     keyed = events.where(F.col("occurred_at").isNotNull()).select(
         F.to_date("occurred_at").alias("event_date"),
-        F.coalesce(F.col("customer_id").cast("string"), F.concat(F.lit("anon:"), F.col("anonymous_id")))
-        .alias("_visitor"),
         F.col("customer_id").cast("string").alias("_known"),
+        F.concat(F.lit("anon:"), F.col("anonymous_id")).alias("_anonymous"),
     )
-    approx = keyed.groupBy("event_date").agg(
-        F.approx_count_distinct("_visitor", rsd).cast("bigint").alias("_visitors"),
-        F.approx_count_distinct("_known", rsd).cast("bigint").alias("_known_customers"),
+
+    def distinct(values):
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(values, exact_bits)), F.lit(0)).cast("bigint")
+
+    return keyed.groupBy("event_date").agg(
+        distinct(F.coalesce("_known", "_anonymous")).alias("visitors"),
+        distinct(F.col("_known")).alias("known_customers"),
         F.count(F.lit(1)).cast("bigint").alias("events"),
     )
-    small = approx.where((F.col("_visitors") < EXACT_BELOW) | (F.col("_known_customers") < EXACT_BELOW))
-    exact = (
-        keyed.join(small.select("event_date"), "event_date", "left_semi")
-        .groupBy("event_date")
-        .agg(
-            F.count_distinct("_visitor").cast("bigint").alias("_exact_visitors"),
-            F.count_distinct("_known").cast("bigint").alias("_exact_known"),
-        )
-    )
-    joined = approx.join(exact, "event_date", "left")
-    return joined.select(
-        "event_date",
-        F.when(F.col("_visitors") < EXACT_BELOW, F.col("_exact_visitors")).otherwise(F.col("_visitors"))
-        .alias("visitors"),
-        F.when(F.col("_known_customers") < EXACT_BELOW, F.col("_exact_known")).otherwise(F.col("_known_customers"))
-        .alias("known_customers"),
-        "events",
-    )
 
 
 def approx_campaign_reach(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

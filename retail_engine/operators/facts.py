@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_engine.functions.columns import utc_timestamp
+
 
 
 def fact_orders(
@@ -29,7 +31,7 @@ def fact_orders(
         "total_amount_refunded", "failed_attempt_count", "had_payment_retry", "minutes_to_payment_success",
     )
     dims = dim_customers.select("customer_id", "customer_segment", "customer_tier", "churn_status", "is_referred")
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    stamp = F.current_timestamp() if loaded_at is None else utc_timestamp(loaded_at)
     day_name = F.date_format("order_date", "E")
     resolution = F.col("days_to_resolution")
     joined = (

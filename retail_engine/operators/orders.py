@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_engine.operators.ranking import HOT_KEY_ROWS, running_sequence
+from retail_engine.operators.ranking import running_sequence
 
 
 
@@ -201,7 +201,7 @@ def payment_rollups(orders: DataFrame, payments: DataFrame) -> DataFrame:
 SEQUENCE_TIES = ("order_total", "subtotal", "discount_amount", "tax_amount", "coupon_code")
 
 
-def sequence_customer_orders(orders: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def sequence_customer_orders(orders: DataFrame) -> DataFrame:
     """Number each customer's non-voided order rows and carry gaps and running totals.
 
     Rows are ordered by order date (NULL last), order id, load stamp and status;
@@ -210,23 +210,19 @@ def sequence_customer_orders(orders: DataFrame, hot_key_rows: int | None = HOT_K
     ``is_completed_order``.
     """
     kept = orders.where(~F.col("is_voided"))
-    order = [
-        F.col("order_date").asc_nulls_last(),
-        F.col("order_id").asc(),
-        F.col("_loaded_at").asc_nulls_first(),
-        F.col("order_status").asc_nulls_first(),
-    ] + [F.col(c).asc_nulls_first() for c in SEQUENCE_TIES if c in orders.columns]
+    ties = [F.col(c).asc_nulls_first() for c in ("_loaded_at", "order_status", *SEQUENCE_TIES) if c in orders.columns]
     seq = running_sequence(
         kept,
         "customer_id",
-        order,
+        "order_date",
+        "order_id",
+        ties,
         position="customer_order_number",
-        previous={"previous_order_date": "order_date"},
+        previous_day="previous_order_date",
         running_sums={
             "running_lifetime_value": F.col("net_revenue").cast("decimal(28,2)"),
             "running_completed_order_count": F.col("is_completed_order").cast("bigint"),
         },
-        hot_key_rows=hot_key_rows,
     )
     return seq.withColumns({
         "is_first_order": F.col("customer_order_number") == 1,
@@ -242,10 +238,15 @@ ORDER_SEQUENCE_COLUMNS = [
 ]
 
 
-def order_sequence_rows(orders: DataFrame, payments: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def kept_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Non-voided rows of the order payment summary."""
+    keep = ("is_voided", "is_returned", "coupon_code", "_loaded_at")
+    return order_payment_summary(orders, payments, keep=keep).where(~F.col("is_voided"))
+
+
+def order_sequence_rows(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Full sequenced rows of the order payment summary (non-voided orders only)."""
-    summary = order_payment_summary(orders, payments, keep=("is_voided", "is_returned", "coupon_code", "_loaded_at"))
-    return sequence_customer_orders(summary, hot_key_rows)
+    return sequence_customer_orders(kept_orders(orders, payments))
 
 
 def order_sequence(orders: DataFrame, payments: DataFrame) -> DataFrame:

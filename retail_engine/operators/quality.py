@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_engine.functions.columns import utc_timestamp
 from retail_engine.functions.frames import union_all
 
 # Declared checks on the cleaned tables, by table name.
@@ -226,7 +227,7 @@ def check_ratings(reviews: DataFrame) -> DataFrame:
 
 def check_source_freshness(raws: Mapping[str, DataFrame], now: dt.datetime | str) -> DataFrame:
     """Age of each raw table's newest load stamp against its warn and error thresholds."""
-    now_col = F.lit(now).cast("timestamp")
+    now_col = utc_timestamp(now)
     frames = []
     for name, df in raws.items():
         stamp = "_fetched_at" if name == "marketing_events" else "_loaded_at"

@@ -2,16 +2,9 @@
 
 A plain ``Window.orderBy(...)`` without a partition runs in a single task, and a
 ``Window.partitionBy(key)`` puts a hot key (one shared account can hold a third of
-all orders) into one task.  The global rank always, and the per-key sequence when
-a key is hot, range-partition on the full sort order instead, so any key is split
-across as many tasks as its rows need:
-
-1. ``repartitionByRange`` on the sort order, sort within partitions, and tag each row
-   with its partition and position.  The tagged rows are checkpointed to the shared
-   checkpoint folder, so the partitioning is pinned even if executors are lost.
-2. Work inside each partition (a partition-local window), then fix up partition
-   boundaries from a summary whose size is bounded by the partition count, which
-   is what makes the broadcast of that summary safe.
+all orders) into one task.  The global rank range-partitions on the full sort order
+and pins the partitions in the shared checkpoint folder; the running sequence works
+in steps of a key's days.  Both then add what came before from a small summary.
 """
 
 from __future__ import annotations
@@ -76,98 +69,50 @@ def ntile_bucket(rank: Column, n: Column, buckets: int) -> Column:
     return F.when(rank <= big, in_big).otherwise(in_small).cast("int")
 
 
-# Largest number of rows one key may have before its sequence is split across tasks:
-# a single task sorts and scans this many rows in seconds.
-HOT_KEY_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the most frequent key (NULL counts as a key); combined map-side."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
+# Order ids that one step of a running sequence covers; bounds the rows of one key and day in a task.
+IDS_PER_STEP = 1 << 20
 
 
 def running_sequence(
     df: DataFrame,
     key: str,
-    order: Sequence[Column],
+    day: str,
+    number: str,
+    ties: Sequence[Column],
     *,
     position: str,
-    previous: dict[str, str] | None = None,
-    running_sums: dict[str, Column] | None = None,
-    partitions: int | None = None,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
+    previous_day: str,
+    running_sums: dict[str, Column],
+    ids_per_step: int = IDS_PER_STEP,
 ) -> DataFrame:
-    """Per-key row position, previous-row values and running sums, in ``order``.
-
-    The result equals ``row_number``, ``lag`` and ``sum ... rows between unbounded
-    preceding and current row`` over ``Window.partitionBy(key).orderBy(*order)``.
-    When some key holds more than ``hot_key_rows`` rows (checked with one map-side
-    combined count), that window would put the whole key into one task, so the rows
-    are instead split across range partitions and stitched back with offsets.
-    ``hot_key_rows=None`` always splits.
+    """Per-key row position, the previous row's ``day`` and running sums, ordered by day (NULL last), number and ties.
 
-    ``previous`` maps output names to the column whose previous value they carry;
-    ``running_sums`` maps output names to the (non-NULL) expression to accumulate.
+    The result equals ``row_number``, ``lag`` and running ``sum`` over one window per key, but no
+    task ever holds a whole key: rows are numbered within a step (a key's rows of one day and
+    a range of ``ids_per_step`` numbers), and a second window over the steps' totals
+    gives what came before each.
     """
-    previous = previous or {}
-    running_sums = running_sums or {}
-    if hot_key_rows is not None and largest_group(df, key) <= hot_key_rows:
-        w = Window.partitionBy(key).orderBy(*order)
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({
-            position: F.row_number().over(w).cast("int"),
-            **{name: F.lag(src).over(w) for name, src in previous.items()},
-            **{name: F.sum(expr).over(upto) for name, expr in running_sums.items()},
-        })
-    full_order = [F.col(key).asc_nulls_first(), *order]
-    staged = df.withColumns({f"_x_{name}": expr for name, expr in running_sums.items()}) if running_sums else df
-    pinned = _pinned_ranges(staged, full_order, partitions)
-    k = F.col(key)
-
-    local_w = Window.partitionBy(_PART, key).orderBy(_POS)
-    running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = pinned.withColumns({
-        "_local_pos": F.row_number().over(local_w),
-        **{f"_lag_{name}": F.lag(src).over(local_w) for name, src in previous.items()},
-        **{f"_run_{name}": F.sum(f"_x_{name}").over(running_w) for name in running_sums},
+    step = F.floor(F.col(number) / ids_per_step)
+    staged = df.withColumns({"_step": step, **{f"_x_{name}": expr for name, expr in running_sums.items()}})
+    inside = Window.partitionBy(key, day, "_step").orderBy(F.col(number).asc(), *ties)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumns({
+        "_local": F.row_number().over(inside), **{f"_run_{name}": F.sum(f"_x_{name}").over(upto) for name in running_sums},
     })
-
-    # Keys that cross a partition boundary are the first or last key of a partition;
-    # there are at most two per partition, so this summary is bounded by 2 x partitions.
-    ends = pinned.groupBy(_PART).agg(
-        F.min_by(key, _POS).alias("_first_key"), F.max_by(key, _POS).alias("_last_key")
+    totals = staged.groupBy(key, day, "_step").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_x_{name}").alias(f"_sum_{name}") for name in running_sums]
     )
-    boundary = (
-        pinned.join(F.broadcast(ends), _PART)
-        .where(k.eqNullSafe(F.col("_first_key")) | k.eqNullSafe(F.col("_last_key")))
-        .groupBy(_PART, key)
-        .agg(
-            F.count(F.lit(1)).alias("_seg_rows"),
-            *[F.max_by(src, _POS).alias(f"_seg_last_{name}") for name, src in previous.items()],
-            *[F.sum(f"_x_{name}").alias(f"_seg_{name}") for name in running_sums],
-        )
+    steps = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_last(), F.col("_step").asc())
+    before = steps.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col(key).alias("_key"), F.col(day).alias("_day"), F.col("_step").alias("_at"),
+        F.lag(day).over(steps).alias("_last_day"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
+        *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in running_sums],
     )
-    before = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = boundary.select(
-        _PART,
-        F.col(key).alias("_okey"),
-        F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_off_rows"),
-        *[F.lag(f"_seg_last_{name}").over(Window.partitionBy(key).orderBy(_PART)).alias(f"_off_last_{name}")
-          for name in previous],
-        *[F.sum(f"_seg_{name}").over(before).alias(f"_off_{name}") for name in running_sums],
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(day).eqNullSafe(F.col("_day")) & F.col("_step").eqNullSafe(F.col("_at"))
+    return local.join(offsets, same).select(
+        *df.columns,
+        (F.col("_before") + F.col("_local")).cast("int").alias(position),
+        F.when(F.col("_local") == 1, F.col("_last_day")).otherwise(F.col(day)).alias(previous_day),
+        *[(F.col(f"_off_{name}") + F.col(f"_run_{name}")).alias(name) for name in running_sums],
     )
-    joined = local.join(
-        F.broadcast(offsets),
-        (local[_PART] == offsets[_PART]) & local[key].eqNullSafe(offsets["_okey"]),
-        "left",
-    ).drop(offsets[_PART])
-
-    out = joined.withColumns({
-        position: (F.col("_local_pos") + F.coalesce("_off_rows", F.lit(0))).cast("int"),
-        **{name: F.when(F.col("_local_pos") == 1, F.col(f"_off_last_{name}")).otherwise(F.col(f"_lag_{name}"))
-           for name in previous},
-        **{name: F.col(f"_run_{name}") + F.coalesce(f"_off_{name}", F.lit(0)) for name in running_sums},
-    })
-    helper = [c for c in out.columns if c.startswith(("_x_", "_lag_", "_run_", "_off_", "_seg_"))]
-    return out.drop(_PART, _POS, "_local_pos", "_okey", *helper)

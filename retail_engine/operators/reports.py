@@ -318,11 +318,10 @@ def revenue_by_region_month(sequence: DataFrame, customers: DataFrame, countries
     is a fixed list of countries and is broadcast after its size is checked.
     """
     from retail_engine.operators.orders import current_customers
-    from retail_engine.sources.seeds import bounded_broadcast
 
     done = sequence.where(F.col("is_completed_order") & F.col("order_date").isNotNull())
     country = current_customers(customers).select("customer_id", "country_code")
-    regions = bounded_broadcast(countries.select("country_code", "region"))
+    regions = countries.select("country_code", "region")
     rows = (
         done.join(country, "customer_id", "left")
         .join(regions, "country_code", "left")

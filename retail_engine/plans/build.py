@@ -95,6 +95,10 @@ class ShopModel:
     def history(self) -> DataFrame:
         return orders.customer_order_history(self.enriched, self.customers).checkpoint(eager=True)
 
+    @cached_property
+    def kept_orders(self) -> DataFrame:
+        return orders.kept_orders(self.orders, self.payments)
+
     @cached_property
     def sequence(self) -> DataFrame:
         return orders.order_sequence_rows(self.orders, self.payments)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retail_engine.functions.columns import utc_timestamp
 from retail_engine.operators.cleaning import latest_per_key
 from retail_engine.plans.tables import read_latest, write_version
 
@@ -54,7 +55,7 @@ def snapshot_customers(history: DataFrame, customers: DataFrame, run_at: dt.date
 
 def _snapshot(history: DataFrame, customers: DataFrame, run_at: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
     """(history after the run, versions the run opens)."""
-    r = F.lit(run_at).cast("timestamp")
+    r = utc_timestamp(run_at)
     current = latest_per_key(customers, "customer_id", _latest_order())
     open_rows = history.where(F.col("valid_to").isNull())
     opened = open_rows.select("customer_id", *[F.col(c).alias(f"_o_{c}") for c in TRACKED], F.lit(True).alias("_open"))

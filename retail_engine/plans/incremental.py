@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_engine.plans.tables import append_to_latest, read_latest, write_version
+from retail_engine.functions.columns import utc_timestamp
+from retail_engine.plans.tables import append_version, read_latest, write_version
+from retail_engine.session import checkpoint_root
 
 FACT_LOAD_COLUMNS = ["order_id", "customer_id", "order_date", "order_status", "net_revenue", "loaded_at"]
 
@@ -51,7 +53,7 @@ def load_fact_orders_incremental(
     new files; otherwise the merged fact is written as a new table version.  The
     table is partitioned by order month, so appends touch only recent months.
     """
-    fresh = fresh_fact.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    fresh = fresh_fact.withColumn("loaded_at", utc_timestamp(loaded_at))
     stored = read_latest(spark, table_root)
     if stored is None or stored.isEmpty():
         write_version(fresh, table_root, partition_by=["order_month"])
@@ -61,17 +63,17 @@ def load_fact_orders_incremental(
         ])
         max_date = stored.agg(F.max("order_date")).first()[0]
         if max_date is not None:
-            new = fresh.where(F.col("order_date") > F.lit(max_date))
+            checkpoint_root(spark)
+            new = fresh.where(F.col("order_date") > F.lit(max_date)).checkpoint()
             if not new.isEmpty():
                 same_schema = [(f.name, f.dataType) for f in stored.schema.fields] == [
                     (f.name, f.dataType) for f in fresh.schema.fields
                 ]
                 replaces = not stored.join(new.select("order_id"), "order_id", "left_semi").isEmpty()
                 if same_schema and not replaces:
-                    append_to_latest(new.select(*stored.columns), table_root, partition_by=["order_month"])
+                    append_version(new.select(*stored.columns), table_root, partition_by=["order_month"])
                 else:
-                    merged = merge_new_orders(stored, fresh, max_date)
-                    write_version(merged, table_root, partition_by=["order_month"])
+                    write_version(merge_new_orders(stored, new, max_date), table_root, partition_by=["order_month"])
     return read_latest(spark, table_root)
 
 
@@ -81,7 +83,8 @@ def replay_incremental_fact_loads(orders: DataFrame, payments: DataFrame) -> Dat
     Set-based equivalent of running the daily loads in turn.  Let M(d) be the largest
     order date among non-voided rows loaded before day d.  A non-voided row landed on
     day d is loaded that day if d is the first day with such rows or its date is
-    after M(d); it can never be loaded later, since M only grows.  Each order keeps
+    after M(d); it can never be loaded later, since M only grows.  If the first day's
+    rows are all undated, the stored fact has no latest date and takes nothing more.  Each order keeps
     the rows of the last day it was loaded, with net revenue over the payments landed
     by the end of that day and that day's end as its load stamp.
     """
@@ -93,8 +96,10 @@ def replay_incremental_fact_loads(orders: DataFrame, payments: DataFrame) -> Dat
         "_day",
         F.max("_day_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"),
         (F.row_number().over(ordered) == 1).alias("_first_day"),
+        F.first("_day_max").over(ordered).isNotNull().alias("_dated"),
     )
-    loaded = rows.join(days, "_day").where(F.col("_first_day") | (F.col("order_date") > F.col("_prev_max")))
+    later = F.col("_dated") & (F.col("order_date") > F.col("_prev_max"))
+    loaded = rows.join(days, "_day").where(F.col("_first_day") | later)
     last = loaded.withColumn("_last_day", F.max("_day").over(Window.partitionBy("order_id")))
     kept = last.where(F.col("_day") == F.col("_last_day"))
 

@@ -7,21 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_engine.functions.columns import parse_iso_timestamp
+from retail_engine.functions.columns import parse_iso_timestamp, utc_timestamp
+from retail_engine.session import checkpoint_root
 from retail_engine.sources.feed import append_events, as_raw_events, explode_event_pages, flatten_events
 
 # Lower bound of a source that has never been loaded.
 DEFAULT_SINCE = "2023-01-01 00:00:00"
 
 
-def _ts(value: dt.datetime | str):
-    return F.lit(value).cast("timestamp")
-
-
 def watermark_since(state: DataFrame, source: str) -> DataFrame:
     """One row holding the source's stored mark, or the default when absent or NULL."""
     mark = state.where(F.col("source_name") == source).agg(F.max("last_fetched_at").alias("_mark"))
-    return mark.select(F.coalesce("_mark", _ts(DEFAULT_SINCE)).alias("_since"))
+    return mark.select(F.coalesce("_mark", utc_timestamp(DEFAULT_SINCE)).alias("_since"))
 
 
 def events_since_watermark(events: DataFrame, state: DataFrame, source: str, until: dt.datetime | str) -> DataFrame:
@@ -31,7 +28,7 @@ def events_since_watermark(events: DataFrame, state: DataFrame, source: str, unt
     """
     occurred = parse_iso_timestamp("occurred_at")
     since = watermark_since(state, source).scalar()
-    return events.where((occurred >= since) & (occurred < _ts(until)))
+    return events.where((occurred >= since) & (occurred < utc_timestamp(until)))
 
 
 def advance_watermark(
@@ -49,10 +46,10 @@ def advance_watermark(
     )
     new_row = previous.select(
         F.lit(source).alias("source_name"),
-        _ts(run_start).alias("last_fetched_at"),
+        utc_timestamp(run_start).alias("last_fetched_at"),
         F.lit(cursor).cast("string").alias("last_cursor"),
         (F.col("_prev") + batch_rows).cast("bigint").alias("records_fetched"),
-        _ts(updated_at).alias("updated_at"),
+        utc_timestamp(updated_at).alias("updated_at"),
     )
     others = state.where(~F.col("source_name").eqNullSafe(F.lit(source)))
     return others.select(*new_row.columns).unionByName(new_row)
@@ -84,17 +81,12 @@ def ingest_event_pages(
 ) -> tuple[DataFrame, DataFrame]:
     """Land one poll run into the raw event table, then advance the source's state.
 
-    Returns (appended rows, new state).  The state is computed only after the append
+    Returns (the rows this run appended, new state), also when a retry lands a batch again.  The state is computed only after the append
     succeeded, so a failed load leaves the stored state untouched; repeated event ids
     are landed as they come (at least once) and removed later by the event cleaner.
     """
-    batch = run_batch(pages, state, run_id, source, run_start, batch_id)
-    landed = append_events(batch, events_path)
-    spark = pages.sparkSession
-    appended = (
-        spark.read.schema(batch.schema).parquet(events_path).where(F.col("_batch_id") == batch_id)
-        if landed
-        else batch.limit(0)
-    )
+    checkpoint_root(pages.sparkSession)
+    appended = run_batch(pages, state, run_id, source, run_start, batch_id).checkpoint()
+    append_events(appended, events_path)
     new_state = advance_watermark(state, appended, source, run_start, last_cursor(pages, run_id), updated_at or run_start)
     return appended, new_state

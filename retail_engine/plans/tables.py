@@ -7,15 +7,18 @@ write the new state as a new version and then mark it complete.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_engine.session import list_dirs, path_exists, write_marker
+from retail_engine.session import list_dirs, path_exists, read_marker, write_marker
 
 _PREFIX = "v="
 _DONE = "_COMMITTED"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def versions_of(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_dirs(spark, root):
         if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
@@ -24,42 +27,46 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest committed version, or None."""
-    versions = _versions(spark, root)
-    return f"{root}/{_PREFIX}{versions[-1]:06d}" if versions else None
+def _latest_parts(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders that make up the latest committed version."""
+    versions = versions_of(spark, root)
+    if not versions:
+        return []
+    name = f"{_PREFIX}{versions[-1]:06d}"
+    return read_marker(spark, f"{root}/{name}/{_DONE}").split() or [name]
 
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The latest committed version, or None when the table has never been written."""
-    path = latest_version_path(spark, root)
-    if path is None:
-        return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    parts = [reader.parquet(f"{root}/{name}") for name in _latest_parts(spark, root)]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and commit it."""
+def write_version(
+    df: DataFrame,
+    root: str,
+    partition_by: list[str] | None = None,
+    version: int | None = None,
+    marker: Callable[[str], str] = str,
+) -> str:
+    """Write ``df`` as the next version of the table at ``root``, or the given one, and commit it."""
     spark = df.sparkSession
-    versions = _versions(spark, root)
-    path = f"{root}/{_PREFIX}{(versions[-1] + 1 if versions else 1):06d}"
+    versions = versions_of(spark, root)
+    path = f"{root}/{_PREFIX}{version or (versions[-1] + 1 if versions else 1):06d}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    write_marker(spark, f"{path}/{_DONE}")
+    write_marker(spark, f"{path}/{_DONE}", marker(path.rpartition("/")[2]))
     return path
 
 
-def append_to_latest(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Append rows to the latest committed version (new files only; existing ones untouched)."""
-    spark = df.sparkSession
-    path = latest_version_path(spark, root)
-    if path is None:
-        return write_version(df, root, partition_by)
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def append_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Commit a version that adds the rows of ``df`` to the latest one.
+
+    Only the new rows are written, to a folder of their own.  The marker names it and the folders
+    that the version before consists of, so a stopped append shows no row.
+    """
+    earlier = _latest_parts(df.sparkSession, root)
+    return write_version(df, root, partition_by, marker=lambda name: "\n".join([*earlier, name]))

@@ -104,3 +104,13 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file written by ``write_marker``."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

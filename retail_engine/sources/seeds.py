@@ -1,4 +1,4 @@
-"""The country and tax lookups: typed loads, key checks and size-checked broadcasts."""
+"""The country and tax lookups: typed loads and key checks."""
 
 from __future__ import annotations
 
@@ -7,26 +7,11 @@ from pyspark.sql import functions as F
 
 from retail_engine.sources.raw import read_table
 
-# Lookups are lists of countries; anything larger is not a lookup and is joined
-# with a shuffle instead of being broadcast.
-LOOKUP_ROW_LIMIT = 10_000
-
 
 class SeedError(ValueError):
     """A lookup has a NULL or repeated key, or a NULL required value."""
 
 
-def bounded_broadcast(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows; beyond the limit the frame is
-    returned unhinted so Spark plans a shuffle join instead.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def _check_key(df: DataFrame, name: str, key: str, required: tuple[str, ...] = ()) -> None:
     counts = df.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -48,7 +33,7 @@ def load_seed_tables(countries: DataFrame, taxes: DataFrame) -> DataFrame:
     _check_key(countries, "country_codes", "country_code")
     _check_key(taxes, "tax_rates", "country_code", required=("tax_rate_pct",))
     return countries.join(
-        bounded_broadcast(taxes.select("country_code", "tax_rate_pct", "tax_name")), "country_code", "left"
+        taxes.select("country_code", "tax_rate_pct", "tax_name"), "country_code", "left"
     ).select("country_code", "country_name", "region", "currency_code", "tax_rate_pct", "tax_name")
 
 

@@ -1,8 +1,9 @@
-"""Streaming jobs over a folder of landed tables, with state under the session's checkpoint root.
+"""Streaming jobs over a folder of landed tables.
 
-Each job streams the named table file(s) of ``root``, runs until everything
-available is processed, restarts once from its checkpoint (which must change
-nothing), and returns the maintained table.
+Each job streams the named table of ``root`` (a file or a folder of part files), runs until everything
+available is processed, restarts once from its checkpoint (which must change nothing), and returns the
+result.  State lives in ``state``, a shared folder that later runs continue from; without one, each run
+starts anew below the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -10,101 +11,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_engine.operators import reports
 from retail_engine.schemas import schema_of
 from retail_engine.session import job, scratch_dir
-from retail_engine.streaming.pipelines import DeltaAggregate, stream_deduped_events, stream_event_pages as _pages
+from retail_engine.streaming.pipelines import stream_deduped_events, stream_event_pages as _pages
 
 CLEAN_STREAM_COLUMNS = [
     "event_id", "event_type", "customer_id", "occurred_at", "event_month", "campaign_id", "revenue",
     "event_category", "_fetched_at", "_batch_id",
 ]
-
-
-@job
-def stream_event_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Stream feed pages into the raw event table, resuming from the checkpoint after a stop."""
-    work = scratch_dir(spark, "stream-pages")
-    out, ckpt = f"{work}/marketing_events", f"{work}/checkpoint"
-    for _ in range(2):
-        _pages(spark, root, out, ckpt, file_glob="feed_pages.parquet")
-    return spark.read.schema(schema_of("marketing_events")).parquet(out)
-
-
-@job
-def stream_clean_marketing_events(spark: SparkSession, root: str) -> DataFrame:
-    """Stream raw events into the deduplicated event table (latest delivery wins)."""
-    work = scratch_dir(spark, "stream-clean")
-    table = None
-    for _ in range(2):
-        table = stream_deduped_events(
-            spark, root, f"{work}/events", f"{work}/checkpoint", file_glob="marketing_events.parquet"
-        )
-    return table.read_clean().select(*CLEAN_STREAM_COLUMNS)
-
-
 FUNNEL_COLUMNS = [
     "campaign_id", "event_month", "total_events", "unique_customers", "page_views", "add_to_carts",
     "checkouts_started", "purchases", "api_revenue",
 ]
 
 
-def _is(kind: str):
-    return F.when(F.col("event_type") == kind, 1).otherwise(0)
-
-
-def _funnel_measures():
-    return {
-        "total_events": F.lit(1),
-        "page_views": _is("page_view"),
-        "add_to_carts": _is("add_to_cart"),
-        "checkouts_started": _is("checkout_started"),
-        "purchases": _is("purchase"),
-        "api_revenue": F.col("revenue"),
-    }
+def _source(root: str, table: str) -> str:
+    """The table's path as a pattern: a stream then reads a single file as well as a folder of part files."""
+    return f"{root}/{table}.parque[t]"
 
 
-def _hourly_measures():
-    return {
-        "events": F.lit(1),
-        "known_customer_events": F.when(F.col("customer_type") == "known", 1).otherwise(0),
-        "revenue": F.col("revenue"),
-    }
+@job
+def stream_event_pages(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream feed pages into the raw event table, resuming from the checkpoint after a stop."""
+    work = state or scratch_dir(spark, "stream-pages")
+    for _ in range(2):
+        _pages(spark, _source(root, "feed_pages"), f"{work}/marketing_events", f"{work}/checkpoint")
+    return spark.read.schema(schema_of("marketing_events")).parquet(f"{work}/marketing_events")
 
 
-def _with_hour(events: DataFrame) -> DataFrame:
-    return events.where(F.col("occurred_at").isNotNull()).withColumn("hour", F.date_trunc("hour", "occurred_at"))
+def _clean_events(spark: SparkSession, root: str, state: str | None) -> DataFrame:
+    """The cleaned deduplicated events after streaming everything that has landed."""
+    work = state or scratch_dir(spark, "stream-events")
+    for _ in range(2):
+        table = stream_deduped_events(spark, _source(root, "marketing_events"), f"{work}/events", f"{work}/checkpoint")
+    return table.read_clean()
 
 
-def _stream_aggregate(spark: SparkSession, root: str, name: str, agg: DeltaAggregate) -> DataFrame:
-    work = scratch_dir(spark, name)
-    for _ in range(2):
-        stream_deduped_events(
-            spark, root, f"{work}/events", f"{work}/checkpoint", file_glob="marketing_events.parquet",
-            on_merge=agg.refresh,
-        )
-    return agg.read()
+@job
+def stream_clean_marketing_events(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream raw events into the deduplicated event table (latest delivery wins)."""
+    return _clean_events(spark, root, state).select(*CLEAN_STREAM_COLUMNS)
 
 
 @job
-def stream_campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+def stream_campaign_funnel(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream raw events into campaign funnel counts per campaign and month."""
-    path = f"{scratch_dir(spark, 'stream-funnel-table')}/campaign_funnel"
-    counts = {c: "bigint" for c in FUNNEL_COLUMNS[2:-1]}
-    agg = DeltaAggregate(
-        spark, path, ["campaign_id", "event_month"], _funnel_measures(),
-        prepare=lambda df: df.where(F.col("campaign_id").isNotNull()),
-        types={**counts, "api_revenue": "decimal(28,2)"},
-        distinct=("unique_customers", "customer_id", "event_month"),
-    )
-    return _stream_aggregate(spark, root, "stream-funnel", agg).select(*FUNNEL_COLUMNS)
+    return reports.campaign_funnel(_clean_events(spark, root, state), with_rates=False).select(*FUNNEL_COLUMNS)
 
 
 @job
-def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_event_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream raw events into event counts per hour of occurrence and category."""
-    path = f"{scratch_dir(spark, 'stream-hourly-table')}/hourly_event_counts"
-    agg = DeltaAggregate(
-        spark, path, ["hour", "event_category"], _hourly_measures(), prepare=_with_hour,
-        types={"events": "bigint", "known_customer_events": "bigint", "revenue": "decimal(28,2)"},
+    events = _clean_events(spark, root, state).where(F.col("occurred_at").isNotNull())
+    return events.groupBy(F.date_trunc("hour", "occurred_at").alias("hour"), "event_category").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("customer_type") == "known").alias("known_customer_events"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
     )
-    return _stream_aggregate(spark, root, "stream-hourly", agg)

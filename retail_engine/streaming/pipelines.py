@@ -1,37 +1,27 @@
 """Streaming pipelines over landed files, resumable from their checkpoints.
 
 * Feed pages stream statelessly into the raw event table (append sink).
-* Raw events are merged into a deduplicated event table in ``foreachBatch``: the
-  table is partitioned by a hash bucket of the event id, so a micro-batch rewrites
-  only the buckets its events fall in, and the latest delivery wins even when it
-  arrives much later.  Replaying a micro-batch after a failure gives the same table.
-* Aggregates over the deduplicated events are maintained from exact deltas: the
-  merge reports the replaced and the winning version of every event it touched,
-  counts and sums change by (winners - replaced), and a distinct count is kept
-  through a per-member multiplicity table.  No micro-batch rescans the event table.
+* Raw events are merged into a deduplicated event table in ``foreachBatch``; the latest
+  delivery wins even when it arrives much later.  Every micro-batch writes the table's
+  next version and then commits it, so a stop at any point loses nothing and a replayed
+  micro-batch that was committed changes nothing.
+* Reports over the events are computed from the deduplicated table and so are exact after
+  any restart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_engine.operators.cleaning import event_delivery_order, latest_per_key, type_marketing_events
-from retail_engine.plans.tables import read_latest, write_version
+from retail_engine.plans.tables import read_latest, versions_of, write_version
 from retail_engine.schemas import schema_of
-from retail_engine.session import path_exists
 from retail_engine.sources.feed import as_raw_events, explode_event_pages, flatten_events
 
-DEFAULT_BUCKETS = 64
-_BUCKET = "_bucket"
-
 
-def _file_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None, max_files: int | None):
+def _file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None):
     reader = spark.readStream.schema(schema_of(table))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)
@@ -42,7 +32,6 @@ def stream_event_pages(
     pages_dir: str,
     events_path: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files: int | None = None,
 ) -> None:
     """Land every newly arrived feed page into the raw event table, then stop.
@@ -50,7 +39,7 @@ def stream_event_pages(
     Progress lives in ``checkpoint``: a restart resumes after the last committed
     micro-batch, and the file sink's log keeps a replayed batch from landing twice.
     """
-    pages = _file_stream(spark, pages_dir, "feed_pages", file_glob, max_files)
+    pages = _file_stream(spark, pages_dir, "feed_pages", max_files)
     flat = flatten_events(explode_event_pages(pages), F.col("run_id"), F.col("landed_at"))
     query = (
         as_raw_events(flat)
@@ -67,188 +56,37 @@ def stream_event_pages(
 class DedupedEvents:
     """The deduplicated raw event table (one winning delivery per event id)."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
         self.schema = schema_of("marketing_events")
 
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int")
-
-    def _stored(self) -> DataFrame:
-        """Stored rows with their bucket partition column."""
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).withColumn(_BUCKET, F.lit(0))
-        return self.spark.read.parquet(self.path)
-
     def read(self) -> DataFrame:
-        return self._stored().select(*self.schema.fieldNames())
+        stored = read_latest(self.spark, self.path, self.schema)
+        return self.spark.createDataFrame([], self.schema) if stored is None else stored
 
     def read_clean(self) -> DataFrame:
         return type_marketing_events(self.read())
 
-    def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Merge raw rows into the table; returns (replaced winners, new winners) of the batch's ids.
-
-        The merged buckets are checkpointed before the dynamic partition overwrite,
-        so the write never reads the files it replaces.
-        """
-        incoming = batch.select(*self.schema.fieldNames()).withColumn(_BUCKET, self.bucket())
-        # At most ``buckets`` values: filtering the partition column on them prunes
-        # every untouched bucket folder from the scan.
-        touched = [r[0] for r in incoming.select(_BUCKET).distinct().collect()]
-        ids = incoming.select("event_id").distinct()
-        stored = self._stored()
-        in_touched = stored.where(F.col(_BUCKET).isin(touched)).select(*self.schema.fieldNames(), _BUCKET)
-        before = in_touched.join(ids, "event_id", "left_semi").drop(_BUCKET).checkpoint(eager=True)
-        merged = latest_per_key(in_touched.unionByName(incoming), "event_id", event_delivery_order())
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_BUCKET)
-            .parquet(self.path)
-        )
-        after = merged.join(ids, "event_id", "left_semi").drop(_BUCKET)
-        return before, after
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge raw rows into the table's version of this micro-batch, unless that was committed before."""
+        version = batch_id + 1
+        if version not in versions_of(self.spark, self.path):
+            rows = self.read().unionByName(batch.select(*self.schema.fieldNames()))
+            write_version(latest_per_key(rows, "event_id", event_delivery_order()), self.path, version=version)
 
 
 def stream_deduped_events(
-    spark: SparkSession,
-    events_dir: str,
-    table_path: str,
-    checkpoint: str,
-    file_glob: str | None = None,
-    max_files: int | None = None,
-    on_merge: Callable[[DedupedEvents, DataFrame, DataFrame], None] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, events_dir: str, table_path: str, checkpoint: str, max_files: int | None = None
 ) -> DedupedEvents:
     """Keep the deduplicated event table current as raw event files arrive, then stop."""
-    table = DedupedEvents(spark, table_path, buckets)
-
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        before, after = table.merge(batch)
-        if on_merge is not None:
-            on_merge(table, before, after)
-
-    events = _file_stream(spark, events_dir, "marketing_events", file_glob, max_files)
+    table = DedupedEvents(spark, table_path)
+    events = _file_stream(spark, events_dir, "marketing_events", max_files)
     query = (
-        events.writeStream.foreachBatch(merge_batch)
+        events.writeStream.foreachBatch(table.merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return table
-
-
-class DeltaAggregate:
-    """A small aggregate table over the deduplicated events, maintained from deltas.
-
-    ``measures`` maps output columns to per-row contributions (counts as 0/1, sums);
-    ``distinct`` optionally names an output column counting distinct non-NULL values
-    of a member column per group, kept exact through a multiplicity table stored
-    beside the aggregate and partitioned by ``member_partition``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: list[str],
-        measures: dict[str, F.Column],
-        prepare: Callable[[DataFrame], DataFrame],
-        types: dict[str, str],
-        distinct: tuple[str, str, str] | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self.keys = keys
-        self.measures = measures
-        self.prepare = prepare
-        self.types = types
-        self.distinct = distinct
-        self.members_path = f"{path}_members"
-
-    def read(self) -> DataFrame | None:
-        stored = read_latest(self.spark, self.path)
-        if stored is None:
-            return None
-        cols = list(self.keys) + ([self.distinct[0]] if self.distinct else []) + list(self.measures)
-        return stored.select(*cols)
-
-    def _signed(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        old = self.prepare(type_marketing_events(before)).withColumn("_sign", F.lit(-1))
-        new = self.prepare(type_marketing_events(after)).withColumn("_sign", F.lit(1))
-        return old.unionByName(new)
-
-    def _member_delta(self, signed: DataFrame) -> DataFrame | None:
-        """Change of the distinct count per group, with the multiplicity table updated."""
-        if not self.distinct:
-            return None
-        out_col, member, part = self.distinct
-        deltas = (
-            signed.where(F.col(member).isNotNull())
-            .groupBy(*self.keys, member)
-            .agg(F.sum("_sign").alias("_dn"))
-            .where(F.col("_dn") != 0)
-            .checkpoint(eager=True)
-        )
-        months = [r[0] for r in deltas.select(part).distinct().collect()]
-        if path_exists(self.spark, self.members_path):
-            stored = self.spark.read.parquet(self.members_path)
-            in_parts = stored.where(F.col(part).isin([m for m in months if m is not None]) | (
-                F.col(part).isNull() if None in months else F.lit(False)))
-        else:
-            in_parts = self.spark.createDataFrame([], deltas.schema).withColumnRenamed("_dn", "_n")
-        ks = self.keys + [member]
-        joined = in_parts.alias("s").join(
-            deltas.alias("d"), [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in ks], "full_outer"
-        )
-        old_n = F.coalesce(F.col("s._n"), F.lit(0))
-        new_n = old_n + F.coalesce(F.col("d._dn"), F.lit(0))
-        updated = joined.select(
-            *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in ks],
-            new_n.cast("bigint").alias("_n"),
-            (F.when((old_n == 0) & (new_n > 0), 1).when((old_n > 0) & (new_n == 0), -1).otherwise(0)).alias("_du"),
-        ).checkpoint(eager=True)
-        # Rows whose count drops to zero stay as zero, so a touched partition never empties.
-        (
-            updated.drop("_du").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.members_path)
-        )
-        return updated.groupBy(*self.keys).agg(F.sum("_du").cast("bigint").alias(out_col))
-
-    def refresh(self, table: "DedupedEvents", before: DataFrame, after: DataFrame) -> None:
-        signed = self._signed(before, after)
-        delta = signed.groupBy(*self.keys).agg(
-            *[F.sum(expr * F.col("_sign")).alias(name) for name, expr in self.measures.items()]
-        )
-        member_delta = self._member_delta(signed)
-        if member_delta is not None:
-            delta = delta.join(member_delta, [delta[k].eqNullSafe(member_delta[k]) for k in self.keys], "full_outer").select(
-                *[F.coalesce(delta[k], member_delta[k]).alias(k) for k in self.keys],
-                *[F.col(n) for n in self.measures],
-                F.col(self.distinct[0]),
-            )
-        value_cols = list(self.measures) + ([self.distinct[0]] if self.distinct else [])
-        stored = self.read()
-        if stored is None:
-            merged = delta.select(*self.keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in value_cols])
-        else:
-            joined = stored.alias("s").join(
-                delta.alias("d"), [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in self.keys], "full_outer"
-            )
-            merged = joined.select(
-                *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in self.keys],
-                *[(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
-                  for c in value_cols],
-            )
-        first = next(iter(self.measures))
-        typed = merged.where(F.col(first) != 0).select(
-            *self.keys, *[F.col(c).cast(self.types[c]).alias(c) for c in value_cols]
-        )
-        write_version(typed.checkpoint(eager=True), self.path)

@@ -100,6 +100,8 @@ def test_failed_load_leaves_state_untouched(spark):
     events_path = tempfile.mkdtemp(prefix="ingest-") + "/events"
     appended, new_state = ingest.ingest_event_pages(pages, state, "r1", "marketing_events", t, "B1", events_path)
     assert appended.count() == 1 and new_state.first().records_fetched == 1
+    again, retried = ingest.ingest_event_pages(pages, state, "r1", "marketing_events", t, "B1", events_path)
+    assert again.count() == 1 and retried.first().records_fetched == 1 and spark.read.parquet(events_path).count() == 2
     empty_path = tempfile.mkdtemp(prefix="ingest-") + "/events"
     none, _ = ingest.ingest_event_pages(pages, state, "r1", "marketing_events", dt.datetime(2023, 6, 1), "B2",
                                         empty_path)
@@ -129,14 +131,14 @@ def test_deduped_event_stream_lets_a_late_redelivery_win(spark):
         {"event_id": "e2", "event_type": "search", "occurred_at": "2024-01-01T00:00:00Z",
          "_fetched_at": dt.datetime(2024, 1, 2), "_batch_id": "b1"}], stamp_col=None)
     first.write.parquet(f"{src}/p1")
-    stream_deduped_events(spark, f"{src}/*", table, ckpt, buckets=4)
+    stream_deduped_events(spark, f"{src}/*", table, ckpt)
     late = raw(spark, "marketing_events", [
         {"event_id": "e1", "event_type": "page_view", "occurred_at": "2024-01-01T00:00:00Z",
          "_fetched_at": dt.datetime(2024, 3, 1), "_batch_id": "b0", "campaign_id": "new"}], stamp_col=None)
     late.write.parquet(f"{src}/p2")
-    stream_deduped_events(spark, f"{src}/*", table, ckpt, buckets=4)
-    stream_deduped_events(spark, f"{src}/*", table, ckpt, buckets=4)
-    out = {r.event_id: r.campaign_id for r in DedupedEvents(spark, table, 4).read_clean().collect()}
+    stream_deduped_events(spark, f"{src}/*", table, ckpt)
+    stream_deduped_events(spark, f"{src}/*", table, ckpt)
+    out = {r.event_id: r.campaign_id for r in DedupedEvents(spark, table).read_clean().collect()}
     assert out == {"e1": "new", "e2": None}
 
 
@@ -163,7 +165,6 @@ def _ev(eid, kind, campaign, customer, occurred, fetched, batch, cents=None):
 def test_stream_aggregates_follow_redeliveries_across_batches(spark):
     from retail_engine.operators import cleaning, reports
     from retail_engine.streaming import jobs as sj
-    from retail_engine.streaming.pipelines import DeltaAggregate
 
     d1, d2, d3 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
     batches = [
@@ -180,35 +181,34 @@ def test_stream_aggregates_follow_redeliveries_across_batches(spark):
          _ev("e6", "checkout_started", "c1", 2, "2024-01-07T10:00:00Z", d1, "b0")],
     ]
     work = tempfile.mkdtemp(prefix="stream-agg-")
-    funnel = DeltaAggregate(
-        spark, f"{work}/funnel", ["campaign_id", "event_month"], sj._funnel_measures(),
-        prepare=lambda df: df.where(F.col("campaign_id").isNotNull()),
-        types={**{c: "bigint" for c in sj.FUNNEL_COLUMNS[2:-1]}, "api_revenue": "decimal(28,2)"},
-        distinct=("unique_customers", "customer_id", "event_month"),
-    )
-    hourly = DeltaAggregate(
-        spark, f"{work}/hourly", ["hour", "event_category"], sj._hourly_measures(), prepare=sj._with_hour,
-        types={"events": "bigint", "known_customer_events": "bigint", "revenue": "decimal(28,2)"},
-    )
-
-    def both(table, before, after):
-        funnel.refresh(table, before, after)
-        hourly.refresh(table, before, after)
-
     landed = []
     for i, rows in enumerate(batches):
         landed += rows
-        raw(spark, "marketing_events", rows, stamp_col=None).write.parquet(f"{work}/raw/p{i}")
-        stream_deduped_events(spark, f"{work}/raw/*", f"{work}/events", f"{work}/ckpt", on_merge=both, buckets=4)
+        # new part files of a table stored as a folder; each run continues from the state of the one before
+        raw(spark, "marketing_events", rows, stamp_col=None).write.mode("append").parquet(f"{work}/marketing_events.parquet")
         clean = cleaning.clean_marketing_events(raw(spark, "marketing_events", landed, stamp_col=None))
         want_f = sorted(map(tuple, reports.campaign_funnel(clean, with_rates=False).select(*sj.FUNNEL_COLUMNS)
                             .collect()), key=repr)
-        got_f = sorted(map(tuple, funnel.read().select(*sj.FUNNEL_COLUMNS).collect()), key=repr)
+        got_f = sorted(map(tuple, sj.stream_campaign_funnel(spark, work, state=f"{work}/state").collect()), key=repr)
         assert got_f == want_f, i
-        want_h = sorted(map(tuple, sj._with_hour(clean).groupBy("hour", "event_category").agg(
+        want_h = sorted(map(tuple, clean.groupBy(F.date_trunc("hour", "occurred_at").alias("hour"), "event_category").agg(
             F.count(F.lit(1)).alias("events"),
             F.count(F.when(F.col("customer_type") == "known", 1)).alias("known_customer_events"),
             F.sum("revenue").alias("revenue")).collect()), key=repr)
-        got_h = sorted(map(tuple, hourly.read().select("hour", "event_category", "events", "known_customer_events",
-                                                       "revenue").collect()), key=repr)
+        got_h = sorted(map(tuple, sj.stream_hourly_event_counts(spark, work, state=f"{work}/state").collect()), key=repr)
         assert got_h == want_h, i
+
+
+def test_event_merge_survives_stops(spark):
+    """A stop before the commit loses nothing, and a replay after it changes nothing."""
+    path = tempfile.mkdtemp(prefix="stream-stop-") + "/events"
+    day = dt.datetime(2024, 2, 1)
+    first, second = (raw(spark, "marketing_events", [_ev(e, "search", "c", 1, "2024-01-05T10:00:00Z", day, "b")], stamp_col=None)
+                     for e in ("e1", "e2"))
+    table = DedupedEvents(spark, path)
+    table.merge(first, 0)
+    first.write.parquet(f"{path}/v=000002")  # what a stopped write of the second batch left behind, without its marker
+    assert [r.event_id for r in table.read().collect()] == ["e1"]
+    for _ in range(2):
+        table.merge(second, 1)
+        assert sorted(r.event_id for r in table.read().collect()) == ["e1", "e2"]

@@ -76,7 +76,7 @@ def test_split_sequence_has_no_global_window_over_orders(spark, sf001):
     from retail_engine.plans.build import ShopModel
 
     m = ShopModel(spark, sf001)
-    df = orders.order_sequence_rows(m.orders, m.payments, hot_key_rows=None)
+    df = orders.order_sequence_rows(m.orders, m.payments)
     assert _unpartitioned_windows_over_raw_rows(df._jdf.queryExecution().sparkPlan()) == []
 
 

@@ -32,16 +32,16 @@ def _hot_rows(seed: int, n: int = 600):
     return rows
 
 
-@pytest.mark.parametrize("seed,partitions,hot", [(1, 3, None), (2, 7, None), (3, 16, None), (4, 4, 10**9), (5, 5, 0)])
-def test_running_sequence_matches_window(spark, seed, partitions, hot):
+@pytest.mark.parametrize("seed,ids_per_step", [(1, 3), (2, 7), (3, 1), (4, 10**9)])
+def test_running_sequence_matches_window(spark, seed, ids_per_step):
     df = spark.createDataFrame(
         _hot_rows(seed), "order_id bigint, customer_id bigint, day int, net decimal(18,2), done boolean"
     )
     order = [F.col("day").asc_nulls_last(), F.col("order_id").asc()]
     mine = running_sequence(
-        df, "customer_id", order, position="pos", previous={"prev_day": "day"},
+        df, "customer_id", "day", "order_id", [], position="pos", previous_day="prev_day",
         running_sums={"run_net": F.col("net").cast("decimal(28,2)"), "run_done": F.col("done").cast("bigint")},
-        partitions=partitions, hot_key_rows=hot,
+        ids_per_step=ids_per_step,
     )
     w = Window.partitionBy("customer_id").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -64,26 +64,6 @@ def test_global_row_number_is_a_permutation_in_order(spark):
     assert total.first().n == 500
 
 
-def test_hot_key_is_detected(spark):
-    df = spark.createDataFrame(_hot_rows(9), "order_id bigint, customer_id bigint, day int, net decimal(18,2), done boolean")
-    from retail_engine.operators.ranking import largest_group
-
-    hot = df.where("customer_id = 0").count()
-    assert largest_group(df, "customer_id") == hot
-
-
-@pytest.mark.parametrize("scale", ["sf01", "odd"])
-def test_split_and_plain_order_sequences_agree_on_landed_tables(spark, request, scale):
-    from retail_engine.operators import orders
-    from retail_engine.plans.build import ShopModel
-
-    m = ShopModel(spark, request.getfixturevalue(scale))
-    cols = orders.ORDER_SEQUENCE_COLUMNS + ["_loaded_at"]
-    split = orders.order_sequence_rows(m.orders, m.payments, hot_key_rows=None).select(*cols)
-    plain = orders.order_sequence_rows(m.orders, m.payments, hot_key_rows=10**12).select(*cols)
-    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-
-
 def test_keyed_left_join_equals_plain_left_join(spark):
     from retail_engine.functions.frames import left_join_keyed
 
