@@ -27,7 +27,11 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_CHAR = -1
 NEVER = 1 << 30
 #: Words searched at once; bounds the memory of a step.
-WORDS_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 1 << 15
+#: Texts whose new words are searched together.
+TEXTS_AT_ONCE = 2000
+#: Words whose ids a process remembers before it starts anew.
+REMEMBERED_WORDS = 600_000
 
 
 def merge(symbols: list[str], priority: dict[str, int]) -> tuple[list[str], tuple[str, str] | None]:
@@ -206,25 +210,58 @@ def split_words(text: str) -> list[str]:
     return re.findall(f"{SPACE}+[^{SPACE}]*", marked)
 
 
-def encode_texts(texts: list[str | None], p: Pieces) -> list[np.ndarray]:
-    """Ids of each text; every distinct word is searched once."""
-    counts, chunks = [0], []
-    for top in range(0, len(texts), 500):
-        split = [split_words(t) if t else [] for t in texts[top : top + 500]]
-        counts += map(len, split)
-        chunks.append(pa.array([w for words in split for w in words], pa.large_string()).dictionary_encode())
-    if not chunks:
-        return []
-    coded = pa.chunked_array(chunks).unify_dictionaries()
-    flat, first, size = encode_words(coded.chunk(0).dictionary.to_pylist(), p)
-    word = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in coded.chunks])
-    word_ends, text_ends = np.r_[0, np.cumsum(size[word])], np.cumsum(counts)
-    out = []
-    for a, b in zip(text_ends[:-1], text_ends[1:]):
-        start, end = word_ends[a], word_ends[b]
-        own = word[a:b]
-        out.append(flat[np.arange(start, end) + np.repeat(first[own] - word_ends[a:b], size[own])])
-    return out
+class Encoder:
+    """Encodes texts and remembers the ids of their words, in a few arrays that stay small in memory."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.clear()
+
+    def clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.flat, self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def learn(self, words: set[str]) -> None:
+        """Search the ids of new words and remember where ``flat`` has them."""
+        new = sorted(words)
+        flat, first, size = encode_words(new, self.pieces)
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        self.first = np.concatenate([self.first, first + len(self.flat)])
+        self.size = np.concatenate([self.size, size.astype(np.int32)])
+        self.flat = np.concatenate([self.flat, flat])
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; the new words of all are searched together."""
+        if len(self.place) > REMEMBERED_WORDS:
+            self.clear()
+        chunks, new = [], set()
+        for top in range(0, len(texts), 500):
+            split = [split_words(t) if t else [] for t in texts[top : top + 500]]
+            coded = pa.array([w for words in split for w in words], pa.large_string()).dictionary_encode()
+            chunks.append((coded, np.cumsum([0, *map(len, split)])))
+            new.update(w for w in coded.dictionary.to_pylist() if w not in self.place)
+        self.learn(new)
+        out = []
+        for coded, ends in chunks:
+            place = np.array([self.place[w] for w in coded.dictionary.to_pylist()], np.int64)
+            word = place[coded.indices.to_numpy(zero_copy_only=False)]
+            for a, b in zip(ends[:-1], ends[1:]):
+                first, size = self.first[word[a:b]], self.size[word[a:b]]
+                upto = np.cumsum(size)
+                out.append(self.flat[np.arange(upto[-1] if b > a else 0) + np.repeat(first - upto + size, size)])
+        return out
+
+
+_encoders: dict[bytes, Encoder] = {}
+
+
+def remembered(pieces: Pieces) -> Encoder:
+    """This process's encoder for a model; tasks that follow each other share it."""
+    model = pieces.keys.tobytes()
+    if model not in _encoders:
+        _encoders.clear()
+        _encoders[model] = Encoder(pieces)
+    return _encoders[model]
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -233,7 +270,9 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def of_text(texts: pd.Series) -> pd.Series:
-        return pd.Series(encode_texts(texts.tolist(), shared.value), dtype=object)
+        encoder = remembered(shared.value)
+        parts = (encoder.encode(texts[top : top + TEXTS_AT_ONCE].tolist()) for top in range(0, len(texts), TEXTS_AT_ONCE))
+        return pd.Series([ids for part in parts for ids in part], dtype=object)
 
     return docs.withColumn("ids", of_text("text"))
 
