@@ -10,12 +10,13 @@ words whose best-scoring path fails that test are searched again among neighbour
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,14 @@ from retail_engine.llm.executors import share
 SPACE = "▁"
 #: Multiplier of the rolling hash, modulo 2^64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
-UNKNOWN_CHAR = -1
+#: Marks a substring that is no piece, and a single character that is none.
+NO_PIECE, UNKNOWN_CHAR = -1, -2
 NEVER = 1 << 30
-#: Words searched at once; bounds the memory of a step.
-WORDS_AT_ONCE = 1 << 15
-#: Texts whose new words are searched together.
-TEXTS_AT_ONCE = 2000
+#: Leaves the top 20 bits of a hash.
+MAYBE_SHIFT = np.uint64(44)
+#: Characters searched at once and bytes of text split at once; they bound the memory of a step.
+CHARS_AT_ONCE = 1 << 17
+BYTES_AT_ONCE = 8 << 20
 #: Words whose ids a process remembers before it starts anew.
 REMEMBERED_WORDS = 600_000
 
@@ -68,11 +71,12 @@ class Pieces:
     right: np.ndarray
     bytes: np.ndarray  # ids of the 256 byte pieces
     longest: int
+    cost: np.ndarray  # of using a piece: few pieces first, then those merged early; the last two are for what is none
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these hashes, or -1."""
         found = np.full(len(hashes), -1, np.int32)
-        some = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
+        some = np.flatnonzero(self.maybe[hashes >> MAYBE_SHIFT])
         at = np.minimum(np.searchsorted(self.keys, hashes[some]), len(self.keys) - 1)
         same = self.keys[at] == hashes[some]
         found[some[same]] = self.ids[at[same]]
@@ -102,10 +106,13 @@ def read_model(path: str) -> Pieces:
     hashes = np.zeros(size, np.uint64)
     hashes[usable] = [_hash(text[i]) for i in usable]
     ids = np.array(usable, np.int32)[np.argsort(hashes[usable])]
-    maybe = np.zeros(1 << 22, bool)
-    maybe[hashes[ids] >> np.uint64(42)] = True
+    maybe = np.zeros(1 << 20, bool)
+    maybe[hashes[ids] >> MAYBE_SHIFT] = True
     power = np.array([pow(int(BASE), len(t), 1 << 64) for t in text], np.uint64)
-    return Pieces(text, hashes[ids], ids, maybe, hashes, power, rank, left, right, byte, max(len(text[i]) for i in usable))
+    longest = max(len(text[i]) for i in usable)
+    # multiples of longest + 1 leave room to add the length of a piece
+    cost = np.append(10**6 + np.maximum(rank, 0), [10**7, 10**12]) * (longest + 1)
+    return Pieces(text, hashes[ids], ids, maybe, hashes, power, rank, left, right, byte, longest, cost)
 
 
 def neighbours(a: np.ndarray, b: np.ndarray, p: Pieces) -> np.ndarray:
@@ -129,38 +136,44 @@ def neighbours(a: np.ndarray, b: np.ndarray, p: Pieces) -> np.ndarray:
     return good
 
 
+def _substrings(chars: np.ndarray, p: Pieces) -> np.ndarray:
+    """Pieces by where they end, their length less one, and the word (a row of ``chars``)."""
+    count, size = chars.shape
+    symbol, power = chars.T.astype(np.uint64) + np.uint64(1), np.uint64(1)
+    hashes, pieces = np.zeros((size, count), np.uint64), np.full((size, min(size, p.longest), count), NO_PIECE, np.int32)
+    for more in range(pieces.shape[1]):
+        hashes[more:] += symbol[: size - more] * power
+        pieces[more:, more] = p.find(hashes[more:].ravel()).reshape(-1, count)
+        with np.errstate(over="ignore"):
+            power = power * BASE
+    single = pieces[:, 0]
+    single[single == NO_PIECE] = UNKNOWN_CHAR
+    return pieces
+
+
 def _search(chars: np.ndarray, p: Pieces, strict: bool) -> np.ndarray:
-    """Best path of each row of ``chars`` (words of one length): the piece that ends at each position, -2 for none.
+    """Best path of each row of ``chars`` (words of one length): the piece that ends at each position, or NO_PIECE.
 
     ``strict`` only lets pieces follow each other that merging leaves side by side.
     """
     count, size = chars.shape
-    score = np.full((size + 1, count), -np.inf)
-    score[0] = 0
-    last, start = np.full((size + 1, count), UNKNOWN_CHAR, np.int32), np.zeros((size + 1, count), np.int32)
-    symbol = chars.T.astype(np.uint64) + np.uint64(1)
+    pieces, rows = _substrings(chars, p), np.arange(count)
+    score = np.zeros((size + 1, count), np.int64)
+    last, length = np.full((size + 1, count), UNKNOWN_CHAR, np.int32), np.zeros((size + 1, count), np.int64)
     for end in range(1, size + 1):
-        hashes, power = np.zeros(count, np.uint64), np.uint64(1)
-        for begin in range(end - 1, max(-1, end - 1 - p.longest), -1):
-            with np.errstate(over="ignore"):
-                hashes = hashes + symbol[begin] * power
-                power = power * BASE
-            piece = p.find(hashes)
-            rows = np.arange(count) if begin == end - 1 else np.flatnonzero(piece >= 0)
-            piece = piece[rows]
-            if strict and begin and len(rows):
-                fits = neighbours(last[begin, rows], piece, p)
-                rows, piece = rows[fits], piece[fits]
-            # few pieces first, then those merged early
-            total = score[begin, rows] - np.where(piece >= 0, 1e6 + np.maximum(p.rank[piece], 0), 1e7)
-            better = total > score[end, rows]
-            rows = rows[better]
-            score[end, rows], last[end, rows], start[end, rows] = total[better], piece[better], begin
-    path, at = np.full((count, size), -2, np.int32), np.full(count, size)
-    rows = np.arange(count)
+        ways = pieces[end - 1, :end]
+        if strict:
+            less, row = np.nonzero(ways[: end - 1] != NO_PIECE)
+            apart = ~neighbours(last[end - 1 - less, row], ways[less, row], p)
+            ways[less[apart], row[apart]] = NO_PIECE
+        lengths = np.arange(1, len(ways) + 1)
+        best = (score[end - lengths] - p.cost[ways] - lengths[:, None]).max(axis=0)
+        length[end] = -best % (p.longest + 1)
+        score[end], last[end] = best + length[end], ways[length[end] - 1, rows]
+    path, at = np.full((count, size), NO_PIECE, np.int32), np.full(count, size)
     while len(rows):
         path[rows, at[rows] - 1] = last[at[rows], rows]
-        at[rows] = start[at[rows], rows]
+        at[rows] -= length[at[rows], rows]
         rows = rows[at[rows] > 0]
     return path
 
@@ -168,15 +181,15 @@ def _search(chars: np.ndarray, p: Pieces, strict: bool) -> np.ndarray:
 def _encode_equal(words: list[str], p: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of words that have the same length, one after the other, and how many each has."""
     size = len(words[0])
-    chars = np.array(words, f"<U{size}").view(np.uint32).reshape(-1, size)
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, size)
     path = _search(chars, p, strict=False)
-    row, end = np.nonzero(path > -2)
+    row, end = np.nonzero(path != NO_PIECE)
     piece = path[row, end]
     pair = np.flatnonzero(row[1:] == row[:-1])
     wrong = np.unique(row[pair[~neighbours(piece[pair], piece[pair + 1], p)]])
     if len(wrong):
         path[wrong] = _search(chars[wrong], p, strict=True)
-        row, end = np.nonzero(path > -2)
+        row, end = np.nonzero(path != NO_PIECE)
         piece = path[row, end]
     if len(bare := np.flatnonzero(piece < 0)):  # characters without a piece are spelled in bytes
         spelled = [chr(c).encode("utf-8", "replace") for c in chars[row[bare], end[bare]].tolist()]
@@ -193,8 +206,7 @@ def encode_words(words: list[str], p: Pieces) -> tuple[np.ndarray, np.ndarray, n
     order = np.argsort(lengths, kind="stable")
     flat, first, size, filled = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), 0
     for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else ():
-        for top in range(0, len(same), WORDS_AT_ONCE):
-            part = same[top : top + WORDS_AT_ONCE]
+        for part in np.array_split(same, 1 + len(same) * lengths[same[0]] // CHARS_AT_ONCE):
             ids, size[part] = _encode_equal([words[i] for i in part.tolist()], p)
             flat.append(ids)
             first[part] = filled + np.cumsum(size[part]) - size[part]
@@ -202,12 +214,22 @@ def encode_words(words: list[str], p: Pieces) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate(flat), first, size
 
 
-def split_words(text: str) -> list[str]:
-    """Words with the marked spaces before them."""
-    marked = SPACE + text.replace(" ", SPACE)
-    if SPACE * 2 not in marked:
-        return [SPACE + w for w in marked[1:].split(SPACE)]
-    return re.findall(f"{SPACE}+[^{SPACE}]*", marked)
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all ``texts``, each with the marked spaces before it, and how many words each text has."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    parts = pc.split_pattern(pc.replace_substring(texts, SPACE, " "), " ")
+    words, ends = parts.flatten(), np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+    # an empty part is one more space before what follows; the last part of a text ends a word in any case
+    whole = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    whole[ends - 1] = True
+    at = np.flatnonzero(whole)
+    spaces = np.diff(at, prepend=-1)
+    counts = np.diff(np.searchsorted(at, ends), prepend=0)
+    if len(empty := np.flatnonzero(pc.equal(texts, "").to_numpy(zero_copy_only=False))):
+        kept = np.repeat(~np.isin(np.arange(len(counts)), empty), counts)
+        at, spaces, counts[empty] = at[kept], spaces[kept], 0
+    marks = pc.binary_repeat(pa.scalar(SPACE, pa.large_string()), pa.array(spaces))
+    return pc.binary_join_element_wise(marks, words.take(pa.array(at)), pa.scalar("", pa.large_string())), counts
 
 
 class Encoder:
@@ -218,38 +240,39 @@ class Encoder:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: defaultdict[str, int] = defaultdict()
+        self.place.default_factory = self.place.__len__  # a new word takes the next place
         self.flat, self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def learn(self, words: set[str]) -> None:
-        """Search the ids of new words and remember where ``flat`` has them."""
-        new = sorted(words)
-        flat, first, size = encode_words(new, self.pieces)
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where ``first`` and ``size`` have distinct ``words``; new ones are searched together."""
+        place = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        new = np.flatnonzero(place >= len(self.first))
+        flat, first, size = encode_words([words[i] for i in new.tolist()], self.pieces)
         self.first = np.concatenate([self.first, first + len(self.flat)])
         self.size = np.concatenate([self.size, size.astype(np.int32)])
         self.flat = np.concatenate([self.flat, flat])
+        return place
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; the new words of all are searched together."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text, as lists."""
         if len(self.place) > REMEMBERED_WORDS:
             self.clear()
-        chunks, new = [], set()
-        for top in range(0, len(texts), 500):
-            split = [split_words(t) if t else [] for t in texts[top : top + 500]]
-            coded = pa.array([w for words in split for w in words], pa.large_string()).dictionary_encode()
-            chunks.append((coded, np.cumsum([0, *map(len, split)])))
-            new.update(w for w in coded.dictionary.to_pylist() if w not in self.place)
-        self.learn(new)
-        out = []
-        for coded, ends in chunks:
-            place = np.array([self.place[w] for w in coded.dictionary.to_pylist()], np.int64)
-            word = place[coded.indices.to_numpy(zero_copy_only=False)]
-            for a, b in zip(ends[:-1], ends[1:]):
-                first, size = self.first[word[a:b]], self.size[word[a:b]]
-                upto = np.cumsum(size)
-                out.append(self.flat[np.arange(upto[-1] if b > a else 0) + np.repeat(first - upto + size, size)])
-        return out
+        words, counts = split_words(texts)
+        coded = words.dictionary_encode()
+        word = self.places(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        first, size = self.first[word], self.size[word]
+        upto = np.cumsum(size, dtype=np.int64)
+        ids = self.flat[np.arange(size.sum()) + np.repeat(first - upto + size, size)]
+        ends = np.concatenate([[0], upto])[np.cumsum(np.concatenate([[0], counts]))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about BYTES_AT_ONCE, each of one text at least."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
 
 
 _encoders: dict[bytes, Encoder] = {}
@@ -268,13 +291,13 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """Add ``ids`` (array<int>) to ``docs``: the piece ids of ``text``.  Null and empty texts have none."""
     shared = share(docs, pieces)
 
-    @F.pandas_udf("array<int>")
-    def of_text(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def of_text(texts: pa.Array) -> pa.Array:
         encoder = remembered(shared.value)
-        parts = (encoder.encode(texts[top : top + TEXTS_AT_ONCE].tolist()) for top in range(0, len(texts), TEXTS_AT_ONCE))
-        return pd.Series([ids for part in parts for ids in part], dtype=object)
+        return pa.concat_arrays([encoder.encode(part) for part in in_parts(texts)])
 
-    return docs.withColumn("ids", of_text("text"))
+    # else Spark would encode again for each later column that reads the ids
+    return docs.withColumn("ids", of_text.asNondeterministic()("text"))
 
 
 def decode(coded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -284,9 +307,15 @@ def decode(coded: DataFrame, pieces: Pieces) -> DataFrame:
         spelled[i] = bytes([value])
     shared = share(coded, spelled)
 
-    @F.pandas_udf("string")
-    def of_ids(ids: pd.Series) -> pd.Series:
-        text = shared.value
-        return pd.Series(["" if i is None else b"".join(map(text.__getitem__, i.tolist())).decode("utf-8", "replace")[1:] for i in ids], dtype=object)
+    @F.arrow_udf("string")
+    def of_ids(ids: pa.Array) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+        parts = pa.array(shared.value, pa.binary()).take(ids.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), b"")
+        try:
+            text = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text has
+            text = pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(text, 1)
 
     return coded.withColumn("decoded", of_ids("ids"))
