@@ -32,9 +32,9 @@ NEVER = 1 << 30
 MAYBE_SHIFT = np.uint64(44)
 #: Characters searched at once and bytes of text split at once; they bound the memory of a step.
 CHARS_AT_ONCE = 1 << 17
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 #: Words whose ids a process remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 def merge(symbols: list[str], priority: dict[str, int]) -> tuple[list[str], tuple[str, str] | None]:
@@ -237,11 +237,12 @@ class Encoder:
 
     def __init__(self, pieces: Pieces) -> None:
         self.pieces = pieces
+        self.place: defaultdict[str, int] = defaultdict()
+        self.place.default_factory = self.place.__len__  # a new word takes the next place
         self.clear()
 
     def clear(self) -> None:
-        self.place: defaultdict[str, int] = defaultdict()
-        self.place.default_factory = self.place.__len__  # a new word takes the next place
+        self.place.clear()  # a new dictionary would leave the old one, which refers to itself, in memory
         self.flat, self.first, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def places(self, words: list[str]) -> np.ndarray:
