@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_engine.llm import credentials, language_id, line_dedup, packing, queries, simhash
+from retail_engine.llm import credentials, language_id, line_dedup, queries, simhash
 from retail_engine.session import scratch_dir
 
 
@@ -45,8 +45,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut documents into pieces and pack these into training sequences."""
-    rank_file = queries.tokenizer_file("byte_bpe_50k.tiktoken")
-    return packing.pack(packing.token_pieces(docs, rank_file, queries.SEQUENCE_TOKENS, queries.END_ID), queries.SEQUENCE_TOKENS)
+    return queries.pack_documents(docs)
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 
@@ -24,29 +25,35 @@ GROUP_PIECES = 16_384
 
 
 class Tokenizer:
-    """Byte-level BPE over a rank file's contents (a base64 token and its rank on each line)."""
+    """Byte-level BPE over a rank file's contents (a base64 token and its rank on each line), and special tokens by name."""
 
-    def __init__(self, ranks: bytes) -> None:
+    def __init__(self, ranks: bytes, special: dict[str, int]) -> None:
         import tiktoken
 
         tokens = {base64.b64decode(t): int(r) for t, r in (line.split() for line in ranks.splitlines() if line)}
         # looking ahead makes splitting slow, and only texts with white space in a row need it
         self.full, self.plain = (
-            tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN % ahead, mergeable_ranks=tokens, special_tokens={}) for ahead in (BEFORE_WORD, "")
+            tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN % ahead, mergeable_ranks=tokens, special_tokens=special) for ahead in (BEFORE_WORD, "")
         )
 
     def ids(self, text: str) -> np.ndarray:
-        """Token ids of ``text``; the names of special tokens are ordinary text."""
+        """Token ids of ``text``; the name of a special token is that token."""
         encoding = self.full if _SPACES.search(text) else self.plain
-        return encoding.encode_to_numpy(text, disallowed_special=())
+        return encoding.encode_to_numpy(text, allowed_special="all")
 
 
 _SPACES = re.compile(r"\s\s")
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(ranks: bytes) -> Tokenizer:
-    return Tokenizer(ranks)
+def _tokenizer(ranks: bytes, special: tuple[tuple[str, int], ...]) -> Tokenizer:
+    return Tokenizer(ranks, dict(special))
+
+
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Ids of the special tokens that a tokenizer's ``.json`` file adds to its vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
 
 
 def cut_pieces(ids: bytes, most: int, keep_ids: bool) -> list[dict]:
@@ -61,19 +68,22 @@ def cut_pieces(ids: bytes, most: int, keep_ids: bool) -> list[dict]:
     return pieces
 
 
-def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int, end_id: int, keep_ids: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, rank_file: str, sequence_tokens: int, end_id: int, keep_ids: bool = False, special: dict[str, int] | None = None
+) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut them: (doc_id, piece, start, length, ids_crc32) and, if asked for, ids.
 
     ``rank_file`` is a byte-level BPE vocabulary with a base64 token and its rank on each line.  ``end_id`` follows
-    every document, so a null or empty text is one piece of one id.
+    every document, so a null or empty text is one piece of one id.  Names in ``special`` take their id wherever a text
+    has them; without it they are ordinary text.
     """
     with open(rank_file, "rb") as file:
-        shared = share(docs, file.read())
+        shared = share(docs, (file.read(), tuple((special or {}).items())))
     last = np.array([end_id], "<u4").tobytes()
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long" + ",ids:array<int>" * keep_ids + ">>")
     def of_text(texts: pd.Series) -> pd.Series:
-        tokenizer = _tokenizer(shared.value)
+        tokenizer = _tokenizer(*shared.value)
         return pd.Series([cut_pieces(tokenizer.ids(t or "").astype("<u4").tobytes() + last, sequence_tokens, keep_ids) for t in texts])
 
     return docs.select("doc_id", F.explode(of_text("text")).alias("p")).select("doc_id", "p.*")

@@ -78,11 +78,16 @@ def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Cut ``docs`` into pieces of tokens and pack these into training sequences."""
+    special = packing.read_special_tokens(tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS, END_ID, special=special)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Per piece of a document: its token range, their checksum, and its place in a training sequence."""
-    docs = _table(spark, root, "documents")
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS, END_ID)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    return pack_documents(_table(spark, root, "documents"))
 
 
 def document_sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
