@@ -11,9 +11,12 @@ WINDOW_LINES = 3
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """Every window of consecutive lines with a hash and its position; windows of blank lines only are left out."""
+    """Every window of consecutive lines with a hash and its position; windows of blank lines only are left out.
+
+    A text shorter than a window is one window of its own.
+    """
     lines = docs.select("doc_id", "version", F.transform(F.split("text", "\n"), lambda line: F.trim(line)).alias("lines"))
-    starts = F.when(F.array_size("lines") >= WINDOW_LINES, F.sequence(F.lit(0), F.array_size("lines") - WINDOW_LINES))
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("lines") - WINDOW_LINES, F.lit(0)))
     at = lines.select("doc_id", "version", F.transform(starts, lambda i: F.struct(i.alias("pos"), F.slice("lines", i + 1, WINDOW_LINES).alias("w"))).alias("x"))
     each = at.select("doc_id", "version", F.explode("x").alias("x")).where(F.exists("x.w", lambda line: line != ""))
     # two hashes of 64 bits: one alone would collide among the windows of a very large corpus
@@ -28,8 +31,8 @@ def remove_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> Da
     goes still stands where it came first.  Lines compare without the spaces around them.  Adds
     their number as column ``removed`` (int), in place of any of that name; every row and other column stays, also where no line is left (empty text).
 
-    Texts that are null or have fewer than three lines stay as they are.  Rows that repeat both doc_id and
-    text are one document and come out alike.
+    A text of one or two lines goes as a whole where an earlier text consists of the same lines.  Null texts
+    stay as they are.  Rows that repeat both doc_id and text are one document and come out alike.
     """
     windows = cut_lineage(_windows(docs.select("doc_id", "text", F.xxhash64("text").alias("version"))))
     place = F.struct("doc_id", "pos", "version")
@@ -43,4 +46,5 @@ def remove_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> Da
     left = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     kept = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != removed]
-    return joined.select(*kept, F.coalesce(F.array_size("_gone"), F.lit(0)).alias(removed))
+    # a window may reach past the end of a short text
+    return joined.select(*kept, F.coalesce(F.array_size(lines) - F.array_size(left), F.lit(0)).alias(removed))
