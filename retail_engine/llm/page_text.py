@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_engine.llm.executors import ship_library
+from retail_engine.llm.graph import cut_lineage
 
-#: Pages of different content on one host that a subtree must occur on to be template.
-TEMPLATE_PAGES = 5
+#: Pages of different content on one host that a subtree must occur on to be template, and their share of all such pages of the host.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.1
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!?\??/?[a-zA-Z](?:"[^"]*"|'[^']*'|[^'">])*>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -138,13 +139,14 @@ def parse_page(html: str) -> _Page:
     return page
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """The main text of ``pages`` (page_id, url, html): (page_id, url, text).
 
     Blocks are paragraphs, headings, list items and the like; white space inside one becomes one space, and two
     line feeds join them.  A page with an article or main element gives what that holds, any other
     its whole body.  A subtree is template if it stands on ``template_pages`` pages of the host with different
-    content, so copies of one page make none; prose inside an article stays however often it recurs.
+    content, so copies of one page make none, and on ``template_share`` of all that the host has, so a
+    heading or quotation that a few pages of a large site share stays; prose inside an article stays however often it recurs.
     Null, empty and textless pages give an empty text; a url without host counts as its own site.
     """
 
@@ -164,9 +166,13 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
     read = pages.select("page_id", "url", host.alias("host"), F.xxhash64("html").alias("version"), parsed("html").alias("p")).select("*", "p.*").drop("p")
-    subtrees = read.select("page_id", "version", "host", F.xxhash64("blocks").alias("content"), F.explode("subtrees").alias("s")).select("*", "s.*").drop("s")
-    counted = subtrees.select("host", "hash", "content").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
-    template = counted.where(F.col("n") >= template_pages).select("host", "hash")
+    subtrees = read.select("page_id", "version", "host", F.explode("subtrees").alias("s")).select("*", "s.*").drop("s")
+    # the null hash stands on every page, so it counts those of the host
+    hashes = F.concat("subtrees.hash", F.array(F.lit(None).cast("long")))
+    on_pages = read.select("host", F.xxhash64("blocks").alias("content"), F.explode(hashes).alias("hash")).distinct()
+    counted = cut_lineage(on_pages.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages))
+    hosts = counted.where("hash is null").select("host", F.col("n").alias("n_pages"))
+    template = counted.join(hosts, "host").where(F.col("n") >= template_share * F.col("n_pages")).select("host", "hash")
     covered = subtrees.join(template, ["host", "hash"]).select("page_id", "version", F.explode(F.sequence("first", "last")).alias("block"))
     gone = covered.groupBy("page_id", "version").agg(F.collect_set("block").alias("gone"))
     found = gone.select(F.col("page_id").alias("_page"), F.col("version").alias("_version"), "gone")

@@ -97,6 +97,13 @@ def test_templates_go_and_articles_stay(spark):
     assert page_text.extract_text(table.where("false")).count() == 0
 
 
+def test_text_shared_by_few_pages_of_a_large_site_stays(spark):
+    page = "<body><div>Home</div><h2>Title {i}</h2><p>Text {i}</p>{more}</body>"
+    rows = [(i, f"https://large.org/{i}", page.replace("{i}", str(i)).replace("{more}", "<h2>References</h2>" * (i < 6))) for i in range(100)]
+    text = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert text == {i: f"Title {i}\n\nText {i}" + "\n\nReferences" * (i < 6) for i in range(100)}
+
+
 def test_pages_of_the_table_give_their_articles(spark, sf001):
     found = queries.page_main_text(spark, sf001).collect()
     assert all(r.text and r.n_chars == len(r.text) and "©" not in r.text for r in found)
