@@ -36,6 +36,8 @@ DROPPED_NAMES = frozenset(
     "navigation newsletter notice notices notification pagination popup promo related replies respond share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Elements whose id is often made from a heading or their own text, so its words say nothing about their part in the page.
+TITLED = frozenset("a dt figure h1 h2 h3 h4 h5 h6 p section span table".split())
 #: An open element of the key ends where one of these begins.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
@@ -48,15 +50,20 @@ def _is_dropped(tag: str, markup: str, in_main: bool) -> bool:
         return True
     if " " not in markup and "\n" not in markup and "\t" not in markup:
         return False
+    names = {}
     for name, *values in ATTRIBUTE.findall(markup, len(tag) + 1):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in DROPPED_ROLES):
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id") and tag not in ("body", "html", *MAIN) and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+        if name in ("class", "id"):
+            names[name] = value
+    if not names or tag in ("body", "html", *MAIN):
+        return False
+    if tag in TITLED or "section" in names.get("class", "").split():
+        names.pop("id", None)
+    return not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names.values())))
 
 
 class _Page:

@@ -104,6 +104,14 @@ def test_text_shared_by_few_pages_of_a_large_site_stays(spark):
     assert text == {i: f"Title {i}\n\nText {i}" + "\n\nReferences" * (i < 6) for i in range(100)}
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_ids_made_from_headings_drop_no_text(around):
+    kept = "<section id='related-work'><h2 id='share-of-renters'>A</h2><p>B</p></section><div class='section' id='comments'><h3><span id='Social_ties'>C</span></h3></div>"
+    gone = "<section id='replies' class='comments-area'><p>D</p></section><div id='related-posts'>E</div><ul id='share'><li>F</ul>"
+    page = page_text.parse_page(f"<body><{around}>{kept}{gone}</{around}></body>")
+    assert [b for b, named in zip(page.blocks, page.named) if not named] == ["A", "B", "C"]
+
+
 def test_pages_of_the_table_give_their_articles(spark, sf001):
     found = queries.page_main_text(spark, sf001).collect()
     assert all(r.text and r.n_chars == len(r.text) and "©" not in r.text for r in found)
