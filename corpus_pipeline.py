@@ -19,8 +19,14 @@ def _as_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text some language's statistics describe; drop those without letters or text."""
-    found = language_id.identify(docs, language_id.train(docs), into="_language")
+    """Keep documents whose text some language's statistics describe; drop those without letters or text.
+
+    Where no document names its language there are no statistics, and every text with a letter stays.
+    """
+    trees = language_id.train(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, trees, into="_language")
     return found.where("_language.known").select(*docs.columns)
 
 

@@ -23,5 +23,11 @@ def test_stages_take_effect(spark, sf01):
     assert docs.where("length > 1024 or offset + length > 1024").count() == 0
 
 
+def test_texts_without_any_label_stay(spark):
+    texts = ["some words", "été", "12345 !!", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
+
+
 def test_run_stores_each_stage(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() > 0
