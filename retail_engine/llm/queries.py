@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_engine.llm import credentials, embedding_dedup, language_id, line_dedup, metric_search, packing, page_text, sentence_pieces, simhash, word_pieces
+from retail_engine.llm import credentials, embedding_dedup, language_id, license_scan, license_texts, line_dedup, metric_search, packing, page_text, sentence_pieces, simhash, token_alignment, word_pieces
 
 #: Shingle length and bit distance of near-duplicate documents.
 SHINGLE_WORDS, MAX_BITS = 3, 3
 #: Tokens of a training sequence and the id that ends a document.
 SEQUENCE_TOKENS, END_ID = 1024, 2
+#: Phrases that name a licence wherever they stand, after their labels.
+LICENSE_PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 #: Held-out quarter of the documents for language identification.
 FOLDS, HELD_OUT = 4, 2
 
@@ -105,3 +107,26 @@ def nearest_by_inner_product(spark: SparkSession, root: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     rows = vectors.where(real).select("vec_id", steps.alias("vector"))
     return metric_search.top_inner_products(rows, rows.where("vec_id % 50 = 0"), 5)
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: tokens of two tokenizers, where they end together, and how common these pairs are in all documents."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    n_groups = F.aggregate("links", F.lit(0).cast("long"), lambda total, link: total + link["n"])
+    weighed = token_alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links"))
+    return weighed.drop("links")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: where phrases name a licence, all licences it states, and how much of one's wording it holds."""
+    found = license_scan.find_licenses(_table(spark, root, "documents").select("doc_id", "text"), license_texts.templates(), LICENSE_PHRASES)
+    places, named = F.col("licenses.phrases.word"), F.col("licenses.phrases.label")
+    stated = F.array_union(named, "licenses.spans.license")
+    return found.select(
+        "doc_id", "licenses.n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"), F.array_join(F.array_sort(stated), ",").alias("labels"),
+        F.coalesce(F.array_max("licenses.spans.covered"), F.lit(0.0)).alias("score"),
+    )
