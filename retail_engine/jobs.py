@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_engine.functions import money
 from retail_engine.functions.keys import add_surrogate_key
-from retail_engine.operators import customers, events, orders, products, quality, reports
+from retail_engine.operators import accounts, customers, events, orders, point_in_time, products, quality, reports
 from retail_engine.plans import build, history, incremental, ingest
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
 from retail_engine.session import job, scratch_dir
@@ -288,6 +288,43 @@ def review_sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.review_sentiment_by_category(m.reviews, m.products)
 
 
+@job
+def restate_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: completed orders and revenue over every landed row, and with each order in its newest state only."""
+    m = _model(spark, root)
+    return reports.restate_daily_revenue(m.orders, m.payments)
+
+
+@job
+def tax_by_country_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and month: tax charged on completed orders beside what the country's rate gives."""
+    m = _model(spark, root)
+    kept = orders.kept_orders(m.orders, m.payments, ("subtotal", "discount_amount", "tax_amount"))
+    return reports.tax_by_country_month(kept, m.customers, read_table(spark, root, "tax_rates"))
+
+
+@job
+def attribute_revenue_to_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: completed orders whose customer it reached last before the order, and their revenue."""
+    m = _model(spark, root)
+    sequence = orders.sequence_customer_orders(orders.kept_orders(m.orders, m.payments, ("created_at",)))
+    return point_in_time.attribute_revenue(sequence, m.marketing_events)
+
+
+@job
+def match_orders_to_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row with the customer's status, city and country when it was placed, and the status today."""
+    m = _model(spark, root)
+    return point_in_time.match_orders_to_history(m.orders, history.replay_customer_history(m.customers))
+
+
+@job
+def link_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer id: the person it belongs to by shared emails, and that person's accounts and lifetime value."""
+    m = _model(spark, root)
+    return accounts.link_customer_accounts(m.customers, m.kept_orders)
+
+
 # Quality checks -------------------------------------------------------------------
 
 @job

@@ -238,9 +238,9 @@ ORDER_SEQUENCE_COLUMNS = [
 ]
 
 
-def kept_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Non-voided rows of the order payment summary."""
-    keep = ("is_voided", "is_returned", "coupon_code", "_loaded_at")
+def kept_orders(orders: DataFrame, payments: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Non-voided rows of the order payment summary, with ``more`` columns of the orders if asked for."""
+    keep = ("is_voided", "is_returned", "coupon_code", "_loaded_at", *more)
     return order_payment_summary(orders, payments, keep=keep).where(~F.col("is_voided"))
 
 

@@ -314,8 +314,7 @@ def channel_funnel(sessions: DataFrame, fact: DataFrame, funnel: DataFrame) -> D
 def revenue_by_region_month(sequence: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Completed net revenue, orders and customers per world region and order month.
 
-    The region comes from the customer's latest row and the country lookup, which
-    is a fixed list of countries and is broadcast after its size is checked.
+    The region comes from the customer's latest row and the country lookup.
     """
     from retail_engine.operators.orders import current_customers
 
@@ -334,6 +333,52 @@ def revenue_by_region_month(sequence: DataFrame, customers: DataFrame, countries
     )
 
 
+# What decides between landings of one order with the same load stamp, greatest first.
+NEWEST_TIES = ("updated_at", "order_status", "order_date", "order_total", "customer_id")
+
+
+def restate_daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order date: completed orders and revenue as reported, over every landed row, and over newest rows only."""
+    from retail_engine.operators.orders import order_payment_summary
+
+    newest = Window.partitionBy("order_id").orderBy(*[F.col(c).desc_nulls_last() for c in ("_loaded_at", *NEWEST_TIES)])
+    rows = order_payment_summary(orders, payments, keep=("updated_at", "_loaded_at")).withColumn("_place", F.row_number().over(newest))
+    done = rows.where(F.col("is_completed_order") & F.col("order_date").isNotNull())
+    now = F.col("_place") == 1
+    days = done.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("reported_orders"),
+        F.count_if(now).alias("restated_orders"),
+        F.sum("net_revenue").cast("decimal(28,2)").alias("reported_revenue"),
+        F.coalesce(F.sum(F.when(now, F.col("net_revenue"))), _zero()).cast("decimal(28,2)").alias("restated_revenue"),
+    )
+    return days.withColumn("revenue_difference", (F.col("restated_revenue") - F.col("reported_revenue")).cast("decimal(28,2)"))
+
+
+def tax_by_country_month(kept: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
+    """Tax charged on completed orders beside what the country's rate gives, per customer country and order month.
+
+    ``kept`` holds non-voided orders with ``subtotal``, ``discount_amount`` and ``tax_amount``.
+    """
+    from retail_engine.operators.orders import current_customers
+
+    done = kept.where(F.col("is_completed_order") & F.col("order_date").isNotNull())
+    located = left_join_keyed(done.drop("country_code"), current_customers(customers).select("customer_id", "country_code"), "customer_id")
+
+    def total(column: str) -> F.Column:
+        return F.coalesce(F.sum(column), _zero())
+
+    months = located.groupBy("country_code", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        (total("subtotal") - total("discount_amount")).cast("decimal(28,2)").alias("taxable_amount"),
+        total("tax_amount").cast("decimal(28,2)").alias("tax_charged"),
+    )
+    rated = months.join(rates.select("country_code", "tax_rate_pct"), "country_code", "left")
+    expected = round_div(unscaled("taxable_amount", 2) * unscaled("tax_rate_pct", 2), F.lit(10**6), 2, "decimal(28,2)")
+    return rated.withColumn("expected_tax", expected).withColumn(
+        "tax_difference", (F.col("tax_charged") - F.col("expected_tax")).cast("decimal(28,2)")
+    )
+
+
 def payment_retry_outcomes(attempts: DataFrame) -> DataFrame:
     """Per month of an order's first payment attempt and its primary method: how often payment
     needed retries, how many attempts failed, and how many orders ended with a successful primary.

@@ -866,6 +866,64 @@ FROM shop_order_items
 READ_RAW_TABLE = "SELECT * REPLACE (timezone('UTC', _loaded_at) AS _loaded_at) FROM shop_orders"
 
 
+RESTATE_DAILY_REVENUE = f"""{BASE},
+done AS (
+  SELECT order_date, net_revenue, rn = 1 AS newest FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC NULLS LAST, updated_at DESC NULLS LAST,
+           order_status DESC NULLS LAST, order_date DESC NULLS LAST, order_total DESC NULLS LAST,
+           customer_id DESC NULLS LAST) AS rn
+    FROM ops) WHERE is_completed_order AND order_date IS NOT NULL),
+d AS (SELECT order_date, count(*) AS reported_orders, count(*) FILTER (WHERE newest) AS restated_orders,
+             CAST(sum(net_revenue) AS DECIMAL(28,2)) AS reported_revenue,
+             CAST(coalesce(sum(net_revenue) FILTER (WHERE newest), 0) AS DECIMAL(28,2)) AS restated_revenue
+      FROM done GROUP BY order_date)
+SELECT *, CAST(restated_revenue - reported_revenue AS DECIMAL(28,2)) AS revenue_difference FROM d
+"""
+
+TAX_BY_COUNTRY_MONTH = f"""{BASE}, {_CURRENT_CUSTOMERS.strip()},
+m AS (SELECT c.country_code, CAST(date_trunc('month', s.order_date) AS DATE) AS order_month, count(*) AS orders,
+             CAST(coalesce(sum(s.subtotal), 0) - coalesce(sum(s.discount_amount), 0) AS DECIMAL(28,2)) AS taxable_amount,
+             CAST(coalesce(sum(s.tax_amount), 0) AS DECIMAL(28,2)) AS tax_charged
+      FROM seq s LEFT JOIN cur_c c ON s.customer_id = c.customer_id
+      WHERE s.is_completed_order AND s.order_date IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT m.*, t.tax_rate_pct,
+             {_rdiv(f"{_cents('taxable_amount')} * {_cents('tax_rate_pct')}", '1000000', 2, 'DECIMAL(28,2)')} AS expected_tax
+      FROM m LEFT JOIN tax_rates t ON m.country_code = t.country_code)
+SELECT *, CAST(tax_charged - expected_tax AS DECIMAL(28,2)) AS tax_difference FROM e
+"""
+
+ATTRIBUTE_REVENUE_TO_CAMPAIGNS = f"""{BASE},
+done AS (SELECT *, row_number() OVER () AS n FROM seq WHERE is_completed_order),
+touched AS (SELECT d.n, max({{'at': e.occurred_at, 'id': e.event_id, 'campaign': e.campaign_id}}) AS last
+            FROM done d JOIN clean_marketing_events e ON e.customer_id = d.customer_id AND e.occurred_at <= d.created_at
+            WHERE e.campaign_id IS NOT NULL GROUP BY d.n)
+SELECT t.last.campaign AS campaign_id, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE customer_order_number = 1) AS first_orders,
+       CAST(sum(net_revenue) AS DECIMAL(28,2)) AS net_revenue
+FROM done LEFT JOIN touched t ON done.n = t.n GROUP BY 1
+"""
+
+MATCH_ORDERS_TO_CUSTOMER_HISTORY = f"""
+WITH history AS ({REPLAY_CUSTOMER_HISTORY}), orders AS ({CLEAN_ORDERS})
+SELECT o.order_id, o.customer_id, o.created_at, h.account_status, h.city, h.country_code, h.valid_from,
+       c.account_status AS current_status
+FROM orders o
+LEFT JOIN history h ON h.customer_id = o.customer_id AND h.valid_from <= o.created_at
+                    AND (h.valid_to > o.created_at OR h.valid_to IS NULL)
+LEFT JOIN history c ON c.customer_id = o.customer_id AND c.valid_to IS NULL
+"""
+
+LINK_CUSTOMER_ACCOUNTS = f"""WITH RECURSIVE {CLEANED_CTES}, {PAYMENT_CTES}, {_LTV},
+held AS (SELECT DISTINCT customer_id, email FROM clean_customers WHERE email <> ''),
+linked AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM held a JOIN held b ON a.email = b.email),
+reached(a, b) AS (SELECT customer_id, customer_id FROM clean_customers
+                  UNION SELECT r.a, l.b FROM reached r JOIN linked l ON r.b = l.a)
+SELECT r.a AS customer_id, min(r.b) AS person_id, count(*) AS accounts,
+       CAST(coalesce(sum(s.ltv), 0) AS DECIMAL(28,2)) AS person_lifetime_value
+FROM reached r LEFT JOIN summ s ON s.customer_id = r.b GROUP BY r.a
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -898,6 +956,11 @@ def reference_sql() -> dict[str, str]:
         "channel_conversion": CHANNEL_CONVERSION,
         "utm_campaign_conversion": UTM_CAMPAIGN_CONVERSION,
         "revenue_by_region_month": REVENUE_BY_REGION_MONTH,
+        "restate_daily_revenue": RESTATE_DAILY_REVENUE,
+        "tax_by_country_month": TAX_BY_COUNTRY_MONTH,
+        "attribute_revenue_to_campaigns": ATTRIBUTE_REVENUE_TO_CAMPAIGNS,
+        "match_orders_to_customer_history": MATCH_ORDERS_TO_CUSTOMER_HISTORY,
+        "link_customer_accounts": LINK_CUSTOMER_ACCOUNTS,
         "payment_retry_outcomes": PAYMENT_RETRY_OUTCOMES,
         "review_sentiment_by_category": REVIEW_SENTIMENT_BY_CATEGORY,
         "check_unique": CHECK_UNIQUE,

@@ -39,6 +39,11 @@ JOBS = {
     "channel_conversion": jobs.channel_conversion,
     "utm_campaign_conversion": jobs.utm_campaign_conversion,
     "revenue_by_region_month": jobs.revenue_by_region_month,
+    "restate_daily_revenue": jobs.restate_daily_revenue,
+    "tax_by_country_month": jobs.tax_by_country_month,
+    "attribute_revenue_to_campaigns": jobs.attribute_revenue_to_campaigns,
+    "match_orders_to_customer_history": jobs.match_orders_to_customer_history,
+    "link_customer_accounts": jobs.link_customer_accounts,
     "payment_retry_outcomes": jobs.payment_retry_outcomes,
     "review_sentiment_by_category": jobs.review_sentiment_by_category,
     "check_unique": jobs.check_unique,
