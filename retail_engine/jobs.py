@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from retail_engine.functions import money
 from retail_engine.functions.keys import add_surrogate_key
 from retail_engine.operators import accounts, customers, events, orders, point_in_time, products, quality, reports
-from retail_engine.plans import build, history, incremental, ingest
+from retail_engine.plans import build, catch_up, history, incremental, ingest, refresh
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
+from retail_engine.plans.together import TablesTogether
 from retail_engine.session import job, scratch_dir
 from retail_engine.sources import feed, seeds
 from retail_engine.sources.raw import read_raw, read_table
@@ -27,6 +28,9 @@ DEFAULT_CHECK_TIME = dt.datetime(2025, 5, 1, 0, 0, 0)
 # Run start used for the watermark window when none is given.
 DEFAULT_RUN_START = dt.datetime(2025, 1, 1, 0, 0, 0)
 
+# Runs of the regular refresh when none are given.
+REFRESH_TIMES = ("2024-04-01 00:00:00", "2024-10-01 00:00:00", "2026-01-01 00:00:00")
+
 RAW_SHOP_TABLES = (
     "shop_customers", "shop_orders", "shop_order_items", "shop_products", "shop_payments", "shop_sessions",
     "shop_reviews", "marketing_events",
@@ -578,3 +582,21 @@ def snapshot_customer_status(spark: SparkSession, root: str) -> DataFrame:
 def replay_customer_history(spark: SparkSession, root: str) -> DataFrame:
     """The customer history after one status snapshot per load day of raw customers."""
     return history.replay_customer_history(_model(spark, root).customers)
+
+
+@job
+def refresh_shop_tables(spark: SparkSession, root: str, state: str | None = None, run_times=REFRESH_TIMES) -> DataFrame:
+    """Refresh the order fact and the customer history at each run time; one row per run on what it changed and missed.
+
+    ``state`` is the shared folder that keeps the tables for later starts; without one they start anew.
+    """
+    tables = TablesTogether(spark, state or scratch_dir(spark, "refresh"))
+    for run_at in run_times:
+        tables = refresh.refresh_shop_tables(tables, refresh.landed_before(spark, root, run_at), run_at)
+    return tables.read("refresh_runs")
+
+
+@job
+def catch_up_event_feed(spark: SparkSession, pages_root: str, state: str | None = None) -> DataFrame:
+    """Land all new poll runs of JSON feed pages below ``pages_root``, a folder for each run; one log row per run landed so far."""
+    return catch_up.catch_up_event_feed(spark, pages_root, state or scratch_dir(spark, "feed")).read("run_log", catch_up.RUN_LOG_DDL).drop("folder")

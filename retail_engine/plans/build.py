@@ -8,8 +8,10 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_engine.operators import cleaning, customers, facts, orders, products, reports
+from retail_engine.session import checkpoint_root
 from retail_engine.sources.raw import read_raw
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -23,6 +25,9 @@ class ShopModel:
     Intermediate relations are plain DataFrames; the customer order history, which
     feeds the customer marts and the fact, is checkpointed once so its sequencing
     runs a single time and later plans start from stored rows.
+
+    With ``after``, the history and what is built from it cover only customers with an order dated later.  Their
+    rows are those of the full history, as value quartiles still rank all customers.
     """
 
     spark: SparkSession
@@ -30,6 +35,7 @@ class ShopModel:
     as_of: dt.date | str = DEFAULT_AS_OF
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT
     raw_overrides: dict = field(default_factory=dict)
+    after: dt.date | None = None
     persisted: list = field(default_factory=list)
 
     def keep(self, *names: str) -> None:
@@ -93,7 +99,12 @@ class ShopModel:
 
     @cached_property
     def history(self) -> DataFrame:
-        return orders.customer_order_history(self.enriched, self.customers).checkpoint(eager=True)
+        checkpoint_root(self.spark)
+        enriched = self.enriched
+        if self.after is not None:
+            later = self.orders.where(~F.col("is_voided") & (F.col("order_date") > F.lit(self.after))).select(F.col("customer_id").alias("_later")).distinct()
+            enriched = enriched.join(later, F.col("customer_id").eqNullSafe(F.col("_later")), "left_semi")
+        return orders.customer_order_history(enriched, self.customers).checkpoint(eager=True)
 
     @cached_property
     def kept_orders(self) -> DataFrame:
@@ -105,7 +116,7 @@ class ShopModel:
 
     @cached_property
     def quartiles(self) -> DataFrame:
-        return customers.ltv_quartiles(self.history)
+        return customers.ltv_quartiles(self.history if self.after is None else self.kept_orders)
 
     @cached_property
     def lifetime(self) -> DataFrame:

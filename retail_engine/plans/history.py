@@ -50,10 +50,10 @@ def empty_history(spark: SparkSession) -> DataFrame:
 def snapshot_customers(history: DataFrame, customers: DataFrame, run_at: dt.datetime | str) -> DataFrame:
     """One snapshot run: open versions for new ids and for ids whose tracked values changed
     (NULL equal to NULL), closing the replaced versions at ``run_at``."""
-    return _snapshot(history, customers, run_at)[0]
+    return snapshot_changes(history, customers, run_at)[0]
 
 
-def _snapshot(history: DataFrame, customers: DataFrame, run_at: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
+def snapshot_changes(history: DataFrame, customers: DataFrame, run_at: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
     """(history after the run, versions the run opens)."""
     r = utc_timestamp(run_at)
     current = latest_per_key(customers, "customer_id", _latest_order())
@@ -87,7 +87,7 @@ def snapshot_customer_status(
     """
     stored = read_latest(spark, table_root)
     history = empty_history(spark) if stored is None else stored.select(*HISTORY_COLUMNS)
-    result, opened = _snapshot(history, customers, run_at)
+    result, opened = snapshot_changes(history, customers, run_at)
     if stored is None or not opened.isEmpty():
         write_version(result, table_root)
     return read_latest(spark, table_root).select(*HISTORY_COLUMNS)

@@ -97,13 +97,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small text file (used to mark a table version as complete)."""
+    """Write a small text file (used to mark a table version as complete); it appears whole or not at all."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    written = hpath.suffix(".writing")
+    out = fs.create(written, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(written, hpath):
+        raise OSError(f"{path} exists or cannot be written")
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
