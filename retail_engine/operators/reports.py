@@ -37,6 +37,11 @@ def daily_revenue_kpis(sequence: DataFrame) -> DataFrame:
         F.sum("net_revenue").cast("decimal(28,2)").alias("net_revenue"),
         F.count("order_total").alias("_totals"),
     )
+    return running_revenue_kpis(daily)
+
+
+def running_revenue_kpis(daily: DataFrame) -> DataFrame:
+    """Averages, month-to-date and 7-row figures of daily sums, where ``_totals`` counts orders with a total."""
     # One row per day: these windows run over a table bounded by the calendar.
     month_w = (
         Window.partitionBy(F.trunc("order_date", "month"))

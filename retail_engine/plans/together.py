@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_engine.functions.frames import union_all
 from retail_engine.session import list_dirs, path_exists, read_marker, write_marker
 
+# Folders that a table may consist of before an append writes it anew as one.
+MOST_PARTS = 64
+
 _RUN = "run="
 _DONE = "_COMMITTED"
 
@@ -55,6 +58,8 @@ class TablesTogether:
         """
         run = run or self.run + 1
         parts = dict(self.parts)
+        full = [name for name in append if len(parts.get(name, ())) >= MOST_PARTS]
+        replace = {**replace, **{name: self.read(name).unionByName(append[name]) for name in full}}
         for name, rows in {**append, **replace}.items():
             part = f"{self._folder(run)}/{name}"
             rows.write.mode("overwrite").partitionBy(*partition_by.get(name, ())).parquet(f"{self.root}/{part}")

@@ -986,6 +986,7 @@ def reference_sql() -> dict[str, str]:
         "stream_event_pages": STREAM_EVENT_PAGES,
         "stream_clean_marketing_events": STREAM_CLEAN_MARKETING_EVENTS,
         "stream_campaign_funnel": STREAM_CAMPAIGN_FUNNEL,
+        "stream_daily_revenue": DAILY_REVENUE_KPIS,
         "stream_hourly_event_counts": STREAM_HOURLY_EVENT_COUNTS,
         "replay_customer_history": REPLAY_CUSTOMER_HISTORY,
         "snapshot_customer_status": SNAPSHOT_CUSTOMER_STATUS,

@@ -15,6 +15,7 @@ from retail_engine.operators import reports
 from retail_engine.schemas import schema_of
 from retail_engine.session import job, scratch_dir
 from retail_engine.streaming.pipelines import stream_deduped_events, stream_event_pages as _pages
+from retail_engine.streaming.revenue import stream_daily_revenue as _daily_revenue
 
 CLEAN_STREAM_COLUMNS = [
     "event_id", "event_type", "customer_id", "occurred_at", "event_month", "campaign_id", "revenue",
@@ -69,3 +70,12 @@ def stream_hourly_event_counts(spark: SparkSession, root: str, state: str | None
         F.count_if(F.col("customer_type") == "known").alias("known_customer_events"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
     )
+
+
+@job
+def stream_daily_revenue(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream orders and payments into the daily revenue KPIs, which are current after every batch."""
+    work = state or scratch_dir(spark, "stream-revenue")
+    for _ in range(2):
+        table = _daily_revenue(spark, _source(root, "shop_orders"), _source(root, "shop_payments"), f"{work}/days", f"{work}/checkpoint")
+    return table.read()

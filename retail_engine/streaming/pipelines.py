@@ -20,7 +20,8 @@ from retail_engine.schemas import schema_of
 from retail_engine.sources.feed import as_raw_events, explode_event_pages, flatten_events
 
 
-def _file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None):
+def file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Rows of a raw table's files as they land, at most ``max_files`` new files in a batch."""
     reader = spark.readStream.schema(schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -39,7 +40,7 @@ def stream_event_pages(
     Progress lives in ``checkpoint``: a restart resumes after the last committed
     micro-batch, and the file sink's log keeps a replayed batch from landing twice.
     """
-    pages = _file_stream(spark, pages_dir, "feed_pages", max_files)
+    pages = file_stream(spark, pages_dir, "feed_pages", max_files)
     flat = flatten_events(explode_event_pages(pages), F.col("run_id"), F.col("landed_at"))
     query = (
         as_raw_events(flat)
@@ -81,7 +82,7 @@ def stream_deduped_events(
 ) -> DedupedEvents:
     """Keep the deduplicated event table current as raw event files arrive, then stop."""
     table = DedupedEvents(spark, table_path)
-    events = _file_stream(spark, events_dir, "marketing_events", max_files)
+    events = file_stream(spark, events_dir, "marketing_events", max_files)
     query = (
         events.writeStream.foreachBatch(table.merge)
         .option("checkpointLocation", checkpoint)

@@ -69,6 +69,7 @@ JOBS = {
     "stream_event_pages": stream_jobs.stream_event_pages,
     "stream_clean_marketing_events": stream_jobs.stream_clean_marketing_events,
     "stream_campaign_funnel": stream_jobs.stream_campaign_funnel,
+    "stream_daily_revenue": stream_jobs.stream_daily_revenue,
     "stream_hourly_event_counts": stream_jobs.stream_hourly_event_counts,
     "replay_customer_history": jobs.replay_customer_history,
     "snapshot_customer_status": jobs.snapshot_customer_status,
