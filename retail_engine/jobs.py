@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_engine.functions import money
 from retail_engine.functions.keys import add_surrogate_key
-from retail_engine.operators import accounts, customers, events, orders, point_in_time, products, quality, reports
+from retail_engine.operators import accounts, customers, events, facts, orders, point_in_time, products, quality, reports
 from retail_engine.plans import build, catch_up, history, incremental, ingest, refresh
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
 from retail_engine.plans.together import TablesTogether
@@ -153,7 +153,7 @@ def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer row: lifetime value, quartile segment, preferred payment method and review habits."""
+    """Per customer: lifetime value, quartile segment, preferred payment method and review habits."""
     return _model(spark, root).lifetime
 
 
@@ -225,8 +225,9 @@ def ltv_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Daily KPIs of completed fact orders with payment mix, month-to-date totals and a 7-row average."""
-    return _model(spark, root).daily_revenue
+    """Daily KPIs of completed orders with payment mix, month-to-date totals and a 7-row average."""
+    m = _model(spark, root)
+    return reports.daily_revenue(facts.with_payments(orders.customer_order_history(m.enriched, m.customers), m.attempts))
 
 
 @job
@@ -250,7 +251,8 @@ def ltv_distribution(spark: SparkSession, root: str) -> DataFrame:
 @job
 def channel_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Session conversion and revenue per channel, with campaign funnel counts matched by name."""
-    return _model(spark, root).channel_funnel
+    m = _model(spark, root)
+    return reports.channel_funnel(m.sessions, m.sequence, m.campaign_funnel)
 
 
 @job

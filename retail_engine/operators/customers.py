@@ -134,7 +134,7 @@ def customer_lifetime(
     as_of: dt.date | str | None = None,
     quartiles: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per cleaned customer row: lifetime figures, quartile segment, payment and review habits.
+    """One row per row of ``customers``: lifetime figures, quartile segment, payment and review habits.
 
     ``history`` is the customer order history (non-voided, sequenced orders).
     Quartiles rank every customer id that has orders, before joining customers;

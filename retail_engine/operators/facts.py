@@ -11,6 +11,23 @@ from retail_engine.functions.columns import utc_timestamp
 
 
 
+def with_payments(history: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Order history with its payment columns; ``attempts`` holds one row per order id (see ``payment_attempts``)."""
+    pay = attempts.select(
+        "order_id",
+        F.col("primary_payment_method").alias("payment_method"),
+        F.col("primary_payment_status").alias("payment_status"),
+        "payment_is_successful", "payment_is_refunded", "total_payment_attempts", "total_amount_collected",
+        "total_amount_refunded", "failed_attempt_count", "had_payment_retry", "minutes_to_payment_success",
+    )
+    return history.join(pay, "order_id", "left").withColumns({
+        "has_coupon": F.col("coupon_code").isNotNull(),
+        "net_amount_collected": F.col("total_amount_collected") - F.col("total_amount_refunded"),
+        "is_fully_paid": F.coalesce(F.col("total_amount_collected") >= F.col("order_total"), F.lit(False)),
+        "had_payment_retry": F.coalesce(F.col("had_payment_retry"), F.lit(False)),
+    })
+
+
 def fact_orders(
     history: DataFrame,
     attempts: DataFrame,
@@ -23,26 +40,11 @@ def fact_orders(
     ``dim_customers`` one row per customer id (built from current customer rows), so
     the fact keeps exactly one row per history row.
     """
-    pay = attempts.select(
-        "order_id",
-        F.col("primary_payment_method").alias("payment_method"),
-        F.col("primary_payment_status").alias("payment_status"),
-        "payment_is_successful", "payment_is_refunded", "total_payment_attempts", "total_amount_collected",
-        "total_amount_refunded", "failed_attempt_count", "had_payment_retry", "minutes_to_payment_success",
-    )
     dims = dim_customers.select("customer_id", "customer_segment", "customer_tier", "churn_status", "is_referred")
     stamp = F.current_timestamp() if loaded_at is None else utc_timestamp(loaded_at)
     day_name = F.date_format("order_date", "E")
     resolution = F.col("days_to_resolution")
-    joined = (
-        history.join(pay, "order_id", "left")
-        .join(dims, "customer_id", "left")
-        .withColumns({
-            "net_amount_collected": F.col("total_amount_collected") - F.col("total_amount_refunded"),
-            "is_fully_paid": F.coalesce(F.col("total_amount_collected") >= F.col("order_total"), F.lit(False)),
-            "had_payment_retry": F.coalesce(F.col("had_payment_retry"), F.lit(False)),
-        })
-    )
+    joined = with_payments(history, attempts).join(dims, "customer_id", "left")
     return joined.select(
         "order_id", "customer_id", "order_date",
         F.trunc("order_date", "month").alias("order_month"),
@@ -51,7 +53,7 @@ def fact_orders(
         day_name.alias("order_day_of_week"),
         F.coalesce(day_name.isin("Sat", "Sun"), F.lit(False)).alias("is_weekend_order"),
         "order_status", "fulfilment_status", "is_completed_order", "is_returned", "is_voided", "coupon_code",
-        F.col("coupon_code").isNotNull().alias("has_coupon"),
+        "has_coupon",
         "customer_name", "customer_email", "country_code", "customer_signup_date", "customer_account_status",
         "days_since_signup", "customer_order_number", "is_first_order", "previous_order_date",
         "days_since_previous_order", "customer_segment", "customer_tier", "churn_status", "is_referred",

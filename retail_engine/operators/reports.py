@@ -149,7 +149,7 @@ def cohort_retention(sequence: DataFrame) -> DataFrame:
         "retained_customers",
         "cohort_size",
         pct("retained_customers", "cohort_size", 1, "decimal(5,1)").alias("retention_rate_pct"),
-    )
+    ).orderBy("cohort_month", "months_since_first_order")
 
 
 def ltv_distribution(dim_customers: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def ltv_distribution(dim_customers: DataFrame) -> DataFrame:
         pct("churning_customers", n, 1, "decimal(5,1)").alias("churn_rate_pct"),
         round_div(unscaled("_ltv", 2) * F.lit(100), unscaled("_grand_total", 2), 2, "decimal(18,2)")
         .alias("pct_of_total_revenue"),
-    )
+    ).orderBy(F.desc("total_ltv"), "customer_segment", "customer_tier", "country_code")
 
 
 def campaign_funnel(events: DataFrame, with_rates: bool = True) -> DataFrame:
@@ -313,7 +313,7 @@ def channel_funnel(sessions: DataFrame, fact: DataFrame, funnel: DataFrame) -> D
         F.coalesce("api_revenue", _zero()).cast("decimal(28,2)").alias("api_tracked_revenue"),
         F.coalesce("add_to_cart_rate", zero).cast("decimal(10,1)").alias("add_to_cart_rate"),
         F.coalesce("checkout_conversion_rate", zero).cast("decimal(10,1)").alias("checkout_conversion_rate"),
-    )
+    ).orderBy(F.desc("total_revenue"), "channel")
 
 
 def revenue_by_region_month(sequence: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ class ShopModel:
 
     Intermediate relations are plain DataFrames; the customer order history, which
     feeds the customer marts and the fact, is checkpointed once so its sequencing
-    runs a single time and later plans start from stored rows.
+    runs a single time and later plans start from stored rows; without ``store_history``
+    it is only cached, until ``release``.
 
     With ``after``, the history and what is built from it cover only customers with an order dated later.  Their
     rows are those of the full history, as value quartiles still rank all customers.
@@ -36,6 +37,7 @@ class ShopModel:
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT
     raw_overrides: dict = field(default_factory=dict)
     after: dt.date | None = None
+    store_history: bool = True
     persisted: list = field(default_factory=list)
 
     def keep(self, *names: str) -> None:
@@ -99,12 +101,16 @@ class ShopModel:
 
     @cached_property
     def history(self) -> DataFrame:
-        checkpoint_root(self.spark)
         enriched = self.enriched
         if self.after is not None:
             later = self.orders.where(~F.col("is_voided") & (F.col("order_date") > F.lit(self.after))).select(F.col("customer_id").alias("_later")).distinct()
             enriched = enriched.join(later, F.col("customer_id").eqNullSafe(F.col("_later")), "left_semi")
-        return orders.customer_order_history(enriched, self.customers).checkpoint(eager=True)
+        history = orders.customer_order_history(enriched, self.customers)
+        if not self.store_history:
+            self.persisted.append(history.persist(StorageLevel.MEMORY_AND_DISK))
+            return history
+        checkpoint_root(self.spark)
+        return history.checkpoint(eager=True)
 
     @cached_property
     def kept_orders(self) -> DataFrame:
@@ -120,25 +126,20 @@ class ShopModel:
 
     @cached_property
     def lifetime(self) -> DataFrame:
-        return customers.customer_lifetime(self.history, self.customers, self.reviews, self.as_of, self.quartiles)
+        current = orders.current_customers(self.customers).drop("_loaded_at")
+        return customers.customer_lifetime(self.history, current, self.reviews, self.as_of, self.quartiles)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
         return customers.dim_customers(self.lifetime, self.as_of)
 
-    @cached_property
-    def current_dim_customers(self) -> DataFrame:
-        current = orders.current_customers(self.customers).drop("_loaded_at")
-        lifetime = customers.customer_lifetime(self.history, current, self.reviews, self.as_of, self.quartiles)
-        return customers.dim_customers(lifetime, self.as_of)
-
     @cached_property
     def dim_products(self) -> DataFrame:
         return products.dim_products(self.products, self.order_items, self.reviews)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.fact_orders(self.history, self.attempts, self.current_dim_customers, self.loaded_at)
+        return facts.fact_orders(self.history, self.attempts, self.dim_customers, self.loaded_at)
 
     @cached_property
     def daily_revenue(self) -> DataFrame:
@@ -228,10 +229,10 @@ def build_marts(
         for name in ("shop_customers", "shop_orders", "shop_order_items", "shop_products", "shop_payments",
                      "shop_sessions", "shop_reviews", "marketing_events")
     }
-    model = ShopModel(spark, raw_root, as_of, loaded_at, raw_overrides=snapshot)
+    model = ShopModel(spark, raw_root, as_of, loaded_at, raw_overrides=snapshot, store_history=False)
     # Cleaned tables and shared intermediates feed several marts each.
     model.keep("customers", "orders", "order_items", "payments", "reviews", "sessions", "marketing_events",
-               "enriched", "attempts", "dim_customers", "current_dim_customers", "fact")
+               "enriched", "attempts", "dim_customers", "fact")
     try:
         relations = _relations(model)
         for name in CLEANED:

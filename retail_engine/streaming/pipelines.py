@@ -2,9 +2,9 @@
 
 * Feed pages stream statelessly into the raw event table (append sink).
 * Raw events are merged into a deduplicated event table in ``foreachBatch``; the latest
-  delivery wins even when it arrives much later.  Every micro-batch writes the table's
-  next version and then commits it, so a stop at any point loses nothing and a replayed
-  micro-batch that was committed changes nothing.
+  delivery wins even when it arrives much later.  A micro-batch only adds its own deliveries
+  and then commits them, so what is written follows the batch; readers pick the latest.  A stop
+  at any point loses nothing and a replayed micro-batch that was committed changes nothing.
 * Reports over the events are computed from the deduplicated table and so are exact after
   any restart.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_engine.operators.cleaning import event_delivery_order, latest_per_key, type_marketing_events
-from retail_engine.plans.tables import read_latest, versions_of, write_version
+from retail_engine.plans.together import MOST_PARTS, TablesTogether
 from retail_engine.schemas import schema_of
 from retail_engine.sources.feed import as_raw_events, explode_event_pages, flatten_events
 
@@ -63,18 +63,27 @@ class DedupedEvents:
         self.schema = schema_of("marketing_events")
 
     def read(self) -> DataFrame:
-        stored = read_latest(self.spark, self.path, self.schema)
-        return self.spark.createDataFrame([], self.schema) if stored is None else stored
+        return self._latest(TablesTogether(self.spark, self.path).read("events", self.schema))
+
+    def _latest(self, deliveries: DataFrame) -> DataFrame:
+        return latest_per_key(deliveries, "event_id", event_delivery_order())
 
     def read_clean(self) -> DataFrame:
         return type_marketing_events(self.read())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge raw rows into the table's version of this micro-batch, unless that was committed before."""
-        version = batch_id + 1
-        if version not in versions_of(self.spark, self.path):
-            rows = self.read().unionByName(batch.select(*self.schema.fieldNames()))
-            write_version(latest_per_key(rows, "event_id", event_delivery_order()), self.path, version=version)
+        """Add a micro-batch's raw rows, unless that was done before.
+
+        Once the table consists of many small parts, it is written anew with only the latest deliveries.
+        """
+        tables = TablesTogether(batch.sparkSession, self.path)
+        if tables.run > batch_id:
+            return
+        added = self._latest(batch.select(*self.schema.fieldNames()))
+        if len(tables.parts.get("events", ())) < MOST_PARTS:
+            tables.commit(append={"events": added}, run=batch_id + 1)
+        else:
+            tables.commit(replace={"events": self._latest(tables.read("events", self.schema).unionByName(added))}, run=batch_id + 1)
 
 
 def stream_deduped_events(

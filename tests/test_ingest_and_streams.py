@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_engine.operators import events as event_ops
 from retail_engine.plans import ingest
+from retail_engine.plans.together import TablesTogether
 from retail_engine.schemas import schema_of
 from retail_engine.sources import feed
 from retail_engine.streaming.pipelines import DedupedEvents, stream_deduped_events, stream_event_pages
@@ -207,8 +208,22 @@ def test_event_merge_survives_stops(spark):
                      for e in ("e1", "e2"))
     table = DedupedEvents(spark, path)
     table.merge(first, 0)
-    first.write.parquet(f"{path}/v=000002")  # what a stopped write of the second batch left behind, without its marker
+    first.write.parquet(f"{path}/run=000002/events")  # what a stopped write of the second batch left behind, without its marker
     assert [r.event_id for r in table.read().collect()] == ["e1"]
     for _ in range(2):
         table.merge(second, 1)
         assert sorted(r.event_id for r in table.read().collect()) == ["e1", "e2"]
+
+
+def test_event_batches_are_added_and_now_and_then_written_as_one(spark, monkeypatch):
+    monkeypatch.setattr("retail_engine.streaming.pipelines.MOST_PARTS", 2)
+    path = tempfile.mkdtemp(prefix="stream-parts-") + "/events"
+    table, parts = DedupedEvents(spark, path), []
+    for number in range(4):
+        day = dt.datetime(2024, 2, 1 + number)
+        rows = [_ev(e, "search", f"c{number}", 1, "2024-01-05T10:00:00Z", day, "b") for e in ("e", f"e{number}")]
+        table.merge(raw(spark, "marketing_events", rows, stamp_col=None), number)
+        stored = TablesTogether(spark, path)
+        parts.append((len(stored.parts["events"]), stored.read("events").count()))
+        assert {r.event_id: r.campaign_id for r in table.read().collect()} == {**{f"e{i}": f"c{i}" for i in range(number + 1)}, "e": f"c{number}"}
+    assert parts == [(1, 2), (2, 4), (1, 4), (2, 6)]

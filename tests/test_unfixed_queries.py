@@ -101,12 +101,26 @@ def test_daily_revenue_reconciles_with_completed_fact(model):
 
 
 def test_dimensions_have_declared_grain(model, sf01, spark):
-    assert model.dim_customers.count() == model.customers.count()
+    ids = [r.customer_id for r in model.dim_customers.select("customer_id").collect()]
+    assert len(ids) == len(set(ids)) == model.customers.select("customer_id").distinct().count() < model.customers.count()
     assert model.dim_products.count() == model.products.count()
     funnel_rows = model.channel_funnel.count()
     assert funnel_rows >= model.sessions.select("channel").distinct().count()
 
 
+def test_reports_from_orders_equal_those_from_the_fact(spark, sf01, model):
+    for job, from_fact in ((jobs.daily_revenue, model.daily_revenue), (jobs.channel_funnel, model.channel_funnel)):
+        assert Counter(map(tuple, job(spark, sf01).collect())) == Counter(map(tuple, from_fact.collect()))
+
+
+def test_reports_are_sorted(spark, sf01, model):
+    cohorts = [(r.cohort_month, r.months_since_first_order) for r in jobs.cohort_retention(spark, sf01).collect()]
+    assert cohorts == sorted(cohorts)
+    for report, value in ((model.ltv_distribution, "total_ltv"), (jobs.channel_funnel(spark, sf01), "total_revenue")):
+        values = [r[value] for r in report.collect()]
+        assert values == sorted(values, reverse=True)
+
+
 def test_value_distribution_shares_sum_to_positive_total(model):
     rows = model.ltv_distribution.collect()
     assert sum(r.customer_count for r in rows) == model.dim_customers.count()
