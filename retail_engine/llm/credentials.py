@@ -175,25 +175,25 @@ def _tokens_apart(text: str, spans: list[Span]) -> Iterable[tuple[int, int]]:
 
 
 def labelled_tokens(docs: DataFrame, sample_docs: int = TRAIN_DOCS, values: int = TRAIN_VALUES) -> pd.DataFrame:
-    """Credentials by kind, and ordinary long tokens (kind null), from a sample of whole documents.
+    """Credentials by kind from all documents, and ordinary long tokens (kind null) from a sample of them.
 
-    The sample is about ``sample_docs`` documents by a hash of doc_id, and of what they hold about ``values`` of each
-    kind stay, by a hash of the value.
+    The sample is about ``sample_docs`` documents by a hash of doc_id.  Of what is found about ``values`` of each kind
+    stay, by a hash of the value, so a kind is learned however rare it is among all documents.
     """
     ship_library(docs)
     part = sample_docs / max(1, docs.count())
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 30)) < part * (1 << 30)).where("text is not null")
+    sampled = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 30)) < part * (1 << 30)
 
     @F.pandas_udf("array<struct<kind:string,value:string>>")
-    def of_text(texts: pd.Series) -> pd.Series:
+    def of_text(texts: pd.Series, sampled: pd.Series) -> pd.Series:
         out = []
-        for text in texts:
+        for text, more in zip(texts, sampled):
             spans = pattern_spans(text)
             found = [{"kind": k, "value": ASSIGN.match(text, a)[2] if k == "assign" else text[a:b]} for k, a, b in spans]
-            out.append(found + [{"kind": None, "value": text[a:b]} for a, b in _tokens_apart(text, spans)])
+            out.append(found + [{"kind": None, "value": text[a:b]} for a, b in (_tokens_apart(text, spans) if more else ())])
         return pd.Series(out)
 
-    found = sample.select(F.explode(of_text("text")).alias("x")).select("x.*").distinct()
+    found = docs.where("text is not null").select(F.explode(of_text("text", sampled)).alias("x")).select("x.*").distinct()
     ranked = found.groupBy("kind").agg(F.count("*").alias("n")).withColumnRenamed("kind", "of")
     near = found.join(F.broadcast(ranked), F.col("kind").eqNullSafe(F.col("of")))
     chance = F.pmod(F.xxhash64("value"), F.lit(1 << 30)) / F.lit(1 << 30)
