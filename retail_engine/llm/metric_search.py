@@ -8,6 +8,7 @@ distances to page centres bound what a page can hold.
 from __future__ import annotations
 
 import heapq
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -22,19 +23,22 @@ BLOCK_ROWS = 8192
 BLOCK_QUERIES = 2048
 #: Distances are rounded; bounds give way by this share so that no tie is lost.
 SLACK = 1e-7
+#: Whole numbers that a float holds exactly, and the highest long.
+EXACT, LONGEST = 2.0**53, 2**63 - 1
 
 
 class MetricTree:
     """An M-tree over the rows of ``vectors``.
 
     A page holds up to PAGE entries: vectors on the lowest level, else pages with a centre and covering
-    radius.  Each entry keeps its distance to the centre of the page that holds it.
+    radius.  Each entry keeps its distance to the centre of the page that holds it.  ``vectors`` are whole numbers.
     """
 
-    def __init__(self, vectors: np.ndarray, reach: float) -> None:
-        norms = (vectors * vectors).sum(axis=1)
-        self.points = np.c_[vectors, np.sqrt(np.maximum(reach - norms, 0))]
-        self.size, self.reach = vectors.shape[1], reach
+    def __init__(self, vectors: np.ndarray) -> None:
+        self.whole, real = vectors, vectors.astype(float)
+        norms = (real * real).sum(axis=1)
+        self.size, self.reach = vectors.shape[1], float(norms.max(initial=0))
+        self.points = np.c_[real, np.sqrt(np.maximum(self.reach - norms, 0))]
         self.pages: list[tuple[bool, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         self.root = self._page(np.arange(len(vectors)), self.points.mean(axis=0)) if len(vectors) else -1
 
@@ -69,7 +73,11 @@ class MetricTree:
         best: list[tuple[int, int]] = []
         if self.root < 0:
             return best
-        lengths = float(query @ query) + self.reach
+        whole, query = query.tolist(), query.astype(float)
+        squared = float(query @ query)
+        lengths, highest = squared + self.reach, np.sqrt(squared) * np.sqrt(self.reach)
+        # products of floats are exact up to EXACT; beyond it a score may be off by this much, and counts in whole numbers
+        off = 0.0 if highest < EXACT else highest / EXACT * 2 * (self.size + 2)
         limit, todo = np.inf, [(0.0, self.root, None)]
         while todo and todo[0][0] <= limit:
             _, page, to_centre = heapq.heappop(todo)
@@ -84,12 +92,14 @@ class MetricTree:
                 scores = centres @ query
                 if len(best) == k:
                     least = best[-1][0]
-                    if scores.max() < least:
+                    if scores.max() < least - off:
                         continue
                 else:
                     least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k + 1 else -np.inf
-                good = scores >= least
+                good = scores >= least - 2 * off
                 entries, scores = entries[good], scores[good]
+                if off:
+                    scores = [sum(map(mul, whole, self.whole[entry].tolist())) for entry in entries]
                 if len(entries):
                     found = [(int(s), -int(i)) for s, i in zip(scores, ids[entries]) if i != own]
                     best = sorted([*best, *found], reverse=True)[:k]
@@ -105,7 +115,7 @@ class MetricTree:
 
 
 def _matrix(vectors: pd.Series, size: int) -> np.ndarray:
-    out = np.zeros((len(vectors), size))
+    out = np.zeros((len(vectors), size), np.int64)
     for row, v in zip(out, vectors):
         row[: len(v)] = v
     return out
@@ -116,19 +126,17 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
 
     Both tables have ``vec_id`` and ``vector`` (array<long>, no nulls inside; a shorter one counts as filled up with
     zeros).  A row never answers the query of its own id; ties go to the smaller vec_id.  Fewer than
-    ``k`` rows are all returned; null vectors take no part.  Scores are exact while a vector's squared
-    length stays below 2^53; beyond that the job fails rather than round.
+    ``k`` rows are all returned; null vectors take no part.  Scores are exact for vectors of any length, and one beyond
+    the range of a long is returned as that range's end.
 
     Each block of queries meets each block of rows in a task that builds the block's tree; the
     best of each are then ranked.
     """
     ship_library(rows)
     rows, queries = (t.where("vec_id is not null and vector is not null").select("vec_id", "vector") for t in (rows, queries))
-    total, size, reach = rows.agg(F.count("*"), F.max(F.array_size("vector")), F.max(_squared("vector"))).first()
-    asked, width, longest = queries.agg(F.count("*"), F.max(F.array_size("vector")), F.max(_squared("vector"))).first()
+    total, size = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    asked, width = queries.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     size = max(size or 1, width or 1)
-    if max(reach or 0, longest or 0) >= 2.0**53:
-        raise ValueError("vectors are too long for exact scores")
     row_blocks, query_blocks = -(-max(total, 1) // BLOCK_ROWS), -(-max(asked, 1) // BLOCK_QUERIES)
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
@@ -137,9 +145,9 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
 
     def run(near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         near = near.sort_values("vec_id", ignore_index=True)
-        tree, ids = MetricTree(_matrix(near["vector"], size), float(reach or 0)), near["vec_id"].to_numpy()
+        tree, ids = MetricTree(_matrix(near["vector"], size)), near["vec_id"].to_numpy()
         found = [
-            (q, -i, s)
+            (q, -i, max(-LONGEST - 1, min(LONGEST, s)))
             for q, v in zip(asking["vec_id"], _matrix(asking["vector"], size))
             for s, i in tree.search(v, k, ids, q)
         ]
@@ -150,7 +158,3 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
     found = left.cogroup(right).applyInPandas(run, "query_id long, vec_id long, score long")
     order = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
     return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _squared(vector: str):
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
