@@ -8,6 +8,7 @@ name themselves as navigation, adverts, comments and the like go even where they
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -30,12 +31,17 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table th
 RAW = frozenset("script style textarea title noscript iframe template".split())
 DROPPED = RAW | frozenset("head nav footer aside form button select dialog menu svg math object canvas audio video".split())
 DROPPED_ROLES = frozenset("navigation banner complementary contentinfo search form alert alertdialog dialog menu menubar toolbar".split())
-#: Words in class and id that name something else than a page's text.
+#: Words of a class or id that name something else than a page's text.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar "
     "navigation newsletter notice notices notification pagination popup promo related replies respond share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Words that go with these in the name of one part of a page; any other word makes it the name of something else, such as "social-history".
+PART_WORDS = frozenset(
+    "area bar block body bottom box button column container content count entry footer group header inner item items left link links list main outer page "
+    "panel post posts right row section site top unit wrap wrapper".split()
+)
 #: Elements whose id is often made from a heading or their own text, so its words say nothing about their part in the page.
 TITLED = frozenset("a dt figure h1 h2 h3 h4 h5 h6 p section span table".split())
 #: An open element of the key ends where one of these begins.
@@ -63,7 +69,23 @@ def _is_dropped(tag: str, markup: str, in_main: bool) -> bool:
         return False
     if tag in TITLED or "section" in names.get("class", "").split():
         names.pop("id", None)
-    return not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names.values())))
+    parts = ({*re.split(r"[^a-z]+", name)} - {""} for name in " ".join(names.values()).split())
+    return any(not words.isdisjoint(DROPPED_NAMES) and words <= DROPPED_NAMES | PART_WORDS for words in parts)
+
+
+def _tag(markup: str) -> str:
+    return re.match(r"</?([^\s/>]*)", markup)[1].lower()
+
+
+def _after_element(html: str, at: int, tag: str) -> int:
+    """Where the element ends whose content begins at ``at``; elements of the same name may be nested in it."""
+    depth = 1
+    for m in MARKUP.finditer(html, at):
+        if m[0][1] not in "!?" and _tag(m[0]) == tag:
+            depth += -1 if m[0][1] == "/" else 1
+            if not depth:
+                return m.end()
+    return at
 
 
 class _Page:
@@ -75,6 +97,7 @@ class _Page:
         self.main: list[bool] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self.text: list[str] = []
+        self.depth: Counter[str] = Counter()  # open elements of each name
         # open elements: tag, named as no text here or above, inside the main element, first block, hash of the content
         self.open: list[tuple[str, bool, bool, int, xxhash.xxh64]] = [("", False, False, 0, xxhash.xxh64())]
 
@@ -96,12 +119,14 @@ class _Page:
         elif tag not in INLINE and self.open[-1][0] == "p":
             self.end()
         _, dropped, in_main, _, _ = self.open[-1]
+        self.depth[tag] += 1
         self.open.append((tag, dropped or _is_dropped(tag, markup, in_main), in_main or tag in MAIN, len(self.blocks), xxhash.xxh64(tag.encode())))
 
     def end(self) -> None:
         """Close the innermost element and keep its subtree if it may be template."""
         self.flush()
         tag, _, in_main, first, content = self.open.pop()
+        self.depth[tag] -= 1
         self.open[-1][4].update(content.digest())
         prose = in_main and (tag in PROSE or tag in MAIN)
         if len(self.blocks) > first and not prose and tag not in ("html", "body", "td", "tr", "li"):
@@ -117,18 +142,17 @@ def parse_page(html: str) -> _Page:
         if markup[1] in "!?":
             continue
         closing = markup[1] == "/"
-        tag = re.match(r"[^\s/>]+", markup[1 + closing :])[0].lower()
+        tag = _tag(markup)
         if tag in INLINE:
             if closing or not _is_dropped(tag, markup, page.open[-1][2]):
                 continue
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else at
+            at = _after_element(html, at, tag)
         elif tag in VOID:
             page.text.append(" ")
             if tag == "hr":
                 page.flush()
         elif closing:
-            if any(e[0] == tag for e in page.open):
+            if page.depth[tag]:
                 while page.open[-1][0] != tag:
                     page.end()
                 page.end()

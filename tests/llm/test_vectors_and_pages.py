@@ -59,6 +59,18 @@ def test_top_inner_products_match_brute_force(spark, monkeypatch):
     assert metric_search.top_inner_products(table.where("false"), table, 5).count() == 0
 
 
+def test_long_vectors_have_exact_scores(spark):
+    """Products here lie near each other far beyond what a float holds, and one beyond a long."""
+    rng = random.Random(4)
+    rows = [(i, [rng.choice([1, -1]) * (10**9 + rng.randrange(3)), rng.randrange(5)]) for i in range(300)]
+    rows += [(300 + i, [rng.randrange(5), rng.randrange(5)]) for i in range(300)] + [(600, [2**62, 7])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = metric_search.top_inner_products(table, table.where("vec_id % 50 = 0"), 5).collect()
+    for q, v in rows[::50]:
+        best = sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in rows if i != q)[:5]
+        assert sorted((r["rank"], r.score, r.vec_id) for r in found if r.query_id == q) == [(k + 1, min(-s, 2**63 - 1), i) for k, (s, i) in enumerate(best)]
+
+
 def test_nearest_vectors_of_the_table(spark, sf001):
     rows = {r.vec_id: [math.floor(256 * x) for x in r.embedding] for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
     found = queries.nearest_by_inner_product(spark, sf001).collect()
@@ -112,6 +124,18 @@ def test_ids_made_from_headings_drop_no_text(around):
     assert [b for b, named in zip(page.blocks, page.named) if not named] == ["A", "B", "C"]
 
 
+def test_names_of_other_things_drop_no_text():
+    kept = "<p class='ad-hoc'>A</p><div class='social-history'>B</div><div class='restaurant-menu'>C</div><h2 class='notice-period'>D</h2><p>E <span class='share-price'>5</span></p>"
+    gone = "<div class='ad'>F</div><div class='x share-links'>G</div><p>H <span class='notice'><span>in</span> out</span><a class='ad'>I</a></p>"
+    page = page_text.parse_page(f"<article>{kept}{gone}</article>")
+    assert [b for b, named in zip(page.blocks, page.named) if not named] == ["A", "B", "C", "D", "E 5", "H"]
+
+
+def test_deep_unclosed_elements_take_little_time():
+    page = page_text.parse_page("<div>" * 40_000 + "text" + "</section>" * 40_000)
+    assert page.blocks == ["text"]
+
+
 def test_pages_of_the_table_give_their_articles(spark, sf001):
     found = queries.page_main_text(spark, sf001).collect()
     assert all(r.text and r.n_chars == len(r.text) and "©" not in r.text for r in found)
