@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_engine.functions import money
 from retail_engine.functions.keys import add_surrogate_key
-from retail_engine.operators import accounts, customers, events, facts, orders, point_in_time, products, quality, reports
+from retail_engine.operators import accounts, checkouts, customers, events, facts, orders, point_in_time, products, quality, quarantine, reports
 from retail_engine.plans import build, catch_up, history, incremental, ingest, refresh
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
 from retail_engine.plans.together import TablesTogether
@@ -331,6 +331,20 @@ def link_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
     return accounts.link_customer_accounts(m.customers, m.kept_orders)
 
 
+@job
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than chance would give."""
+    return products.products_bought_together(_model(spark, root).order_items)
+
+
+@job
+def find_abandoned_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts of known customers that no purchase followed within a day, with the cart and the address to write to."""
+    m = _model(spark, root)
+    latest = m.customers.groupBy("customer_id").agg(F.max(F.struct("_loaded_at", "email")).alias("last"))
+    return checkouts.find_abandoned_checkouts(m.marketing_events, latest.select("customer_id", "last.email"))
+
+
 # Quality checks -------------------------------------------------------------------
 
 @job
@@ -408,6 +422,13 @@ def check_source_freshness(spark: SparkSession, root: str, now=DEFAULT_CHECK_TIM
     return quality.check_source_freshness({n: read_raw(spark, root, n) for n in RAW_SHOP_TABLES}, now)
 
 
+@job
+def quarantine_invalid_rows(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Store cleaned rows fit for the marts apart from the others; returns the others' ids and faults."""
+    stored = TablesTogether(spark, state or scratch_dir(spark, "quarantine"))
+    return quarantine.quarantine_invalid_rows(_clean_tables(_model(spark, root)), stored)
+
+
 @job
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Every declared and hand-written data test with its failure count and status."""

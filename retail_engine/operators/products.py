@@ -127,3 +127,23 @@ def dim_products(products: DataFrame, items: DataFrame, reviews: DataFrame) -> D
         F.coalesce(avg_rating >= 4.5, F.lit(False)).alias("is_top_rated"),
         ((revenue >= 500) & (F.coalesce(avg_rating, F.lit(0)) < 3)).alias("has_quality_alert"),
     )
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than by chance (``lift`` above 1).
+
+    ``items`` are cleaned order lines; a product counts once per order.  Pairs are only formed within an order and are
+    counted before they are shuffled.
+    """
+    lines = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    other = lines.withColumnRenamed("product_id", "other_product_id")
+    pairs = lines.join(other, "order_id").where("product_id < other_product_id").groupBy("product_id", "other_product_id")
+    totals = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
+    others = totals.select(F.col("product_id").alias("other_product_id"), F.col("product_orders").alias("other_orders"))
+    counted = pairs.agg(F.count(F.lit(1)).alias("orders_together")).join(totals, "product_id").join(others, "other_product_id")
+    orders = lines.agg(F.count_distinct("order_id")).scalar()
+    chance = F.col("product_orders").cast("double") * F.col("other_orders")
+    return counted.select(
+        "product_id", "other_product_id", "orders_together", "product_orders", "other_orders",
+        (F.col("orders_together").cast("double") * orders / chance).alias("lift"),
+    )

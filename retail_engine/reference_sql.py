@@ -924,6 +924,31 @@ FROM reached r LEFT JOIN summ s ON s.customer_id = r.b GROUP BY r.a
 """
 
 
+PRODUCTS_BOUGHT_TOGETHER = f"""{BASE},
+l AS (SELECT DISTINCT order_id, product_id FROM clean_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM l GROUP BY 1)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together, any_value(x.orders) AS product_orders,
+       any_value(y.orders) AS other_orders,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM l) / (any_value(x.orders)::DOUBLE * any_value(y.orders)) AS lift
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n x ON x.product_id = a.product_id JOIN n y ON y.product_id = b.product_id GROUP BY 1, 2
+"""
+
+FIND_ABANDONED_CHECKOUTS = f"""{BASE},
+known AS (SELECT * FROM clean_marketing_events WHERE customer_id IS NOT NULL AND occurred_at IS NOT NULL),
+c AS (SELECT * FROM known k WHERE event_type = 'checkout_started' AND NOT EXISTS (
+        SELECT 1 FROM known p WHERE p.event_type = 'purchase' AND p.customer_id = k.customer_id
+        AND p.occurred_at BETWEEN k.occurred_at AND k.occurred_at + INTERVAL 24 HOUR)),
+cart AS (SELECT c.event_id, list_sort(list(DISTINCT a.product_id)) AS products
+         FROM c JOIN known a ON a.customer_id = c.customer_id AND a.event_type = 'add_to_cart' AND a.product_id IS NOT NULL
+         AND a.occurred_at BETWEEN c.occurred_at - INTERVAL 24 HOUR AND c.occurred_at GROUP BY 1),
+mail AS (SELECT * FROM (SELECT customer_id, email, row_number() OVER (
+           PARTITION BY customer_id ORDER BY _loaded_at DESC, email DESC NULLS LAST) AS rn FROM clean_customers) WHERE rn = 1)
+SELECT c.event_id, c.customer_id, c.occurred_at, CAST(coalesce(cart.products, []) AS BIGINT[]) AS cart_products, mail.email
+FROM c LEFT JOIN cart ON c.event_id = cart.event_id LEFT JOIN mail ON c.customer_id = mail.customer_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -961,6 +986,8 @@ def reference_sql() -> dict[str, str]:
         "attribute_revenue_to_campaigns": ATTRIBUTE_REVENUE_TO_CAMPAIGNS,
         "match_orders_to_customer_history": MATCH_ORDERS_TO_CUSTOMER_HISTORY,
         "link_customer_accounts": LINK_CUSTOMER_ACCOUNTS,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+        "find_abandoned_checkouts": FIND_ABANDONED_CHECKOUTS,
         "payment_retry_outcomes": PAYMENT_RETRY_OUTCOMES,
         "review_sentiment_by_category": REVIEW_SENTIMENT_BY_CATEGORY,
         "check_unique": CHECK_UNIQUE,

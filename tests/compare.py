@@ -29,6 +29,8 @@ def _norm(v, json_cols: bool = False):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, Decimal):

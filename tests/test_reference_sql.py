@@ -44,6 +44,8 @@ JOBS = {
     "attribute_revenue_to_campaigns": jobs.attribute_revenue_to_campaigns,
     "match_orders_to_customer_history": jobs.match_orders_to_customer_history,
     "link_customer_accounts": jobs.link_customer_accounts,
+    "products_bought_together": jobs.products_bought_together,
+    "find_abandoned_checkouts": jobs.find_abandoned_checkouts,
     "payment_retry_outcomes": jobs.payment_retry_outcomes,
     "review_sentiment_by_category": jobs.review_sentiment_by_category,
     "check_unique": jobs.check_unique,
