@@ -9,12 +9,11 @@ starts anew below the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from retail_engine.operators import reports
 from retail_engine.schemas import schema_of
 from retail_engine.session import job, scratch_dir
-from retail_engine.streaming.pipelines import stream_deduped_events, stream_event_pages as _pages
+from retail_engine.streaming.event_reports import FUNNEL_DDL, HOUR_DDL
+from retail_engine.streaming.pipelines import DedupedEvents, stream_deduped_events, stream_event_pages as _pages
 from retail_engine.streaming.revenue import stream_daily_revenue as _daily_revenue
 
 CLEAN_STREAM_COLUMNS = [
@@ -41,35 +40,30 @@ def stream_event_pages(spark: SparkSession, root: str, state: str | None = None)
     return spark.read.schema(schema_of("marketing_events")).parquet(f"{work}/marketing_events")
 
 
-def _clean_events(spark: SparkSession, root: str, state: str | None) -> DataFrame:
-    """The cleaned deduplicated events after streaming everything that has landed."""
+def _events(spark: SparkSession, root: str, state: str | None) -> DedupedEvents:
+    """The deduplicated events after streaming everything that has landed."""
     work = state or scratch_dir(spark, "stream-events")
     for _ in range(2):
         table = stream_deduped_events(spark, _source(root, "marketing_events"), f"{work}/events", f"{work}/checkpoint")
-    return table.read_clean()
+    return table
 
 
 @job
 def stream_clean_marketing_events(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream raw events into the deduplicated event table (latest delivery wins)."""
-    return _clean_events(spark, root, state).select(*CLEAN_STREAM_COLUMNS)
+    return _events(spark, root, state).read_clean().select(*CLEAN_STREAM_COLUMNS)
 
 
 @job
 def stream_campaign_funnel(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream raw events into campaign funnel counts per campaign and month."""
-    return reports.campaign_funnel(_clean_events(spark, root, state), with_rates=False).select(*FUNNEL_COLUMNS)
+    return _events(spark, root, state).report("campaign_funnel", FUNNEL_DDL).select(*FUNNEL_COLUMNS)
 
 
 @job
 def stream_hourly_event_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream raw events into event counts per hour of occurrence and category."""
-    events = _clean_events(spark, root, state).where(F.col("occurred_at").isNotNull())
-    return events.groupBy(F.date_trunc("hour", "occurred_at").alias("hour"), "event_category").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("customer_type") == "known").alias("known_customer_events"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-    )
+    return _events(spark, root, state).report("hourly_events", HOUR_DDL)
 
 
 @job

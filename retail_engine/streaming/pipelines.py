@@ -5,8 +5,8 @@
   delivery wins even when it arrives much later.  A micro-batch only adds its own deliveries
   and then commits them, so what is written follows the batch; readers pick the latest.  A stop
   at any point loses nothing and a replayed micro-batch that was committed changes nothing.
-* Reports over the events are computed from the deduplicated table and so are exact after
-  any restart.
+* Reports over the events change with the table in each micro-batch, and so are current and exact
+  after every batch and any restart.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from retail_engine.operators.cleaning import event_delivery_order, latest_per_key, type_marketing_events
 from retail_engine.plans.together import MOST_PARTS, TablesTogether
 from retail_engine.schemas import schema_of
+from retail_engine.streaming.event_reports import updated_reports
 from retail_engine.sources.feed import as_raw_events, explode_event_pages, flatten_events
 
 
@@ -68,22 +69,32 @@ class DedupedEvents:
     def _latest(self, deliveries: DataFrame) -> DataFrame:
         return latest_per_key(deliveries, "event_id", event_delivery_order())
 
+    def report(self, name: str, schema: str) -> DataFrame:
+        """A report after the last micro-batch: ``campaign_funnel`` or ``hourly_events``."""
+        return TablesTogether(self.spark, self.path).read(name, schema)
+
     def read_clean(self) -> DataFrame:
         return type_marketing_events(self.read())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's raw rows, unless that was done before.
+        """Add a micro-batch's raw rows and bring the reports up to date, unless that was done before.
 
         Once the table consists of many small parts, it is written anew with only the latest deliveries.
         """
         tables = TablesTogether(batch.sparkSession, self.path)
         if tables.run > batch_id:
             return
-        added = self._latest(batch.select(*self.schema.fieldNames()))
+        added = self._latest(batch.select(*self.schema.fieldNames())).persist()
+        stored = tables.read("events", self.schema)
+        had = self._latest(stored.join(added.select("event_id"), "event_id", "left_semi").select(*added.columns)).persist()
+        append, replace = updated_reports(tables, had, self._latest(had.unionByName(added)))
         if len(tables.parts.get("events", ())) < MOST_PARTS:
-            tables.commit(append={"events": added}, run=batch_id + 1)
+            append["events"] = added
         else:
-            tables.commit(replace={"events": self._latest(tables.read("events", self.schema).unionByName(added))}, run=batch_id + 1)
+            replace["events"] = self._latest(stored.unionByName(added))
+        tables.commit(append, replace, run=batch_id + 1)
+        had.unpersist()
+        added.unpersist()
 
 
 def stream_deduped_events(
