@@ -31,3 +31,18 @@ def test_texts_without_any_label_stay(spark):
 
 def test_run_stores_each_stage(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() > 0
+
+
+def test_odd_rows_pass_all_stages(spark):
+    """Null ids and texts, a repeated row, an extra column and an empty table; the texts are made up for the test."""
+    text = "\n".join(f"The story of day {i} was told by the people of the town and it was good to hear." for i in range(6))
+    rows = [(1, text, "en"), (1, text, "en"), (2, text.replace("story", "tale"), "en"), (3, None, "en"), (4, "", None), (None, "No id for these words of the town", "en")]
+    docs = spark.createDataFrame([(i, t, lang, "s", None if t is None else len(t), "x") for i, t, lang in rows], "doc_id long, text string, lang string, source string, n_chars long, secrets string")
+    for table in (docs, docs.where("false")):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, table, "")
+            assert kept.columns == docs.columns, name
+            table = spark.createDataFrame(kept.collect(), docs.schema)
+        packed = corpus_pipeline.STAGES[-1][1](spark, table, "")
+        assert packed.select("doc_id").distinct().count() == table.select("doc_id").distinct().count()
+        assert {r.doc_id for r in table.collect()} in ({1, 2, None}, set())
