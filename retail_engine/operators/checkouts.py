@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_engine.functions.frames import left_join_keyed
 from retail_engine.operators.point_in_time import join_latest_before
 
 # Hours after a checkout in which a purchase completes it, and before it in which products were put in the cart.
@@ -40,4 +39,4 @@ def find_abandoned_checkouts(events: DataFrame, current_customers: DataFrame, wa
     left = last.where(F.col("bought_at").isNull() | (F.col("bought_at") < F.col("occurred_at"))).select(*started.columns)
     added = known.where("event_type = 'add_to_cart' and product_id is not null")
     carts = left.join(_carts(left, added, wait_hours * 3600), "event_id")
-    return left_join_keyed(carts, current_customers.select("customer_id", "email"), "customer_id").select(*left.columns, "cart_products", "email")
+    return carts.join(current_customers.select("customer_id", "email"), "customer_id", "left").select(*left.columns, "cart_products", "email")

@@ -53,12 +53,12 @@ def match_orders_to_history(orders: DataFrame, history: DataFrame) -> DataFrame:
 
     A version holds from ``valid_from`` up to, and not at, ``valid_to``.
     """
-    placed = orders.select("order_id", "customer_id", "created_at")
+    today = history.where(F.col("valid_to").isNull()).select("customer_id", F.col("account_status").alias("current_status"))
+    placed = left_join_keyed(orders.select("order_id", "customer_id", "created_at"), today, "customer_id")
     then = join_latest_before(placed, history, "customer_id", "created_at", "valid_from", [*VERSION_COLUMNS, "valid_to"])
     in_force = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("created_at"))
-    then = then.select(*placed.columns, *[F.when(in_force, F.col(c)).alias(c) for c in VERSION_COLUMNS])
-    today = history.where(F.col("valid_to").isNull()).select("customer_id", F.col("account_status").alias("current_status"))
-    return left_join_keyed(then, today, "customer_id").select(*then.columns, "current_status")
+    versions = [F.when(in_force, F.col(c)).alias(c) for c in VERSION_COLUMNS]
+    return then.select("order_id", "customer_id", "created_at", *versions, "current_status")
 
 
 def attribute_revenue(sequence: DataFrame, events: DataFrame) -> DataFrame:
