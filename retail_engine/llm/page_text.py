@@ -47,7 +47,7 @@ TITLED = frozenset("a dt figure h1 h2 h3 h4 h5 h6 p section span table".split())
 #: An open element of the key ends where one of these begins.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
-}
+}
 MAIN = frozenset(("article", "main"))
 
 
