@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from retail_engine.functions import money
 from retail_engine.functions.keys import add_surrogate_key
 from retail_engine.operators import accounts, checkouts, customers, events, facts, orders, point_in_time, products, quality, quarantine, reports
-from retail_engine.plans import build, catch_up, history, incremental, ingest, refresh
+from retail_engine.plans import build, catch_up, history, incremental, ingest, refresh, repair
 from retail_engine.plans.build import DEFAULT_AS_OF, DEFAULT_LOADED_AT, ShopModel
+from retail_engine.plans.tables import write_version
 from retail_engine.plans.together import TablesTogether
 from retail_engine.session import job, scratch_dir
 from retail_engine.sources import feed, seeds
@@ -586,6 +587,18 @@ def replay_incremental_fact_loads(spark: SparkSession, root: str) -> DataFrame:
     return incremental.replay_incremental_fact_loads(m.orders, m.payments)
 
 
+@job
+def repair_order_fact(spark: SparkSession, root: str, repaired_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """Store the fact that daily loads leave behind and repair it; one row per order they missed or left out of date."""
+    m = _model(spark, root)
+    month = F.trunc("order_date", "month").alias(repair.MONTH)
+    table = f"{scratch_dir(spark, 'fact')}/fact_orders"
+    loaded = incremental.replay_incremental_fact_loads(m.orders, m.payments)
+    write_version(loaded.select("*", month), table, partition_by=[repair.MONTH])
+    correct = m.kept_orders.select("order_id", "customer_id", "order_date", "order_status", "net_revenue", month)
+    return repair.repair_order_fact(spark, table, correct, repaired_at)
+
+
 def _end_of_last_load_day(df: DataFrame) -> dt.datetime:
     last = df.agg(F.to_date(F.max("_loaded_at"))).first()[0]
     return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())

@@ -7,8 +7,7 @@ write the new state as a new version and then mark it complete.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +15,8 @@ from retail_engine.session import list_dirs, path_exists, read_marker, write_mar
 
 _PREFIX = "v="
 _DONE = "_COMMITTED"
+# What Spark names the partition folder of NULL.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def versions_of(spark: SparkSession, root: str) -> list[int]:
@@ -39,8 +40,9 @@ def _latest_parts(spark: SparkSession, root: str) -> list[str]:
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The latest committed version, or None when the table has never been written."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    parts = [reader.parquet(f"{root}/{name}") for name in _latest_parts(spark, root)]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    parts = [f"{root}/{name}" for name in _latest_parts(spark, root)]
+    # One scan over all folders; the version folder would else show up as a partition column.
+    return reader.option("basePath", root).parquet(*parts).drop(_PREFIX[:-1]) if parts else None
 
 
 def write_version(
@@ -70,3 +72,17 @@ def append_version(df: DataFrame, root: str, partition_by: list[str] | None = No
     """
     earlier = _latest_parts(df.sparkSession, root)
     return write_version(df, root, partition_by, marker=lambda name: "\n".join([*earlier, name]))
+
+
+def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable[object]) -> str:
+    """Commit a version in which ``df`` takes the place of the partitions where ``column`` is one of ``values``.
+
+    All other partitions stay the files they are.  The table must be partitioned by ``column`` alone.
+    """
+    spark = df.sparkSession
+    replaced = {f"{column}={_NULL_PARTITION if v is None else v}" for v in values}
+    kept = []
+    for part in _latest_parts(spark, root):
+        folders = [part] if "/" in part else [f"{part}/{name}" for name in list_dirs(spark, f"{root}/{part}")]
+        kept += [name for name in folders if name.rpartition("/")[2] not in replaced]
+    return write_version(df, root, [column], marker=lambda name: "\n".join([*kept, name]))

@@ -698,6 +698,22 @@ SELECT k.order_id, k.customer_id, k.order_date, k.order_status,
 FROM kept k LEFT JOIN money m ON k.order_id = m.order_id
 """
 
+_COMPARED = "order_id, customer_id, order_date, order_status, net_revenue"
+
+REPAIR_ORDER_FACT = f"""
+WITH s AS (SELECT {_COMPARED}, count(*) AS n FROM ({REPLAY_INCREMENTAL_FACT_LOADS}) GROUP BY ALL),
+c AS (SELECT {_COMPARED}, count(*) AS n FROM ({_select_seq(_COMPARED)}) GROUP BY ALL),
+wrong AS (SELECT DISTINCT order_id FROM ((FROM s EXCEPT FROM c) UNION ALL (FROM c EXCEPT FROM s))),
+a AS (SELECT order_id, sum(n) AS n, sum(n * net_revenue) AS revenue FROM s GROUP BY 1),
+b AS (SELECT order_id, sum(n) AS n, sum(n * net_revenue) AS revenue FROM c GROUP BY 1)
+SELECT w.order_id, CASE WHEN a.n IS NULL THEN 'missing' WHEN b.n IS NULL THEN 'surplus' ELSE 'outdated' END AS finding,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS stored_rows, CAST(coalesce(b.n, 0) AS BIGINT) AS correct_rows,
+       CAST(coalesce(a.revenue, 0) AS DECIMAL(28,2)) AS stored_revenue,
+       CAST(coalesce(b.revenue, 0) AS DECIMAL(28,2)) AS correct_revenue
+FROM wrong w LEFT JOIN a ON a.order_id IS NOT DISTINCT FROM w.order_id
+LEFT JOIN b ON b.order_id IS NOT DISTINCT FROM w.order_id
+"""
+
 PAYMENT_RETRY_OUTCOMES = f"""{BASE},
 att AS (SELECT s.*, p.payment_method AS primary_payment_method, p.payment_status AS primary_payment_status,
                CAST((epoch(date_trunc('minute', s.last_success_at)) - epoch(date_trunc('minute', s.first_attempt_at)))
@@ -1019,4 +1035,5 @@ def reference_sql() -> dict[str, str]:
         "snapshot_customer_status": SNAPSHOT_CUSTOMER_STATUS,
         "load_fact_orders_incremental": LOAD_FACT_ORDERS_INCREMENTAL,
         "replay_incremental_fact_loads": REPLAY_INCREMENTAL_FACT_LOADS,
+        "repair_order_fact": REPAIR_ORDER_FACT,
     }

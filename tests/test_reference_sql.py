@@ -77,6 +77,7 @@ JOBS = {
     "snapshot_customer_status": jobs.snapshot_customer_status,
     "load_fact_orders_incremental": jobs.load_fact_orders_incremental,
     "replay_incremental_fact_loads": jobs.replay_incremental_fact_loads,
+    "repair_order_fact": jobs.repair_order_fact,
 }
 
 JSON_COLUMNS = ("properties",)
