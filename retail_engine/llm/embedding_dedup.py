@@ -17,7 +17,7 @@ from retail_engine.llm.graph import connected_components, cut_lineage, local_roo
 #: Rows of a bucket that one task compares at once.
 BLOCK_ROWS = 1024
 #: Unrelated vectors that may share a bucket; sets the bits of a key.
-BUCKET_ROWS = 64
+BUCKET_ROWS = 256
 
 
 def is_direction(vector: str):
@@ -27,54 +27,95 @@ def is_direction(vector: str):
 
 
 def plan_tables(total: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Key bits and number of hash tables: a pair at the threshold shares a key somewhere with chance ``recall``."""
-    bits = max(6, math.ceil(math.log2(max(1, total) / BUCKET_ROWS)))
-    shared = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - shared))
+    """Key bits and number of hash tables: a pair at the threshold shares a bucket somewhere with chance ``recall``.
+
+    The chance of one table is measured on random pairs at the threshold.
+    """
+    bits = max(6, math.ceil(math.log2(max(1, total) / BUCKET_ROWS)) + 1)
+    rng = np.random.default_rng(0)
+    one, other = rng.standard_normal((2, 1 << 16, bits))
+    other = threshold * one + math.sqrt(1 - threshold * threshold) * other
+    agree = (one > 0) == (other > 0)
+    for sides in (one, other):
+        np.put_along_axis(agree, np.abs(sides).argmin(axis=1)[:, None], True, axis=1)
+    return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree.all(axis=1).mean()))
+
+
+class Hyperplanes:
+    """Random hyperplanes of several hash tables, the same ones in every task.
+
+    A vector's key in a table has one bit for each plane, its side.  The side of the plane nearest to it is the least
+    certain, so the vector stands in the buckets of both.  Components and planes are rounded to whole numbers whose sums
+    a float holds exactly: a vector has the same keys wherever they are computed.
+    """
+
+    def __init__(self, bits: int, tables: int, size: int, seed: int) -> None:
+        self.bits, self.tables = bits, tables
+        self.unit = 2.0 ** ((50 - size.bit_length()) // 2)
+        self.planes = np.rint(np.random.default_rng(seed).standard_normal((size, tables * bits)) * self.unit / 8)
+
+    def keys(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of rows with components from -1 to 1, and the least certain bit of each: two arrays (rows, tables)."""
+        keys, unsure = np.empty((2, len(x), self.tables), np.int64)
+        for lo in range(0, len(x), 512):
+            sides = (np.rint(x[lo : lo + 512] * self.unit) @ self.planes).reshape(-1, self.tables, self.bits)
+            keys[lo : lo + 512] = (sides > 0) @ (1 << np.arange(self.bits, dtype=np.int64))
+            unsure[lo : lo + 512] = 1 << np.abs(sides).argmin(axis=2)
+        return keys, unsure
 
 
-def _sign_keys(bits: int, tables: int, size: int, kind: str, seed: int):
-    planes = np.random.default_rng(seed).standard_normal((size, bits * tables))
+def _matrix(vectors: Iterable, size: int) -> np.ndarray:
+    """Vectors as rows, filled up with zeros and scaled to a largest component of 1."""
+    x = np.zeros((len(vectors), size))
+    for row, v in zip(x, vectors):
+        row[: len(v)] = v
+    return x / np.abs(x).max(axis=1, keepdims=True)
 
+
+def _bucket_keys(bits: int, tables: int, size: int, kind: str, seed: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes = Hyperplanes(bits, tables, size, seed)
         for f in frames:
-            x = np.zeros((len(f), size))
-            for row, v in zip(x, f["vector"]):
-                row[: len(v)] = v
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            signs = (x @ planes > 0).reshape(len(f), tables, bits)
-            keys = (signs @ (1 << np.arange(bits, dtype=np.int64))).astype("<i8")
+            keys, unsure = planes.keys(_matrix(f["vector"], size))
             f["vector"] = [np.asarray(v, kind).tobytes() for v in f["vector"]]
-            yield f.assign(keys=list(keys), packed=[k.tobytes() for k in keys])
+            yield f.assign(keys=list(np.concatenate([keys, keys ^ unsure], axis=1)))
 
     return run
 
 
-def _cell_links(size: int, kind: str, threshold: float):
+def _first_meetings(a: np.ndarray, b: np.ndarray, keys: np.ndarray, unsure: np.ndarray, table: int, key: int) -> np.ndarray:
+    """Which pairs of rows (a[i], b[i]) share no bucket before that of ``key`` in ``table``."""
+    first = np.flatnonzero((unsure[a, table] & unsure[b, table] & key) == 0)
+    for t in range(table):
+        i, j = a[first], b[first]
+        first = first[((keys[i, t] ^ keys[j, t]) & ~(unsure[i, t] | unsure[j, t])) != 0]
+    return first
+
+
+def _cell_links(bits: int, tables: int, size: int, kind: str, seed: int, threshold: float):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes = Hyperplanes(bits, tables, size, seed)
         for many in whole_cells(frames):
             cells = many["cell"].to_numpy()
             edges = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True])
-            x = np.zeros((len(many), size))
-            for row, v in zip(x, many["vector"]):
-                got = np.frombuffer(v, kind)
-                row[: len(got)] = got
-            x /= np.abs(x).max(axis=1, keepdims=True)
+            x = _matrix([np.frombuffer(v, kind) for v in many["vector"]], size)
             norm = np.sqrt((x * x).sum(axis=1))
-            keys = np.stack([np.frombuffer(k, "<i8") for k in many["packed"]])
-            table, block, crossing = (many[c].to_numpy() for c in ("table", "block", "crossing"))
-            copies = many["copies"].to_numpy()
+            table, key, block, crossing, copies = (many[c].to_numpy() for c in ("table", "key", "block", "crossing", "copies"))
             links, left, right = np.zeros(len(many), np.int64), [], []
             for lo, hi in zip(edges[:-1], edges[1:]):
+                keys = None
                 for top in range(lo, hi, 256):
                     part = x[top : min(top + 256, hi)] @ x[top:hi].T
                     part /= norm[top : min(top + 256, hi), None] * norm[None, top:hi]
                     a, b = np.nonzero(part >= threshold)
                     a, b = a[a < b] + top, b[a < b] + top
+                    # rows of one block meet in a cell of their own
+                    own = ~(crossing[a] & (block[a] == block[b]))
+                    a, b = a[own], b[own]
                     if len(a):
-                        # a pair counts in the first table whose keys agree, and across blocks only in their own cell
-                        new = ~(crossing[a] & (block[a] == block[b]))
-                        new &= ~(keys[a, : table[lo]] == keys[b, : table[lo]]).any(axis=1)
+                        if keys is None:
+                            keys, unsure = planes.keys(x[lo:hi])
+                        new = _first_meetings(a - lo, b - lo, keys, unsure, table[lo], key[lo])
                         a, b = a[new], b[new]
                         np.add.at(links, a, copies[b])
                         np.add.at(links, b, copies[a])
@@ -108,12 +149,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
     total, size = usable.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     kind = "<f4" if vectors.schema["embedding"].dataType.elementType.simpleString() == "float" else "<f8"
     bits, tables = plan_tables(total, threshold, recall)
-    signed = cut_lineage(
-        items.mapInPandas(_sign_keys(bits, tables, size or 1, kind, seed), "vector binary, id long, copies long, keys array<long>, packed binary")
-    )
-    keyed = signed.select("id", "copies", "vector", "packed", F.posexplode("keys").alias("table", "key"))
+    hashing = (bits, tables, size or 1, kind, seed)
+    signed = cut_lineage(items.mapInPandas(_bucket_keys(*hashing), "vector binary, id long, copies long, keys array<long>"))
+    keyed = signed.select("id", "copies", "vector", F.posexplode("keys").alias("table", "key"))
+    keyed = keyed.withColumn("table", F.col("table") % tables)
     cells = bucket_cells(keyed.withColumn("bucket", F.xxhash64("table", "key")), "id", BLOCK_ROWS)
-    found = cut_lineage(cells.drop("bucket", "key").mapInPandas(_cell_links(size or 1, kind, threshold), "id long, links long, root long"))
+    found = cut_lineage(cells.drop("bucket").mapInPandas(_cell_links(*hashing, threshold), "id long, links long, root long"))
     components = connected_components(found.select(F.col("id").alias("u"), F.col("root").alias("v")))
     linked = (
         signed.select("id", "copies")

@@ -42,6 +42,24 @@ def test_vector_links_match_brute_force(spark, vectors, monkeypatch):
     assert embedding_dedup.near_duplicates(table.where("false")).count() == 0
 
 
+def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
+    """Made-up pairs of cosine 0.9001, each of its own direction, at the usual settings."""
+    rng = np.random.default_rng(11)
+    one, other = rng.standard_normal((2, 6000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.9001 * one + np.sqrt(1 - 0.9001**2) * other
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*one, *near])], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicates(table).where("vec_id >= 6000 and n_links = 1 and component_id = vec_id - 6000").count()
+    assert found >= 0.996 * 6000
+
+
+def test_more_vectors_need_few_more_copies():
+    copies = {n: 2 * embedding_dedup.plan_tables(n, 0.9, 0.998)[1] for n in (51_000, 5_000_000, 5_000_000_000)}
+    assert copies[51_000] <= 18 and copies[5_000_000] <= 54 and copies[5_000_000_000] <= 230
+
+
 def test_top_inner_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(metric_search, "BLOCK_ROWS", 100)
     monkeypatch.setattr(metric_search, "BLOCK_QUERIES", 5)
