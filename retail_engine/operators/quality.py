@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_engine.functions.columns import utc_timestamp
@@ -56,6 +56,30 @@ ACCEPTED_VALUES = {
     ],
 }
 
+# The same for marts and lookups.
+MART_REQUIRED = {
+    "dim_customers": ["customer_id", "email", "full_name", "customer_segment", "customer_tier", "churn_status",
+                      "lifetime_value"],
+    "dim_products": ["product_id", "sku"],
+    "fact_orders": ["order_id", "customer_id", "order_date", "order_status", "net_revenue", "is_first_order",
+                    "loaded_at"],
+    "daily_revenue": ["order_date", "net_revenue"],
+    "cohort_retention": ["cohort_month", "months_since_first_order", "retention_rate_pct"],
+    "channel_funnel": ["channel"],
+    "ltv_distribution": ["customer_segment"],
+    "country_codes": ["country_code"],
+    "tax_rates": ["country_code", "tax_rate_pct"],
+}
+MART_ACCEPTED = {
+    ("dim_customers", "customer_segment"): ["vip", "loyal", "potential", "new"],
+    ("dim_customers", "customer_tier"): ["gold", "silver", "bronze", "starter", "no_purchase"],
+    ("dim_customers", "churn_status"): ["churned", "at_risk", "active", "highly_active", "never_ordered"],
+    ("dim_products", "performance_tier"): ["hero", "strong", "average", "weak", "no_sales"],
+    ("dim_products", "price_tier"): ["premium", "mid_range", "value", "budget"],
+    ("fact_orders", "order_status"): ["pending", "placed", "shipped", "delivered", "returned", "cancelled"],
+    ("fact_orders", "delivery_speed"): ["same_day", "fast", "standard", "slow"],
+}
+
 # Child key -> parent key relationships between cleaned tables.
 RELATIONSHIPS = [
     ("orders", "customer_id", "customers", "customer_id"),
@@ -70,6 +94,31 @@ RELATIONSHIPS = [
 FRESHNESS_HOURS = {"default": (24, 48), "marketing_events": (6, 24)}
 
 
+# Test name, column, and what a failing row satisfies.
+RowCheck = tuple[str, str | None, Column]
+
+
+def row_checks() -> dict[str, list[RowCheck]]:
+    """Per table the tests that look at one row at a time.
+
+    ``sequence`` stands for the numbered orders behind the order fact.
+    """
+    checks: dict[str, list] = {}
+    for table, cols in {**REQUIRED_COLUMNS, **MART_REQUIRED}.items():
+        checks[table] = [(f"not_null_{table}_{c}", c, F.col(c).isNull()) for c in cols]
+    for (table, col), values in {**ACCEPTED_VALUES, **MART_ACCEPTED}.items():
+        c = F.col(col)
+        checks[table].append((f"accepted_values_{table}_{col}", col, c.isNotNull() & ~c.isin(list(values))))
+    checks["dim_customers"].append(("customer_lifespan_positive", None, F.col("customer_lifespan_days") < 0))
+    rating = F.col("rating")
+    checks["reviews"].append(("valid_ratings", None, rating.isNull() | (rating < 1) | (rating > 5)))
+    checks["sequence"] = [
+        ("order_total_not_negative", None, F.col("order_total") < 0),
+        ("positive_net_revenue", None, F.col("is_completed_order") & (F.col("net_revenue") < 0)),
+    ]
+    return checks
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames)
 

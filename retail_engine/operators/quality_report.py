@@ -20,28 +20,6 @@ MART_UNIQUE = {
     "country_codes": ["country_code"],
     "tax_rates": ["country_code"],
 }
-MART_REQUIRED = {
-    "dim_customers": ["customer_id", "email", "full_name", "customer_segment", "customer_tier", "churn_status",
-                      "lifetime_value"],
-    "dim_products": ["product_id", "sku"],
-    "fact_orders": ["order_id", "customer_id", "order_date", "order_status", "net_revenue", "is_first_order",
-                    "loaded_at"],
-    "daily_revenue": ["order_date", "net_revenue"],
-    "cohort_retention": ["cohort_month", "months_since_first_order", "retention_rate_pct"],
-    "channel_funnel": ["channel"],
-    "ltv_distribution": ["customer_segment"],
-    "country_codes": ["country_code"],
-    "tax_rates": ["country_code", "tax_rate_pct"],
-}
-MART_ACCEPTED = {
-    ("dim_customers", "customer_segment"): ["vip", "loyal", "potential", "new"],
-    ("dim_customers", "customer_tier"): ["gold", "silver", "bronze", "starter", "no_purchase"],
-    ("dim_customers", "churn_status"): ["churned", "at_risk", "active", "highly_active", "never_ordered"],
-    ("dim_products", "performance_tier"): ["hero", "strong", "average", "weak", "no_sales"],
-    ("dim_products", "price_tier"): ["premium", "mid_range", "value", "budget"],
-    ("fact_orders", "order_status"): ["pending", "placed", "shipped", "delivered", "returned", "cancelled"],
-    ("fact_orders", "delivery_speed"): ["same_day", "fast", "standard", "slow"],
-}
 MART_RELATIONSHIPS = [("fact_orders", "customer_id", "dim_customers", "customer_id")]
 
 
@@ -108,29 +86,12 @@ def _report(spark: SparkSession, root: str, m: ShopModel) -> DataFrame:
         "country_codes": read_table(spark, root, "country_codes"), "tax_rates": read_table(spark, root, "tax_rates"),
     }
     seq = m.sequence
-    row_checks: dict[str, list] = {t: [] for t in tables}
-    row_checks["sequence"] = []
-    required = {**quality.REQUIRED_COLUMNS}
-    for t, cols in MART_REQUIRED.items():
-        required[t] = list(dict.fromkeys(required.get(t, []) + cols))
-    for table, cols in required.items():
-        row_checks[table] += [(f"not_null_{table}_{c}", c, F.col(c).isNull()) for c in cols]
-    for (table, col), values in {**quality.ACCEPTED_VALUES, **MART_ACCEPTED}.items():
-        c = F.col(col)
-        row_checks[table].append((f"accepted_values_{table}_{col}", col, c.isNotNull() & ~c.isin(list(values))))
-    row_checks["dim_customers"].append(("customer_lifespan_positive", None, F.col("customer_lifespan_days") < 0))
-    rating = F.col("rating")
-    row_checks["reviews"].append(("valid_ratings", None, rating.isNull() | (rating < 1) | (rating > 5)))
-    row_checks["sequence"] += [
-        ("order_total_not_negative", None, F.col("order_total") < 0),
-        ("positive_net_revenue", None, F.col("is_completed_order") & (F.col("net_revenue") < 0)),
-    ]
+    row_checks = quality.row_checks()
     parts = []
     for table, checks in row_checks.items():
-        if checks:
-            df = seq if table == "sequence" else tables[table]
-            label = "fact_orders" if table == "sequence" else table
-            parts.append(_table_counts(label, df, checks))
+        df = seq if table == "sequence" else tables[table]
+        label = "fact_orders" if table == "sequence" else table
+        parts.append(_table_counts(label, df, checks))
     unique = {}
     for t, cols in {**quality.UNIQUE_COLUMNS}.items():
         unique[t] = list(cols)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from retail_engine.operators import cleaning, customers, facts, orders, products, reports
+from retail_engine.operators import cleaning, customers, facts, orders, products, quality, reports
+from retail_engine.plans.together import TablesTogether
 from retail_engine.session import checkpoint_root
 from retail_engine.sources.raw import read_raw
 
@@ -195,18 +197,34 @@ def _relations(model: ShopModel) -> dict[str, DataFrame]:
     }
 
 
-def publish_marts(marts: dict[str, DataFrame], out_root: str) -> dict[str, str]:
-    """Replace each mart table in full under ``out_root``; returns name -> path."""
-    paths = {}
-    for name, df in marts.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        # Static overwrite: every partition of the old table goes, not only those rewritten.
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if name == "fact_orders":
-            writer = writer.partitionBy("order_month")
-        writer.parquet(path)
-        paths[name] = path
-    return paths
+ROW_CHECKS_DDL = "test_name string, table_name string, column_name string, failures bigint, status string"
+
+
+def publish_marts(
+    marts: dict[str, DataFrame], out_root: str, checks: Mapping[str, Sequence[quality.RowCheck]] = {}
+) -> tuple[TablesTogether, dict[str, int]]:
+    """Replace each mart table in full, all at once; returns the tables below ``out_root`` and the rows of each mart.
+
+    The write itself counts the rows and those that fail one of ``checks``, tests by mart that look at one row at a time.
+    The table ``row_checks`` holds these failures and becomes visible with the marts.  Until then readers see the
+    earlier marts.
+    """
+    spark = next(iter(marts.values())).sparkSession
+    checks = {name: checks.get(name, ()) for name in marts}
+    seen = {name: Observation() for name in marts}
+    watched = {
+        name: df.observe(seen[name], F.count(F.lit(1)).alias("rows"), *[F.count_if(fails).alias(test) for test, _, fails in checks[name]])
+        for name, df in marts.items()
+    }
+
+    def failures() -> DataFrame:
+        found = [(test, name, col, seen[name].get[test]) for name in marts for test, col, _ in checks[name]]
+        return spark.createDataFrame([(*f, "fail" if f[-1] else "pass") for f in found], ROW_CHECKS_DDL)
+
+    tables = TablesTogether(spark, out_root.rstrip("/")).commit(
+        replace=watched, partition_by={"fact_orders": ["order_month"]}, after={"row_checks": failures}
+    )
+    return tables, {name: seen[name].get["rows"] for name in marts}
 
 
 def build_marts(
@@ -219,8 +237,8 @@ def build_marts(
     """Rebuild everything from one read of the raw tables and publish it.
 
     Cleaned tables become temporary views, intermediates stay unstored, marts and
-    reports replace their tables in full.  Returns one row per relation with its
-    row count (marts counted from the published files).
+    reports replace their tables in full, all at once.  Returns one row per relation with its
+    row count (marts counted while they are written).
     """
     # Each raw table is listed once; every relation reuses that listing, so all marts
     # see the same snapshot of the append-only inputs.
@@ -237,12 +255,11 @@ def build_marts(
         relations = _relations(model)
         for name in CLEANED:
             relations[name].createOrReplaceTempView(name)
-        paths = publish_marts({n: relations[n] for n in MARTS}, out_root)
+        _, published = publish_marts({n: relations[n] for n in MARTS}, out_root, quality.row_checks())
         counts = []
         for name in CLEANED + INTERMEDIATE:
             counts.append((name, relations[name].count()))
-        for name in MARTS:
-            counts.append((name, spark.read.parquet(paths[name]).count()))
+        counts += published.items()
     finally:
         model.release()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -8,7 +8,7 @@ from the last marker.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,18 +51,21 @@ class TablesTogether:
         replace: Mapping[str, DataFrame] = {},
         partition_by: Mapping[str, Sequence[str]] = {},
         run: int | None = None,
+        after: Mapping[str, Callable[[], DataFrame]] = {},
     ) -> TablesTogether:
         """Add rows to some tables and write others anew, as the next run or the given one; returns the tables after it.
 
-        Rows may be computed from the tables as they are, since nothing is overwritten.
+        Rows may be computed from the tables as they are, since nothing is overwritten.  The tables of ``after`` are
+        written anew too, made once all others are written.
         """
         run = run or self.run + 1
         parts = dict(self.parts)
         full = [name for name in append if len(parts.get(name, ())) >= MOST_PARTS]
         replace = {**replace, **{name: self.read(name).unionByName(append[name]) for name in full}}
-        for name, rows in {**append, **replace}.items():
+        for name, rows in {**append, **replace, **after}.items():
             part = f"{self._folder(run)}/{name}"
+            rows = rows() if name in after else rows
             rows.write.mode("overwrite").partitionBy(*partition_by.get(name, ())).parquet(f"{self.root}/{part}")
-            parts[name] = [part] if name in replace else [*parts.get(name, []), part]
+            parts[name] = [part] if name in replace or name in after else [*parts.get(name, []), part]
         write_marker(self.spark, self._marker(run), json.dumps(parts))
         return TablesTogether(self.spark, self.root)

@@ -9,6 +9,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from retail_engine.operators import cleaning, orders
@@ -153,5 +154,19 @@ def test_publish_replaces_every_partition(spark):
     old = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 2, 1))], "order_id bigint, order_month date")
     publish_marts({"fact_orders": old}, out)
     new = spark.createDataFrame([(3, dt.date(2024, 2, 1))], "order_id bigint, order_month date")
-    publish_marts({"fact_orders": new}, out)
-    assert [r.order_id for r in spark.read.parquet(f"{out}/fact_orders").collect()] == [3]
+    tables, rows = publish_marts({"fact_orders": new}, out)
+    assert [r.order_id for r in tables.read("fact_orders").collect()] == [3] and rows == {"fact_orders": 1}
+
+
+def test_a_failed_publish_changes_no_mart(spark, tmp_path):
+    from retail_engine.plans.build import publish_marts
+    from retail_engine.plans.together import TablesTogether
+
+    odd_ids = {"a": [("odd", "id", F.col("id") % 2 == 1), ("large", "id", F.col("id") > 9)]}
+    tables, _ = publish_marts({"a": spark.range(5), "b": spark.range(5)}, str(tmp_path), odd_ids)
+    assert sorted(map(tuple, tables.read("row_checks").collect())) == [("large", "a", "id", 0, "pass"), ("odd", "a", "id", 2, "fail")]
+    broken = spark.range(3).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("made to fail")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        publish_marts({"a": spark.range(7), "b": broken}, str(tmp_path), odd_ids)
+    after = TablesTogether(spark, str(tmp_path))
+    assert (after.read("a").count(), after.read("b").count(), after.read("row_checks").count()) == (5, 5, 2)

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_engine import jobs
-from retail_engine.plans.build import ShopModel
+from retail_engine.plans.build import MARTS, ShopModel, build_marts
+from retail_engine.plans.together import TablesTogether
 
 
 @pytest.fixture(scope="module")
@@ -138,8 +139,14 @@ def test_quality_report_has_every_check(spark, sf001):
     assert all((r.failures > 0) == (r.status == "fail") for r in report)
 
 
-def test_build_marts_counts_every_relation(spark, sf001):
-    counts = {r.table_name: r.row_count for r in jobs.build_marts(spark, sf001).collect()}
+def test_build_marts_counts_every_relation(spark, sf001, tmp_path):
+    counts = {r.table_name: r.row_count for r in build_marts(spark, sf001, str(tmp_path)).collect()}
     assert len(counts) == 19
     m = ShopModel(spark, sf001)
     assert counts["fact_orders"] == m.fact.count() and counts["clean_orders"] == m.orders.count()
+    tables = TablesTogether(spark, str(tmp_path))
+    assert all(counts[name] == tables.read(name).count() for name in MARTS)
+    # what the writes counted is what the quality report finds in a scan of its own
+    report = {r.test_name: (r.failures, r.status) for r in jobs.run_quality_checks(spark, sf001).collect()}
+    written = {r.test_name: (r.failures, r.status) for r in tables.read("row_checks").collect()}
+    assert len(written) == 31 and written == {name: report[name] for name in written}
