@@ -573,7 +573,10 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
 def load_fact_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
     """First load of the stored fact, then a rerun on the same input (which changes nothing)."""
     table = f"{scratch_dir(spark, 'fact')}/fact_orders"
-    fresh = _model(spark, root).fact
+
+    def fresh(after: dt.date | None) -> DataFrame:
+        return ShopModel(spark, root, after=after).fact
+
     incremental.load_fact_orders_incremental(spark, table, fresh, DEFAULT_LOADED_AT)
     rerun_at = DEFAULT_LOADED_AT + dt.timedelta(days=1)
     stored = incremental.load_fact_orders_incremental(spark, table, fresh, rerun_at)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,9 +44,15 @@ def merge_new_orders(stored: DataFrame, fresh: DataFrame, max_date) -> DataFrame
 
 
 def load_fact_orders_incremental(
-    spark: SparkSession, table_root: str, fresh_fact: DataFrame, loaded_at: dt.datetime | str
+    spark: SparkSession,
+    table_root: str,
+    fresh_fact: DataFrame | Callable[[dt.date | None], DataFrame],
+    loaded_at: dt.datetime | str,
 ) -> DataFrame:
-    """Upsert the fact computed over the full raw history into the stored fact at ``table_root``.
+    """Upsert the fact computed from the raw history into the stored fact at ``table_root``.
+
+    ``fresh_fact`` is the full fact, or a function that gives all of its rows dated after a day (None: the full fact) and
+    may leave out others, so that a load need not compute customers without new orders.
 
     An absent or empty stored fact is a first run and takes every row.  Later runs take
     rows dated strictly after the stored maximum order date.  When none of them
@@ -53,15 +60,18 @@ def load_fact_orders_incremental(
     new files; otherwise the merged fact is written as a new table version.  The
     table is partitioned by order month, so appends touch only recent months.
     """
-    fresh = fresh_fact.withColumn("loaded_at", utc_timestamp(loaded_at))
     stored = read_latest(spark, table_root)
-    if stored is None or stored.isEmpty():
+    first = stored is None or stored.isEmpty()
+    max_date = None if first else stored.agg(F.max("order_date")).first()[0]
+    if callable(fresh_fact):
+        fresh_fact = fresh_fact(max_date)
+    fresh = fresh_fact.withColumn("loaded_at", utc_timestamp(loaded_at))
+    if first:
         write_version(fresh, table_root, partition_by=["order_month"])
     else:
         stored = stored.select(*[c for c in fresh.columns if c in stored.columns], *[
             c for c in stored.columns if c not in fresh.columns
         ])
-        max_date = stored.agg(F.max("order_date")).first()[0]
         if max_date is not None:
             checkpoint_root(spark)
             new = fresh.where(F.col("order_date") > F.lit(max_date)).checkpoint()

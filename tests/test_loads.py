@@ -39,6 +39,22 @@ def test_incremental_takes_only_orders_after_the_stored_maximum(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
 
 
+def test_incremental_asks_only_for_orders_after_the_stored_maximum(spark, tmp_path):
+    full = _fact(spark, [(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 5)), (3, dt.date(2024, 3, 9))])
+    asked = []
+
+    def fresh(until):
+        def dated(after):
+            asked.append(after)
+            return full.where(F.col("order_date") <= F.lit(until)).where(F.lit(after is None) | (F.col("order_date") > F.lit(after)))
+        return dated
+
+    for until in (dt.date(2024, 3, 5), dt.date(2024, 3, 5), dt.date(2024, 3, 31)):
+        out = incremental.load_fact_orders_incremental(spark, str(tmp_path / "fact"), fresh(until), until.isoformat())
+    assert asked == [None, dt.date(2024, 3, 5), dt.date(2024, 3, 5)]
+    assert {r.order_id: r.loaded_at.day for r in out.collect()} == {1: 5, 2: 5, 3: 31}
+
+
 def test_incremental_replaces_stored_rows_of_a_redated_order(spark):
     table = tempfile.mkdtemp(prefix="fact-") + "/fact"
     incremental.load_fact_orders_incremental(spark, table, _fact(spark, [(1, dt.date(2024, 3, 1))]), "2024-03-02")
