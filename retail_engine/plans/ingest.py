@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_engine.functions.columns import parse_iso_timestamp, utc_timestamp
@@ -21,14 +21,23 @@ def watermark_since(state: DataFrame, source: str) -> DataFrame:
     return mark.select(F.coalesce("_mark", utc_timestamp(DEFAULT_SINCE)).alias("_since"))
 
 
+def events_between(events: DataFrame, since: Column, until: Column) -> DataFrame:
+    """Rows whose ISO ``occurred_at`` lies in [``since``, ``until``); unreadable times drop out."""
+    occurred = parse_iso_timestamp("occurred_at")
+    return events.where((occurred >= since) & (occurred < until))
+
+
 def events_since_watermark(events: DataFrame, state: DataFrame, source: str, until: dt.datetime | str) -> DataFrame:
     """Rows whose ISO ``occurred_at`` lies in [stored mark, ``until``).
 
     The mark is a scalar subquery over the state table; unreadable times drop out.
     """
-    occurred = parse_iso_timestamp("occurred_at")
-    since = watermark_since(state, source).scalar()
-    return events.where((occurred >= since) & (occurred < utc_timestamp(until)))
+    return events_between(events, watermark_since(state, source).scalar(), utc_timestamp(until))
+
+
+def records_so_far(state: DataFrame, source: str) -> DataFrame:
+    """One row holding the number of records fetched from the source, 0 when absent."""
+    return state.where(F.col("source_name") == source).agg(F.coalesce(F.sum("records_fetched"), F.lit(0)).alias("_prev"))
 
 
 def advance_watermark(
@@ -41,10 +50,7 @@ def advance_watermark(
 ) -> DataFrame:
     """The state table with the source's row replaced (or added): new mark, cursor and count."""
     batch_rows = batch.agg(F.count(F.lit(1)).alias("_n")).scalar()
-    previous = state.where(F.col("source_name") == source).agg(
-        F.coalesce(F.sum("records_fetched"), F.lit(0)).alias("_prev")
-    )
-    new_row = previous.select(
+    new_row = records_so_far(state, source).select(
         F.lit(source).alias("source_name"),
         utc_timestamp(run_start).alias("last_fetched_at"),
         F.lit(cursor).cast("string").alias("last_cursor"),

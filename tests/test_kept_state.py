@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retail_engine import jobs
 from retail_engine.plans import history, incremental, refresh
 from retail_engine.plans.build import ShopModel
-from retail_engine.plans.catch_up import catch_up_event_feed
+from retail_engine.plans.catch_up import RUN_LOG_COLUMNS, catch_up_event_feed
 from retail_engine.plans.together import TablesTogether
 
 TIMES = ("2024-04-01 00:00:00", "2024-10-01 00:00:00", "2026-01-01 00:00:00")
@@ -89,3 +89,32 @@ def test_feed_goes_on_where_the_last_start_stopped(spark, tmp_path, monkeypatch)
     assert sorted(r.event_id for r in tables.read("marketing_events").collect()) == ["a", "b", "b", "d"]
     assert [(r.records_fetched, str(r.last_fetched_at)) for r in tables.read("api_watermarks").collect()] == [(4, "2024-05-04 00:01:00.000123")]
     assert catch_up_event_feed(spark, str(pages), store).run == tables.run == 4
+
+
+def test_waiting_feed_runs_land_at_once_as_they_do_one_by_one(spark, tmp_path, monkeypatch):
+    pages, single, store = tmp_path / "pages", str(tmp_path / "single"), str(tmp_path / "store")
+    runs = {f"poll+%3A é{n}": [("x", f"2024-05-0{n - 1 or 1}T00:0{m}:30Z") for m in (0, 1, 2)] for n in range(1, 7)}
+    for run, events in runs.items():
+        _land(pages, run, (0, 1, events), (n := int(run[-1]), 2, events[:n % 3]))
+        catch_up_event_feed(spark, str(pages), single)
+    with monkeypatch.context() as broken:
+        commit = TablesTogether.commit
+
+        def fail_at_fifth(tables, append, **others):
+            assert not append["run_log"].where("run_id like '%5'").count(), "made to fail"
+            return commit(tables, append, **others)
+
+        broken.setattr(TablesTogether, "commit", fail_at_fifth)
+        with pytest.raises(AssertionError, match="made to fail"):
+            catch_up_event_feed(spark, str(pages), store)
+    stopped = TablesTogether(spark, store)
+    assert (stopped.run, stopped.read("run_log").count()) == (4, 4)
+    tables, alone = catch_up_event_feed(spark, str(pages), store), TablesTogether(spark, single)
+    assert [len(t.parts["run_log"]) for t in (alone, stopped, tables)] == [6, 2, 3]
+    for name in ("run_log", "marketing_events", "source_states", "api_watermarks"):
+        assert rows(tables.read(name), alone.read(name).columns) == rows(alone.read(name), alone.read(name).columns)
+    assert tables.read("run_log").where("landed > 0").count() > 3
+    assert [r.last_cursor for r in tables.read("source_states").orderBy("last_fetched_at").collect()] == list("123456")
+    at_once = catch_up_event_feed(spark, str(pages), str(tmp_path / "at_once"))
+    assert (at_once.run, len(at_once.parts["run_log"])) == (6, 1)
+    assert rows(at_once.read("run_log"), RUN_LOG_COLUMNS) == rows(alone.read("run_log"), RUN_LOG_COLUMNS)
